@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillflow.session import ensure_utc
+
 SCHEMAS = {
     "action_log": "msg_id bigint, topic_partition int, topic_offset bigint, "
                   "arrived_at timestamp, value string",
@@ -39,7 +41,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input table from a folder of ``<name>.parquet`` files."""
+    """Read one input table from a folder of ``<name>.parquet`` files.
+
+    Also pins the session clock to UTC, which every time rule here assumes.
+    """
+    ensure_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -49,6 +55,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table folder as a file stream with the same explicit schema."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
