@@ -22,39 +22,56 @@ PURCHASE_TEXT = "buy"
 # User actions
 # --------------------------------------------------------------------------
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns evaluated exactly once per row.
+
+    Filters on derived columns are pushed below projections by inlining the
+    expressions, so a parsed-JSON field used in a filter and in the output
+    would be parsed again for each use.  Producing the columns from a
+    one-element ``inline`` generator turns them into plain attributes that
+    later filters read instead of recomputing.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add user_id, item_id, category_id, behavior, event_time, ok, reject_reason.
 
     A record decodes when its value is a JSON object with integer itemId,
     userId and timestamp (JSON integers or digit text).  The timestamp is
     epoch milliseconds, taken literally.  Undecodable rows keep null typed
-    columns and carry a reason.
+    columns and carry a reason.  The JSON text is parsed once per row.
     """
-    doc = parse_json(F.col(value_col))
-    df = df.withColumn("_doc", doc)
+    parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
     d = F.col("_doc")
-    user_id = json_integer(d, "$.userId")
-    item_id = json_integer(d, "$.itemId")
-    ts = json_integer(d, "$.timestamp")
-    df = df.withColumns({"_uid": user_id, "_iid": item_id, "_ts": ts})
+    fields = computed_once(parsed, {
+        "_uid": json_integer(d, "$.userId"),
+        "_iid": json_integer(d, "$.itemId"),
+        "_ts": json_integer(d, "$.timestamp"),
+        "_cid": json_integer(d, "$.categoryId").try_cast("int"),
+        "_beh": json_text(d, "$.behavior"),
+        "_obj": is_object(d),
+    })
     ok = (F.col("_uid").isNotNull() & F.col("_iid").isNotNull()
           & F.col("_ts").isNotNull())
     reason = (F.when(F.col(value_col).isNull(), "null value")
               .when(d.isNull(), "not json")
-              .when(~is_object(d), "not an object")
+              .when(~F.col("_obj"), "not an object")
               .when(F.col("_iid").isNull(), "bad itemId")
               .when(F.col("_uid").isNull(), "bad userId")
               .when(F.col("_ts").isNull(), "bad timestamp"))
     typed = {
         "user_id": F.when(ok, F.col("_uid")),
         "item_id": F.when(ok, F.col("_iid")),
-        "category_id": F.when(ok, json_integer(d, "$.categoryId").try_cast("int")),
-        "behavior": F.when(ok, json_text(d, "$.behavior")),
+        "category_id": F.when(ok, F.col("_cid")),
+        "behavior": F.when(ok, F.col("_beh")),
         "event_time": F.when(ok, F.timestamp_millis(F.col("_ts"))),
         "ok": ok,
         "reject_reason": F.when(~ok, reason),
     }
-    return df.withColumns(typed).drop("_doc", "_uid", "_iid", "_ts")
+    return (fields.withColumns(typed)
+            .drop("_doc", "_uid", "_iid", "_ts", "_cid", "_beh", "_obj"))
 
 
 def is_purchase(behavior: Column) -> Column:
@@ -73,15 +90,20 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
     integers (JSON integers or optionally signed digit text); name and
     password are text and null when missing.
     """
-    df = df.withColumn("_doc", parse_json(F.col(value_col)))
+    parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
     d = F.col("_doc")
-    df = df.withColumns({"_id": json_integer(d, "$.id", signed_text=True),
-                         "_age": json_integer(d, "$.age", signed_text=True).try_cast("int")})
-    ok = F.col("_id").isNotNull() & F.col("_age").isNotNull() & is_object(d)
+    df = computed_once(parsed, {
+        "_id": json_integer(d, "$.id", signed_text=True),
+        "_age": json_integer(d, "$.age", signed_text=True).try_cast("int"),
+        "_name": json_text(d, "$.name"),
+        "_pw": json_text(d, "$.password"),
+        "_obj": is_object(d),
+    })
+    ok = F.col("_id").isNotNull() & F.col("_age").isNotNull() & F.col("_obj")
     typed = {
         "id": F.when(ok, F.col("_id")),
-        "name": F.when(ok, json_text(d, "$.name")),
-        "password": F.when(ok, json_text(d, "$.password")),
+        "name": F.when(ok, F.col("_name")),
+        "password": F.when(ok, F.col("_pw")),
         "age": F.when(ok, F.col("_age")),
         "ok": ok,
         "reject_reason": F.when(~ok, F.when(F.col(value_col).isNull(), "null value")
@@ -89,7 +111,7 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
                                 .when(F.col("_id").isNull(), "bad id")
                                 .otherwise("bad age")),
     }
-    return df.withColumns(typed).drop("_doc", "_id", "_age")
+    return df.withColumns(typed).drop("_doc", "_id", "_age", "_name", "_pw", "_obj")
 
 
 # --------------------------------------------------------------------------
@@ -112,7 +134,7 @@ def decode_envelopes(df: DataFrame, value_col: str = "value",
     JSON null as null), so both captured tables share one schema.
     """
     env = F.from_json(F.col(value_col), ENVELOPE_SCHEMA)
-    return (df.withColumn("_env", env)
+    return (computed_once(df, {"_env": env})
             .where(F.col("_env.op").isin(*OPERATIONS))
             .withColumns({
                 "db": F.split_part(F.col(topic_col), F.lit("."), F.lit(2)),

@@ -24,7 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import checkpoint_root
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Inputs smaller than this are scanned as one bucket (a plain window).
+SINGLE_BUCKET_ROWS = 200_000
 
 _BUCKET = "_seq_bucket"
 
@@ -38,29 +42,40 @@ class Bucketing:
 
 def plan_buckets(df: DataFrame, order_col: str,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
-    """Choose a bucket width from the range and size of the ordering column."""
+    """Choose a bucket width from the range and size of the ordering column.
+
+    Buckets hold at most about ``rows_per_bucket`` rows, and there are at
+    least twice as many buckets as task slots so the in-bucket scans keep
+    the cluster busy even without hot keys.
+    """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None or n <= rows_per_bucket:
+    small = n <= min(rows_per_bucket, SINGLE_BUCKET_ROWS)
+    if lo is None or small:
         return Bucketing(0, 1, True)
     lo, hi = int(lo), int(hi)
     span = hi - lo + 1
-    buckets = max(1, -(-n // rows_per_bucket))
+    slots = df.sparkSession.sparkContext.defaultParallelism * 2
+    buckets = max(-(-n // rows_per_bucket), slots)
     width = max(1, -(-span // buckets))
     return Bucketing(lo, width, False)
 
 
-def _numeric(col: str) -> Column:
-    """Order values as longs (timestamps become microseconds)."""
-    return F.col(col)
-
-
 def _with_bucket(df: DataFrame, order_col: str, plan: Bucketing) -> DataFrame:
+    """Add the bucket column; a multi-bucket input is materialised once.
+
+    The in-bucket scan and the bucket summary both read the input, so it is
+    checkpointed to the shared checkpoint folder rather than recomputed
+    (which would, for example, parse JSON twice).  This also cuts the lineage
+    a lost executor would otherwise replay.
+    """
     if plan.single:
         return df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
-    return df.withColumn(
+    staged = df.withColumn(
         _BUCKET, F.floor((F.col(order_col) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint"))
+    checkpoint_root(df.sparkSession)
+    return staged.checkpoint(eager=True)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
@@ -82,7 +97,8 @@ _ROLLUP = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: dict[str, tuple[str, Column]], inclusive: bool = True,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                      bucket_order: str | None = None) -> DataFrame:
+                      bucket_order: str | None = None,
+                      bucketing: Bucketing | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of sum,
@@ -91,9 +107,11 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     count, and a row with no earlier row gets null (0 for sum/count).
     ``order`` must be a strict order within a key (add a unique tiebreak).
     The first order column, or ``bucket_order``, must be numeric.
+    ``bucketing`` reuses a plan computed elsewhere, for example from the
+    raw input before an expensive decode, to skip the statistics pass.
     """
     bucket_col = bucket_order or order[0]
-    plan = plan_buckets(df, bucket_col, rows_per_bucket)
+    plan = bucketing or plan_buckets(df, bucket_col, rows_per_bucket)
     staged = _with_bucket(df, bucket_col, plan)
     end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
@@ -128,11 +146,12 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
 def previous_row(df: DataFrame, keys: list[str], order: list[str],
                  carry: list[str], prefix: str = "prev_",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 bucket_order: str | None = None) -> DataFrame:
+                 bucket_order: str | None = None,
+                 bucketing: Bucketing | None = None) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous
     row of the same key in ``order`` (null on a key's first row)."""
     bucket_col = bucket_order or order[0]
-    plan = plan_buckets(df, bucket_col, rows_per_bucket)
+    plan = bucketing or plan_buckets(df, bucket_col, rows_per_bucket)
     staged = _with_bucket(df, bucket_col, plan)
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"c_{c}") for c in carry])

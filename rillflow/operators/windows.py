@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, running_aggregate
+from rillflow.operators.sequence import (DEFAULT_ROWS_PER_BUCKET, Bucketing,
+                                         running_aggregate)
 
 
 def window_of(time_col: str, size: str, slide: str | None = None,
@@ -30,7 +31,8 @@ def epoch_ms(ts: Column) -> Column:
 
 def watermark_before(df: DataFrame, order_col: str, time_ms_col: str,
                      delay_ms: int, name: str = "watermark_ms",
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     bucketing: Bucketing | None = None) -> DataFrame:
     """Replay a stream's watermark on a table, in arrival order.
 
     For every row, ``name`` is the largest event time (ms) among rows that
@@ -40,7 +42,8 @@ def watermark_before(df: DataFrame, order_col: str, time_ms_col: str,
     is computed per arrival-order bucket so no single task scans the table.
     """
     out = running_aggregate(df, [], [order_col], {name: ("max", F.col(time_ms_col))},
-                            inclusive=False, rows_per_bucket=rows_per_bucket)
+                            inclusive=False, rows_per_bucket=rows_per_bucket,
+                            bucketing=bucketing)
     return out.withColumn(name, F.col(name) - F.lit(delay_ms))
 
 

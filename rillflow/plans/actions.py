@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.records import decode_actions, is_purchase
-from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET
+from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, plan_buckets
 from rillflow.operators.windows import epoch_ms, not_late, top_n, watermark_before, window_of
 from rillflow.plans.sql_fragments import DECODED_ACTIONS
 from rillflow.sources.tables import read_table
@@ -143,7 +143,7 @@ def counted_purchases(raw: DataFrame, size: str, slide: str, delay_ms: int,
     """
     dec = decoded(raw).select("msg_id", "item_id", "behavior", "event_time", "ts_ms")
     marked = watermark_before(dec, "msg_id", "ts_ms", delay_ms,
-                              rows_per_bucket=rows_per_bucket)
+                              bucketing=plan_buckets(raw, "msg_id", rows_per_bucket))
     buys = marked.where(is_purchase(F.col("behavior")))
     return (buys.select("item_id", "watermark_ms",
                         window_of("event_time", size, slide).alias("w"))
@@ -253,7 +253,7 @@ def late_purchase_counts(raw: DataFrame, size: str = HOT_WINDOW,
     """Per tumbling window: purchases a streaming run keeps and drops as late."""
     dec = decoded(raw).select("msg_id", "behavior", "event_time", "ts_ms")
     marked = watermark_before(dec, "msg_id", "ts_ms", delay_ms,
-                              rows_per_bucket=rows_per_bucket)
+                              bucketing=plan_buckets(raw, "msg_id", rows_per_bucket))
     buys = (marked.where(is_purchase(F.col("behavior")))
             .withColumn("w", window_of("event_time", size))
             .withColumn("kept", not_late(F.col("w.end"), "watermark_ms")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.json_values import is_object, json_text
+from rillflow.functions.records import computed_once
 from rillflow.functions.text import one_line
 from rillflow.sources.tables import read_table
 
@@ -59,7 +60,8 @@ def signed_responses(cls: DataFrame, reps: DataFrame) -> DataFrame:
     """The gateway job's output row per request: request fields, final status,
     an error text instead of a failure, and the body when it is a JSON object."""
     doc = F.try_parse_json(F.col("payload"))
-    parsed = cls.select("call_id", "sent_at", doc.alias("d"), is_object(doc).alias("good"))
+    parsed = computed_once(cls.select("call_id", "sent_at", "payload"), {"d": doc}).select(
+        "call_id", "sent_at", "d", is_object(F.col("d")).alias("good"))
     joined = parsed.join(final_replies(reps), "call_id", "left")
     good = F.col("good")
     status = F.when(good, F.col("status"))

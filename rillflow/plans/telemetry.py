@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.records import computed_once
 from rillflow.functions.json_values import is_object, json_number, json_raw_text, json_type
 from rillflow.operators.windows import window_of
 from rillflow.sources.tables import read_table
@@ -21,7 +22,7 @@ def metric_fields(raw: DataFrame) -> DataFrame:
     ``timestamp`` (epoch ms) and an object ``fields``.
     """
     doc = F.try_parse_json(F.col("value"))
-    staged = raw.select("msg_id", "value", doc.alias("d"))
+    staged = computed_once(raw.select("msg_id", "value"), {"d": doc})
     d = F.col("d")
     decodable = ((json_type(d, "$.name") == "STRING") & (json_type(d, "$.timestamp") == "BIGINT")
                  & is_object(d, "$.fields"))
