@@ -46,5 +46,9 @@ def validate(df: DataFrame, bad: Column, status_col: str = "status",
 
 
 def fail_on_bad(df: DataFrame, bad: Column, message: str) -> DataFrame:
-    """Fail mode: the job raises when a bad row is evaluated."""
-    return df.withColumn("_check", F.when(bad, F.raise_error(F.lit(message)))).drop("_check")
+    """Fail mode: the job raises when a bad row is evaluated.
+
+    The check is a filter condition, so column pruning cannot drop it.
+    """
+    check = F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message)).cast("boolean"))
+    return df.where(check.otherwise(F.lit(True)))
