@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import last_week_range, period_range, ts_literal
 from rillflow.functions.records import parse_history
-from rillflow.session import checkpoint_root
+from rillflow.session import cut_lineage
 
 TEXT_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -91,8 +91,7 @@ def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Data
     so the count and the join read the same data; above ``limit`` rows the
     ordinary shuffle join is kept.
     """
-    checkpoint_root(dim.sparkSession)
-    frozen = dim.checkpoint(eager=True)
+    frozen = cut_lineage(dim)
     if frozen.count() <= limit:
         return F.broadcast(frozen)
     return frozen

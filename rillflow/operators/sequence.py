@@ -24,13 +24,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.session import checkpoint_root
+from rillflow.session import cut_lineage
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Inputs smaller than this are scanned as one bucket (a plain window).
 SINGLE_BUCKET_ROWS = 200_000
 
-_BUCKET = "_seq_bucket"
+BUCKET_COL = "_seq_bucket"
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def plan_buckets(df: DataFrame, order_col: str,
     return Bucketing(lo, width, False)
 
 
-def _with_bucket(df: DataFrame, order_col: str, plan: Bucketing) -> DataFrame:
+def with_bucket(df: DataFrame, order_col: str, plan: Bucketing) -> DataFrame:
     """Add the bucket column; a multi-bucket input is materialised once.
 
     The in-bucket scan and the bucket summary both read the input, so it is
@@ -71,16 +71,15 @@ def _with_bucket(df: DataFrame, order_col: str, plan: Bucketing) -> DataFrame:
     a lost executor would otherwise replay.
     """
     if plan.single:
-        return df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
+        return df.withColumn(BUCKET_COL, F.lit(0).cast("bigint"))
     staged = df.withColumn(
-        _BUCKET, F.floor((F.col(order_col) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint"))
-    checkpoint_root(df.sparkSession)
-    return staged.checkpoint(eager=True)
+        BUCKET_COL, F.floor((F.col(order_col) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint"))
+    return cut_lineage(staged)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
+def bucket_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
     conds = [left[k].eqNullSafe(right["_r_" + k]) for k in keys]
-    conds.append(left[_BUCKET] == right["_r_" + _BUCKET])
+    conds.append(left[BUCKET_COL] == right["_r_" + BUCKET_COL])
     return conds
 
 
@@ -112,9 +111,9 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     """
     bucket_col = bucket_order or order[0]
     plan = bucketing or plan_buckets(df, bucket_col, rows_per_bucket)
-    staged = _with_bucket(df, bucket_col, plan)
+    staged = with_bucket(df, bucket_col, plan)
     end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    local_w = (Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     local_cols = {f"_loc_{name}": _AGG[kind](expr).over(local_w)
                   for name, (kind, expr) in aggs.items()}
@@ -124,22 +123,22 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
             name: (F.coalesce(F.col(f"_loc_{name}"), F.lit(0)) if kind in ("sum", "count")
                    else F.col(f"_loc_{name}"))
             for name, (kind, _) in aggs.items()})
-        return out.drop(_BUCKET, *local_cols)
+        return out.drop(BUCKET_COL, *local_cols)
 
-    totals = staged.groupBy(*keys, _BUCKET).agg(
+    totals = staged.groupBy(*keys, BUCKET_COL).agg(
         *[_AGG[kind](expr).alias(f"_tot_{name}") for name, (kind, expr) in aggs.items()])
-    prev_w = (Window.partitionBy(*keys).orderBy(_BUCKET)
+    prev_w = (Window.partitionBy(*keys).orderBy(BUCKET_COL)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = totals.select(
         *[F.col(k).alias("_r_" + k) for k in keys],
-        F.col(_BUCKET).alias("_r_" + _BUCKET),
+        F.col(BUCKET_COL).alias("_r_" + BUCKET_COL),
         *[_ROLLUP[kind](F.col(f"_tot_{name}")).over(prev_w).alias(f"_prev_{name}")
           for name, (kind, _) in aggs.items()])
-    joined = staged.join(summary, _key_match(staged, summary, keys), "left")
+    joined = staged.join(summary, bucket_key_match(staged, summary, keys), "left")
     out = joined.withColumns({
         name: _COMBINE[kind](F.col(f"_prev_{name}"), F.col(f"_loc_{name}"))
         for name, (kind, _) in aggs.items()})
-    drop = [c for c in summary.columns] + list(local_cols) + [_BUCKET]
+    drop = [c for c in summary.columns] + list(local_cols) + [BUCKET_COL]
     return out.drop(*drop)
 
 
@@ -152,24 +151,24 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str],
     row of the same key in ``order`` (null on a key's first row)."""
     bucket_col = bucket_order or order[0]
     plan = bucketing or plan_buckets(df, bucket_col, rows_per_bucket)
-    staged = _with_bucket(df, bucket_col, plan)
+    staged = with_bucket(df, bucket_col, plan)
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"c_{c}") for c in carry])
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    local_w = Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
     staged = staged.withColumn("_prev_local", F.lag(packed).over(local_w))
     if plan.single:
         out = staged.withColumns({prefix + c: F.col("_prev_local")[f"c_{c}"] for c in carry})
-        return out.drop(_BUCKET, "_prev_local")
+        return out.drop(BUCKET_COL, "_prev_local")
 
-    last = staged.groupBy(*keys, _BUCKET).agg(F.max(packed).alias("_last"))
+    last = staged.groupBy(*keys, BUCKET_COL).agg(F.max(packed).alias("_last"))
     summary = last.select(
         *[F.col(k).alias("_r_" + k) for k in keys],
-        F.col(_BUCKET).alias("_r_" + _BUCKET),
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy(_BUCKET)).alias("_prev_bucket"))
-    joined = staged.join(summary, _key_match(staged, summary, keys), "left")
+        F.col(BUCKET_COL).alias("_r_" + BUCKET_COL),
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET_COL)).alias("_prev_bucket"))
+    joined = staged.join(summary, bucket_key_match(staged, summary, keys), "left")
     chosen = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
     out = joined.withColumns({prefix + c: chosen[f"c_{c}"] for c in carry})
-    return out.drop(*summary.columns, "_prev_local", _BUCKET)
+    return out.drop(*summary.columns, "_prev_local", BUCKET_COL)
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], name: str,

@@ -56,6 +56,11 @@ def quarantined_actions(raw: DataFrame) -> DataFrame:
                     "value", "reject_reason"))
 
 
+def action_rejects_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The quarantine table of the ingest: undecodable records with a reason."""
+    return quarantined_actions(actions(spark, tables))
+
+
 DECODE_ACTIONS_SQL = f"""
 WITH {DECODED_ACTIONS}
 SELECT msg_id, timezone('UTC', arrived_at) AS arrived_at,

@@ -42,6 +42,11 @@ def device_latest_frames_job(spark: SparkSession, tables: str) -> DataFrame:
     return latest_frames(readings(spark, tables))
 
 
+def device_frames_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One frame per window: the latest reading of every device, as one list."""
+    return frames_per_window(latest_frames(readings(spark, tables)))
+
+
 DEVICE_LATEST_FRAMES_SQL = """
 WITH win AS (
     SELECT (CAST(floor(event_time / 5000.0) AS BIGINT) + i) * 5000 AS wend, *

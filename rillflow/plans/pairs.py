@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from rillflow.operators.joins import session_cogroup, window_join
 from rillflow.plans.actions import actions, decoded
 from rillflow.plans.sql_fragments import DECODED_ACTIONS
+from rillflow.session import cut_lineage
 
 
 def sides(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    dec = decoded(raw)
-    carts = dec.where(F.col("behavior") == "cart")
-    buys = dec.where(F.col("behavior") == "buy")
+    """Cart and purchase rows, decoded once and materialised for both sides."""
+    both = (decoded(raw).where(F.col("behavior").isin("cart", "buy"))
+            .select("msg_id", "user_id", "item_id", "behavior", "event_time", "arrived_at"))
+    both = cut_lineage(both)
+    carts = both.where(F.col("behavior") == "cart")
+    buys = both.where(F.col("behavior") == "buy")
     return carts, buys
 
 

@@ -69,3 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared checkpoint root for one job's state."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame in the shared checkpoint folder and read it back.
+
+    Used where one expensive input feeds several branches of a plan, so it
+    is computed once, and to bound the work a lost executor has to redo.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

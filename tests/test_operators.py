@@ -242,3 +242,30 @@ def test_embedded_time_bucketed(spark, bucket):
     out = [r.behind for r in students.embedded_time_events(df, rows_per_bucket=bucket)
            .orderBy("msg_id").collect()]
     assert out == [False, False, True, False]
+
+
+def test_sessions_bucketed_equal_single_on_table(spark):
+    from support import data_dir
+    lines = text_feeds.lines(spark, data_dir("sf0.001"))
+    cols = ["word", "session_start", "session_end", "total"]
+    single = text_feeds.session_counts(lines).select(cols).collect()
+    split = text_feeds.session_counts(lines, rows_per_bucket=7).select(cols).collect()
+    assert sorted(single) == sorted(split)
+
+
+def test_session_cogroup_bucketed_equal_single(spark):
+    from pyspark.sql import Row
+    from rillflow.operators.joins import session_cogroup
+    # Made-up cart and purchase rows for two users, arrival times in seconds.
+    carts = [(1, 100, 1, 11), (1, 101, 2, 12), (1, 120, 5, 15), (2, 100, 7, 17)]
+    buys = [(1, 102, 3, 13), (1, 104, 4, 14), (2, 103, 8, 18), (2, 105, 9, 19)]
+    ddl = "user_id long, t long, msg_id long, item_id long"
+
+    def frame(rows):
+        return (spark.createDataFrame(rows, ddl)
+                .withColumn("arrived_at", F.timestamp_seconds("t")).drop("t"))
+    out = session_cogroup(frame(carts), frame(buys), "user_id", "arrived_at", "msg_id",
+                          "item_id", 2, "carts", "buys")
+    got = sorted((r.user_id, r.carts, r.buys) for r in out.collect())
+    assert got == [(1, [11, 12], [13, 14]), (1, [15], []), (2, [], [18, 19]), (2, [17], [])]
+    assert isinstance(out.first(), Row)

@@ -215,3 +215,30 @@ def test_ingest_stream_lands_partitioned_table(spark, scratch_dir):
     assert landed.select("msg_id").distinct().count() == landed.count()
     bad = spark.read.parquet(quarantine)
     assert bad.count() == actions.quarantined_actions(raw).count()
+
+
+def test_ttl_dedup_stream_equals_batch(spark, scratch_dir):
+    from rillflow.plans import devices
+    from rillflow.streaming import keyed
+    raw = read_table(spark, data_dir("sf0.001"), "device_readings")
+    # Readings arrive in no order; land them in event-time order so batches follow time.
+    src = land_in_files(raw, "event_time", 3, os.path.join(scratch_dir, "src"))
+    out = keyed.ttl_dedup_stream(_stream(spark, src, "device_readings"))
+    _run(out.writeStream.outputMode("append").format("memory").queryName("ttl")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    cols = ["device_no", "event_time", "rec_offset"]
+    assert _rows(spark.table("ttl"), cols) == _rows(devices.ttl_dedup(raw), cols)
+
+
+def test_count_window_stream_equals_batch(spark, scratch_dir):
+    from rillflow.streaming import keyed
+    lines = read_table(spark, data_dir("sf0.001"), "text_lines")
+    src = land_in_files(lines, "line_id", 3, os.path.join(scratch_dir, "src"))
+    words = text_feeds.words_of(_stream(spark, src, "text_lines"))
+    out = keyed.count_window_stream(words)
+    _run(out.writeStream.outputMode("append").format("memory").queryName("cw")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    cols = ["word", "group_no", "total", "last_line_id"]
+    assert _rows(spark.table("cw"), cols) == _rows(text_feeds.count_window_sum(lines), cols)
