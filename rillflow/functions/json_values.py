@@ -46,6 +46,20 @@ def json_integer(doc: Column, path: str, signed_text: bool = False) -> Column:
             .when((kind == "STRING") & text.rlike(pattern), text.try_cast("bigint")))
 
 
+def field(doc: Column, path: str) -> Column:
+    """The VARIANT of one member (null when missing)."""
+    return F.try_variant_get(doc, path, "variant")
+
+
+def integer_value(value: Column, signed_text: bool = False) -> Column:
+    """``json_integer`` for a member already extracted with ``field``."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    pattern = SIGNED_DIGITS if signed_text else UNSIGNED_DIGITS
+    return (F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+            .when((kind == "STRING") & text.rlike(pattern), text.try_cast("bigint")))
+
+
 def json_text(doc: Column, path: str) -> Column:
     """A text field; JSON null or a missing field gives null."""
     return F.try_variant_get(doc, path, "string")

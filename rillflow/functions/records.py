@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import parse_datetime_text, year_week
 from rillflow.functions.json_values import (
-    PLAIN_DECIMAL, is_object, json_integer, json_text, parse_json)
+    PLAIN_DECIMAL, field, integer_value, is_object, json_text, parse_json)
 
 PURCHASE_TEXT = "buy"
 
@@ -45,19 +45,22 @@ def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
     d = F.col("_doc")
-    fields = computed_once(parsed, {
-        "_uid": json_integer(d, "$.userId"),
-        "_iid": json_integer(d, "$.itemId"),
-        "_ts": json_integer(d, "$.timestamp"),
-        "_cid": json_integer(d, "$.categoryId").try_cast("int"),
+    members = computed_once(parsed, {
+        "_vu": field(d, "$.userId"), "_vi": field(d, "$.itemId"),
+        "_vt": field(d, "$.timestamp"), "_vc": field(d, "$.categoryId"),
         "_beh": json_text(d, "$.behavior"),
-        "_obj": is_object(d),
     })
+    fields = computed_once(members, {
+        "_uid": integer_value(F.col("_vu")),
+        "_iid": integer_value(F.col("_vi")),
+        "_ts": integer_value(F.col("_vt")),
+        "_cid": integer_value(F.col("_vc")).try_cast("int"),
+    }).drop("_vu", "_vi", "_vt", "_vc")
     ok = (F.col("_uid").isNotNull() & F.col("_iid").isNotNull()
           & F.col("_ts").isNotNull())
     reason = (F.when(F.col(value_col).isNull(), "null value")
               .when(d.isNull(), "not json")
-              .when(~F.col("_obj"), "not an object")
+              .when(~is_object(d), "not an object")
               .when(F.col("_iid").isNull(), "bad itemId")
               .when(F.col("_uid").isNull(), "bad userId")
               .when(F.col("_ts").isNull(), "bad timestamp"))
@@ -71,7 +74,7 @@ def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
         "reject_reason": F.when(~ok, reason),
     }
     return (fields.withColumns(typed)
-            .drop("_doc", "_uid", "_iid", "_ts", "_cid", "_beh", "_obj"))
+            .drop("_doc", "_uid", "_iid", "_ts", "_cid", "_beh"))
 
 
 def is_purchase(behavior: Column) -> Column:
@@ -92,14 +95,16 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
     d = F.col("_doc")
-    df = computed_once(parsed, {
-        "_id": json_integer(d, "$.id", signed_text=True),
-        "_age": json_integer(d, "$.age", signed_text=True).try_cast("int"),
-        "_name": json_text(d, "$.name"),
-        "_pw": json_text(d, "$.password"),
-        "_obj": is_object(d),
+    members = computed_once(parsed, {
+        "_vid": field(d, "$.id"), "_vage": field(d, "$.age"),
+        "_name": json_text(d, "$.name"), "_pw": json_text(d, "$.password"),
     })
-    ok = F.col("_id").isNotNull() & F.col("_age").isNotNull() & F.col("_obj")
+    df = computed_once(members, {
+        "_id": integer_value(F.col("_vid"), signed_text=True),
+        "_age": integer_value(F.col("_vage"), signed_text=True).try_cast("int"),
+    }).drop("_vid", "_vage")
+    # A document with an "id" member is necessarily a JSON object.
+    ok = F.col("_id").isNotNull() & F.col("_age").isNotNull()
     typed = {
         "id": F.when(ok, F.col("_id")),
         "name": F.when(ok, F.col("_name")),
@@ -111,7 +116,7 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
                                 .when(F.col("_id").isNull(), "bad id")
                                 .otherwise("bad age")),
     }
-    return df.withColumns(typed).drop("_doc", "_id", "_age", "_name", "_pw", "_obj")
+    return df.withColumns(typed).drop("_doc", "_id", "_age", "_name", "_pw")
 
 
 # --------------------------------------------------------------------------

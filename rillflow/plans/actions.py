@@ -366,21 +366,22 @@ WHERE topic_offset >= CASE WHEN topic_partition % 2 = 0 THEN 1000 ELSE 0 END
 # ingest_actions / input_metrics / output_metrics
 # --------------------------------------------------------------------------
 
-def first_copies(df: DataFrame, value_col: str = "value",
-                 order_col: str = "msg_id") -> DataFrame:
+def first_copies(df: DataFrame, value_col: str = "value", order_col: str = "msg_id") -> DataFrame:
     """Keep, among rows with byte-identical ``value_col``, the earliest one.
 
-    The earliest id per value comes from a partial + final aggregate (one
-    row per value), joined back on the value; a hot value is split by
-    adaptive skew-join handling rather than landing in one task.
+    One partial + final aggregate per value keeps the whole earliest row
+    (``min_by`` over a struct), so copies never meet in one task and no
+    join back to the input is needed.
     """
-    firsts = df.groupBy(value_col).agg(F.min(order_col).alias("_first_id"))
-    return (df.join(firsts, value_col)
-              .where(F.col(order_col) == F.col("_first_id")).drop("_first_id"))
+    others = [c for c in df.columns if c != value_col]
+    first = F.min_by(F.struct(*others), F.col(order_col))
+    return df.groupBy(value_col).agg(first.alias("_first")).select(value_col, "_first.*")
 
 
 def ingest_actions(raw: DataFrame) -> DataFrame:
-    dec = decode_actions(raw).where("ok")
+    dec = (decode_actions(raw).where("ok")
+           .select("msg_id", "user_id", "item_id", "category_id", "behavior", "event_time",
+                   "value"))
     kept = first_copies(dec)
     return kept.select("msg_id", "user_id", "item_id", "category_id", "behavior",
                        "event_time", F.to_date("event_time").alias("event_date"))
@@ -427,19 +428,28 @@ FROM actions GROUP BY 1
 
 
 def output_metrics(raw: DataFrame, size: str = "20 seconds", seconds: int = 20) -> DataFrame:
-    dec = decode_actions(raw)
+    """Written rows, dropped copies and dirty rows per arrival window.
+
+    Every decoded row is either the first of its value (written) or a copy,
+    so copies = decoded - written per window.  Written rows are counted from
+    one aggregate per value (the window of its earliest row), which avoids
+    joining the rows back to their values.
+    """
+    dec = decode_actions(raw).select("msg_id", "arrived_at", "value", "ok")
+    window = window_of("arrived_at", size)["start"]
+    per_window = (dec.groupBy(window.alias("window_start"))
+                  .agg(F.count_if(F.col("ok")).alias("_decoded"),
+                       F.count_if(~F.col("ok")).alias("dirty")))
     firsts = (dec.where("ok").groupBy("value")
-              .agg(F.min("msg_id").alias("_first_id")))
-    flagged = dec.join(firsts, "value", "left").withColumns({
-        "written": F.col("ok") & (F.col("msg_id") == F.col("_first_id")),
-        "copy": F.col("ok") & (F.col("msg_id") != F.col("_first_id")),
-    })
-    return (flagged.groupBy(window_of("arrived_at", size).alias("w"))
-            .agg(F.count_if("written").alias("written"),
-                 F.count_if("copy").alias("copies"),
-                 F.count_if(~F.col("ok")).alias("dirty"))
-            .select(F.col("w.start").alias("window_start"), "written", "copies", "dirty",
-                    (F.col("written") / F.lit(float(seconds))).alias("written_per_sec")))
+              .agg(F.min_by("arrived_at", "msg_id").alias("arrived_at")))
+    written = (firsts.groupBy(window.alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("written")))
+    joined = per_window.join(written, "window_start", "left").fillna(0, ["written"])
+    return joined.select(
+        "window_start", F.col("written").cast("bigint").alias("written"),
+        (F.col("_decoded") - F.col("written")).cast("bigint").alias("copies"),
+        F.col("dirty").cast("bigint").alias("dirty"),
+        (F.col("written") / F.lit(float(seconds))).alias("written_per_sec"))
 
 
 def output_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
