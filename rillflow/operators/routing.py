@@ -52,3 +52,15 @@ def fail_on_bad(df: DataFrame, bad: Column, message: str) -> DataFrame:
     """
     check = F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message)).cast("boolean"))
     return df.where(check.otherwise(F.lit(True)))
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Bag union of any number of inputs by column name; a self-union doubles rows."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def tag_rows(df: DataFrame, tag: str, name: str = "source") -> DataFrame:
+    return df.withColumn(name, F.lit(tag))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 TTL_SCHEMA = "device_no string, event_time long, rec_offset long"
@@ -63,15 +62,3 @@ def count_window_stream(words: DataFrame, n: int = 5) -> DataFrame:
     return (words.select("word", "line_id", "pos").groupBy("word")
             .applyInPandasWithState(step, COUNT_SCHEMA, COUNT_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Bag union of any number of inputs by column name; a self-union doubles rows."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def tag_rows(df: DataFrame, tag: str, name: str = "source") -> DataFrame:
-    return df.withColumn(name, F.lit(tag))

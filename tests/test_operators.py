@@ -269,3 +269,13 @@ def test_session_cogroup_bucketed_equal_single(spark):
     got = sorted((r.user_id, r.carts, r.buys) for r in out.collect())
     assert got == [(1, [11, 12], [13, 14]), (1, [15], []), (2, [], [18, 19]), (2, [17], [])]
     assert isinstance(out.first(), Row)
+
+
+def test_union_all_is_a_bag_union(spark):
+    from rillflow.operators.routing import route_names, union_all
+    df = spark.createDataFrame([(1,), (2,)], "id long")
+    assert union_all(df, df).count() == 4
+    routed = route_names(df, [("even", F.col("id") % 2 == 0), ("odd", F.col("id") % 2 == 1),
+                              ("all", F.lit(True))])
+    assert sorted((r.id, r.route) for r in routed.collect()) == [
+        (1, "all"), (1, "odd"), (2, "all"), (2, "even")]
