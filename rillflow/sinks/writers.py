@@ -109,6 +109,32 @@ def split_writer(main_path: str, side_path: str, flag_col: str, fmt: str = "parq
     return write
 
 
+def quarantine_writer(ok_path: str, bad_path: str, status_col: str = "status",
+                      bad_value: str = "bad", metrics: dict | None = None):
+    """``foreachBatch`` function: good rows to ``ok_path``, bad rows to the
+    quarantine ``bad_path``; the number of bad rows per batch is added to
+    ``metrics['dirty']`` (a dict the caller publishes)."""
+    counters = metrics if metrics is not None else {}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            tagged = batch.withColumn("batch_id", F.lit(batch_id))
+            bad = tagged.where(F.col(status_col) == bad_value)
+            tagged.where(F.col(status_col) != bad_value).write.mode("append").parquet(ok_path)
+            bad.write.mode("append").parquet(bad_path)
+            counters["dirty"] = counters.get("dirty", 0) + bad.count()
+        finally:
+            batch.unpersist()
+    return write
+
+
+def warehouse_stream(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Append a stream to a warehouse table."""
+    return (df.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).toTable(table))
+
+
 # --------------------------------------------------------------------------
 # Message topics and the console
 # --------------------------------------------------------------------------

@@ -95,9 +95,10 @@ def ingest_query(stream: DataFrame, table_path: str, quarantine_path: str, check
     return writer_good.start(), writer_bad.start()
 
 
-def input_metrics_observed(stream: DataFrame, name: str = "input_metrics") -> DataFrame:
+def input_metrics_observed(stream: DataFrame, name="input_metrics") -> DataFrame:
     """Pass rows through unchanged while publishing record, byte, parsed and
-    dirty counts as observable metrics of each micro-batch."""
+    dirty counts as observable metrics (per micro-batch on a stream; pass a
+    ``pyspark.sql.Observation`` as ``name`` to read them after a batch job)."""
     dec = decode_actions(stream)
     observed = dec.observe(name, F.count(F.lit(1)).alias("records"),
                            F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("bytes"),

@@ -112,3 +112,46 @@ def test_call_service_bounded_retries_and_errors(spark):
     assert got[1].status == 200 and got[1].error is None and got[1].attempts == 1
     assert got[2].status == 500 and got[2].error == "http 500" and got[2].attempts == 3
     assert got[3].status == 0 and got[3].error == "timeout" and got[3].attempts == 3
+
+
+def test_quarantine_writer_counts_dirty_rows(spark, scratch_dir):
+    from rillflow.sinks.writers import quarantine_writer
+    ticks = counters.validate_quarantine(read_table(spark, data_dir("sf0.001"), "counter_ticks"))
+    metrics = {}
+    ok, bad = os.path.join(scratch_dir, "ok"), os.path.join(scratch_dir, "bad")
+    quarantine_writer(ok, bad, metrics=metrics)(ticks, 3)
+    n_bad = ticks.where("status = 'bad'").count()
+    assert metrics["dirty"] == n_bad == spark.read.parquet(bad).count()
+    assert spark.read.parquet(ok).count() == ticks.count() - n_bad
+
+
+def test_input_metrics_observed_leaves_rows_unchanged(spark):
+    from pyspark.sql import Observation
+    from rillflow.plans import actions
+    from rillflow.streaming.actions import input_metrics_observed
+    raw = read_table(spark, data_dir("sf0.001"), "action_log")
+    obs = Observation("input")
+    passed = input_metrics_observed(raw, obs)
+    assert passed.columns == raw.columns
+    assert passed.count() == raw.count()
+    m = obs.get
+    assert m["records"] == raw.count() and m["parsed"] + m["dirty"] == m["records"]
+    totals = actions.input_metrics(raw).agg(F.sum("parsed"), F.sum("bytes")).first()
+    assert m["parsed"] == totals[0] and m["bytes"] == totals[1]
+
+
+def test_columnar_load_and_topn_sql_sink(spark, scratch_dir):
+    from rillflow.plans import actions
+    from rillflow.sinks.writers import jdbc_batch_writer
+    from rillflow.streaming.actions import topn_table_sink
+    from rillflow.streaming.students import columnar_load_writer
+    msgs = read_table(spark, data_dir("sf0.001"), "student_msgs")
+    table, quarantine = os.path.join(scratch_dir, "col"), os.path.join(scratch_dir, "q")
+    columnar_load_writer(table, quarantine)(msgs, 0)
+    assert spark.read.parquet(table).count() == students.typed_students(msgs).count()
+    url = "jdbc:derby:memory:topn;create=true"
+    ranked = actions.hot_items(read_table(spark, data_dir("sf0.001"), "action_log"))
+    topn_table_sink(jdbc_batch_writer(url, "TOPN", DERBY, ledger="TOPN_BATCHES"))(ranked, 0)
+    stored = jdbc_read(spark, url, "TOPN", DERBY)
+    assert sorted(c.lower() for c in stored.columns) == ["buy_count", "create_date", "item_id"]
+    assert stored.count() == ranked.count()
