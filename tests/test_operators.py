@@ -279,3 +279,32 @@ def test_union_all_is_a_bag_union(spark):
                               ("all", F.lit(True))])
     assert sorted((r.id, r.route) for r in routed.collect()) == [
         (1, "all"), (1, "odd"), (2, "all"), (2, "even")]
+
+
+@pytest.mark.parametrize("job", [
+    "hot_items", "late_purchase_counts", "embedded_time_events", "tumbling_word_count",
+    "ttl_dedup", "count_window_sum", "key_sequence", "running_age_sum", "running_min_max",
+    "running_max_by", "running_sum_topic"])
+def test_bucketed_plans_equal_single_bucket_on_tables(spark, job):
+    """Large inputs take the multi-bucket path; force it on small tables and compare."""
+    from support import data_dir
+    folder = data_dir("sf0.001")
+    inputs = {
+        "hot_items": (actions.hot_items, "action_log"),
+        "late_purchase_counts": (actions.late_purchase_counts, "action_log"),
+        "embedded_time_events": (students.embedded_time_events, "student_msgs"),
+        "tumbling_word_count": (text_feeds.tumbling_word_count, "text_lines"),
+        "ttl_dedup": (devices.ttl_dedup, "device_readings"),
+        "count_window_sum": (text_feeds.count_window_sum, "text_lines"),
+        "key_sequence": (counters.key_sequence, "counter_ticks"),
+        "running_age_sum": (students.running_age_sum, "student_roster"),
+        "running_min_max": (students.running_min_max_ages, "student_msgs"),
+        "running_max_by": (students.running_max_by, "student_msgs"),
+        "running_sum_topic": (students.running_sum_topic, "student_msgs"),
+    }
+    fn, table = inputs[job]
+    from rillflow.sources.tables import read_table
+    raw = read_table(spark, folder, table)
+    single = sorted(fn(raw).collect())
+    split = sorted(fn(raw, rows_per_bucket=37).collect())
+    assert single == split
