@@ -27,6 +27,15 @@ def route_names(df: DataFrame, rules: list[tuple[str, Column]], name: str = "rou
     return df.withColumn(name, F.explode(names))
 
 
+def key_by(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by key columns, for a chain of keyed steps that
+    should reuse one shuffle (grouping and windows on the same keys then
+    need no further exchange)."""
+    if partitions:
+        return df.repartition(partitions, *keys)
+    return df.repartition(*keys)
+
+
 def sample_flag(cols: list[str], fraction: float, salt: int = 0) -> Column:
     """Deterministic pseudo-random flag from the given columns.
 

@@ -308,3 +308,12 @@ def test_bucketed_plans_equal_single_bucket_on_tables(spark, job):
     single = sorted(fn(raw).collect())
     split = sorted(fn(raw, rows_per_bucket=37).collect())
     assert single == split
+
+
+def test_key_by_reuses_the_shuffle(spark):
+    from rillflow.operators.routing import key_by
+    df = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
+    keyed = key_by(df, "k", partitions=4)
+    plan = keyed.groupBy("k").agg(F.sum("v"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert keyed.groupBy("k").count().count() == 7
