@@ -1,0 +1 @@
+"""rillflow: event-stream and change-log jobs as Spark DataFrame plans."""

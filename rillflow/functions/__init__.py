@@ -1,0 +1 @@
+"""Column expressions: JSON typing, record decoders, calendar rules, text splitting."""

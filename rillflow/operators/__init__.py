@@ -1,0 +1 @@
+"""DataFrame operators: bucketed scans, windows, sessions, joins, running aggregates, routing."""

@@ -1,0 +1 @@
+"""Outputs: JDBC appends with a replay ledger, files, warehouse tables, topics, console."""

@@ -1,0 +1 @@
+"""Structured Streaming forms of the jobs and their keyed state."""
