@@ -58,43 +58,121 @@ def running_fold_text(df: DataFrame, keys: list[str], order: list[str], value: s
     return df.withColumn(name, F.concat_ws(sep, F.lit(seed), values))
 
 
+def _weighted_sum(xs: list[int]) -> int:
+    """S = x1 + 2*x2 + 4*x3 + ... (exact), by halves so big-int work is O(n log n)."""
+    if len(xs) <= 64:
+        total = 0
+        for i, x in enumerate(xs):
+            total += x << i
+        return total
+    mid = len(xs) // 2
+    return _weighted_sum(xs[:mid]) + (_weighted_sum(xs[mid:]) << mid)
+
+
+_OFFSET = 1 << 63
+_WIDE = 1 << 64
+
+
+def fold_summary(xs: list[int]) -> tuple[int, str, str, bool, str]:
+    """Summarise ``acc -> floor((...floor((acc + x1) / 2)... + xk) / 2)`` for any
+    64-bit ``acc`` in O(1) numbers.
+
+    Nested floor halvings compose: the result is floor((acc + S) / 2**k) with
+    S the weighted sum above.  With a = acc + 2**63 in [0, 2**64) and
+    U = S - 2**63 = q * 2**k + r, the result is q plus a carry that can only
+    happen when bits 64..k-1 of r are all ones, and then depends on r's low
+    64 bits.  Short chunks (k <= 64) keep U exactly.
+    Returns (k, q, r_low, all_ones, exact_u) with big numbers as text.
+    """
+    k = len(xs)
+    u = _weighted_sum(xs) - _OFFSET
+    if k <= 64:
+        return k, "", "", False, str(u)
+    q, r = u >> k, u & ((1 << k) - 1)
+    all_ones = (r >> 64) == (1 << (k - 64)) - 1
+    return k, str(q), str(r & (_WIDE - 1)), all_ones, ""
+
+
+def apply_fold(acc: int, k: int, q: str, r_low: str, all_ones: bool, exact_u: str) -> int:
+    """Apply a summary from ``fold_summary`` to an incoming accumulator."""
+    if k == 0:
+        return acc
+    a = acc + _OFFSET
+    if exact_u != "":
+        return (a + int(exact_u)) >> k
+    carry = 1 if all_ones and a + int(r_low) >= _WIDE else 0
+    return int(q) + carry
+
+
+CHUNK_SCHEMA = ("key long, first_order long, first_id long, "
+                "k long, q string, r_low string, all_ones boolean, exact_u string, "
+                "tk long, tq string, tr_low string, tall_ones boolean, texact_u string, "
+                "names string, n long")
+
+
 def halve_and_add(df: DataFrame, key: str, order: str, id_col: str, text_col: str,
-                  out_schema: str = "age int, reduced_id bigint, names string, n bigint"
-                  ) -> DataFrame:
+                  out_schema: str = "age int, reduced_id bigint, names string, n bigint",
+                  partitions: int | None = None) -> DataFrame:
     """Order-dependent reduce per key: id = floor((acc + id) / 2), names appended.
 
     The first row of a key seeds the accumulator; a null name is appended
-    as the text 'null'.  Rows are hash-partitioned by key and sorted within
-    partitions, then streamed through in Arrow batches, so memory per task
-    holds one accumulator, not the key's rows.  The result is one row per key.
+    as the text 'null'.  The fold is not associative, but nested floor
+    halvings compose into one exact affine-and-shift step, so:
+
+    1. rows are range-partitioned on (key, order), so a hot key spans many
+       tasks, and each task summarises every run of one key in O(1) numbers
+       (``fold_summary``), once for the whole run and once without its first
+       row (used when that row seeds the key);
+    2. the per-key summaries, one per task the key touched, are folded in
+       order with exact integer arithmetic.
+
+    Only the names text, which is the whole key by definition, grows with it.
     """
-    key_name, _ = out_schema.split(",")[0].split()
+    key_name, key_type = out_schema.split(",")[0].split()
+
+    def summarise(batches):
+        rows = []
+        current, first_order, first_id, ids, names = None, None, None, [], []
+
+        def flush():
+            full = fold_summary(ids)
+            tail = fold_summary(ids[1:]) if len(ids) > 1 else (0, "", "", False, "")
+            rows.append((current, first_order, first_id, *full, *tail, "".join(names),
+                         len(ids)))
 
-    def fold(batches):
-        current = None
-        acc = 0
-        names: list[str] = []
-        count = 0
         for pdf in batches:
-            keys = pdf[key].tolist()
-            ids = pdf[id_col].tolist()
-            texts = pdf[text_col].tolist()
-            rows_out = []
-            for k, i, t in zip(keys, ids, texts):
-                if k != current:
+            for k, o, i, t in zip(pdf[key].tolist(), pdf[order].tolist(),
+                                  pdf["_id"].tolist(), pdf["_text"].tolist()):
+                if k != current or current is None:
                     if current is not None:
-                        rows_out.append((current, acc, "".join(names), count))
-                    current, acc, names, count = k, int(i), [], 0
-                else:
-                    acc = (acc + int(i)) // 2
+                        flush()
+                    current, first_order, first_id, ids, names = k, o, int(i), [], []
+                ids.append(int(i))
                 names.append("null" if t is None or t != t else t)
-                count += 1
-            if rows_out:
-                yield pd.DataFrame(rows_out, columns=[key_name, "reduced_id", "names", "n"])
         if current is not None:
-            yield pd.DataFrame([(current, acc, "".join(names), count)],
-                               columns=[key_name, "reduced_id", "names", "n"])
-
-    staged = (df.select(*dict.fromkeys([key, order, id_col, text_col]))
-              .repartition(key).sortWithinPartitions(key, order))
-    return staged.mapInPandas(fold, out_schema)
+            flush()
+        if rows:
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHUNK_SCHEMA.split(", ")])
+
+    def combine(pdf):
+        pdf = pdf.sort_values("first_order")
+        acc = None
+        for r in pdf.itertuples(index=False):
+            if acc is None:
+                acc = apply_fold(int(r.first_id), int(r.tk), r.tq, r.tr_low, bool(r.tall_ones),
+                                 r.texact_u)
+            else:
+                acc = apply_fold(acc, int(r.k), r.q, r.r_low, bool(r.all_ones), r.exact_u)
+        return pd.DataFrame([(pdf["key"].iloc[0], acc, "".join(pdf["names"].tolist()),
+                              int(pdf["n"].sum()))],
+                            columns=[key_name, "reduced_id", "names", "n"])
+
+    staged = df.select(F.col(key).cast("long").alias(key), F.col(order).cast("long").alias(order),
+                       F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
+    ranged = (staged.repartitionByRange(partitions, key, order) if partitions
+              else staged.repartitionByRange(key, order))
+    summaries = ranged.sortWithinPartitions(key, order).mapInPandas(summarise, CHUNK_SCHEMA)
+    result = summaries.groupBy("key").applyInPandas(
+        combine, f"{key_name} long, reduced_id long, names string, n long")
+    return result.select(F.col(key_name).cast(key_type).alias(key_name),
+                         F.col("reduced_id").cast("bigint"), "names", F.col("n").cast("bigint"))

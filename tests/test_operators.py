@@ -317,3 +317,27 @@ def test_key_by_reuses_the_shuffle(spark):
     plan = keyed.groupBy("k").agg(F.sum("v"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert keyed.groupBy("k").count().count() == 7
+
+
+def test_fold_summary_matches_sequential_fold():
+    import random
+    from rillflow.operators.running import apply_fold, fold_summary
+    rng = random.Random(7)
+    for _ in range(300):
+        n = rng.choice([0, 1, 2, 5, 63, 64, 65, 66, 130, 500])
+        big = rng.random() < 0.5
+        xs = [rng.randrange(-2**62, 2**62) if big else rng.randrange(0, 50) for _ in range(n)]
+        acc = rng.randrange(-2**62, 2**62) if big else rng.randrange(0, 50)
+        expected = acc
+        for x in xs:
+            expected = (expected + x) // 2
+        assert apply_fold(acc, *fold_summary(xs)) == expected
+
+
+def test_running_reduce_split_across_tasks(spark):
+    from support import data_dir
+    from rillflow.sources.tables import read_table
+    roster = read_table(spark, data_dir("sf0.001"), "student_roster")
+    one = sorted(students.running_reduce(roster, partitions=1).collect())
+    many = sorted(students.running_reduce(roster, partitions=23).collect())
+    assert one == many
