@@ -1,9 +1,9 @@
 """Keyed running aggregates: one output per input row, in a stated order.
 
 Sums, counts and extremes go through ``sequence.running_aggregate`` and so
-split hot keys across tasks.  Order-dependent folds that are not
-associative (``halve_and_add``) stream each key's rows in sorted order
-through a Python iterator that holds O(1) state per key.
+split hot keys across tasks.  The order-dependent halve-and-add fold is
+summarised exactly per range partition and the summaries are folded per
+key, which splits hot keys too.
 """
 
 from __future__ import annotations

@@ -242,3 +242,35 @@ def test_count_window_stream_equals_batch(spark, scratch_dir):
          .trigger(availableNow=True).start())
     cols = ["word", "group_no", "total", "last_line_id"]
     assert _rows(spark.table("cw"), cols) == _rows(text_feeds.count_window_sum(lines), cols)
+
+
+def test_hot_items_stream_one_record_per_batch_equals_replay(spark, scratch_dir):
+    """With one record per micro-batch the stream's watermark is exactly the
+    per-record watermark the batch replay computes, so both agree."""
+    import random
+    rng = random.Random(3)
+    rows = []
+    t = 1_700_000_000
+    for i in range(1, 21):
+        t += rng.choice([1, 5, 30, 90])
+        ts = t - (rng.choice([0, 0, 0, 200, 700]))  # some records arrive late
+        behavior = rng.choice(["buy", "buy", "pv", "cart", "rebuy"])
+        rows.append((i, 0, i, dt.datetime(2024, 1, 1), json.dumps(
+            {"behavior": behavior, "categoryId": 1, "itemId": rng.randint(1, 4),
+             "timestamp": ts * 1000, "userId": 1})))
+    rows.append((99, 0, 99, dt.datetime(2024, 1, 1), json.dumps(
+        {"behavior": "pv", "categoryId": 1, "itemId": 1, "timestamp": (t + 10**5) * 1000,
+         "userId": 1})))
+    df = spark.createDataFrame(rows, SCHEMAS["action_log"])
+    src = os.path.join(scratch_dir, "src")
+    for i, row in enumerate(rows):
+        land_in_files(spark.createDataFrame([row], SCHEMAS["action_log"]), "msg_id", 1, src,
+                      start_index=i)
+    out_path = os.path.join(scratch_dir, "out")
+
+    def sink(ranked, batch_id):
+        ranked.write.mode("append").parquet(out_path)
+    _run(stream_actions.hot_items_query(_stream(spark, src, "action_log"),
+                                        os.path.join(scratch_dir, "ckpt"), sink))
+    cols = ["window_end", "item_id", "buy_count", "rank"]
+    assert _rows(spark.read.parquet(out_path), cols) == _rows(actions.hot_items(df), cols)
