@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, running_aggregate
+from rillflow.workers import ship_by_value
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column,
@@ -176,3 +177,6 @@ def halve_and_add(df: DataFrame, key: str, order: str, id_col: str, text_col: st
         combine, f"{key_name} long, reduced_id long, names string, n long")
     return result.select(F.col(key_name).cast(key_type).alias(key_name),
                          F.col("reduced_id").cast("bigint"), "names", F.col("n").cast("bigint"))
+
+
+ship_by_value(__name__)

@@ -18,6 +18,8 @@ from typing import Callable, Protocol
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from rillflow.workers import ship_by_value
+
 RESPONSE_SCHEMA = "status int, body string, error string, attempts int"
 
 
@@ -101,3 +103,6 @@ def call_service(requests: DataFrame, url_col: str, body_col: str | None,
 
     cols = list(dict.fromkeys(keep + [url_col] + ([body_col] if body_col else [])))
     return requests.select(*cols).mapInPandas(run, out_schema)
+
+
+ship_by_value(__name__)

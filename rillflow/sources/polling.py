@@ -23,6 +23,9 @@ import time
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
 
+from rillflow.sources.http import urllib_transport
+from rillflow.workers import ship_by_value
+
 HASH_SCHEMA = "round bigint, hash_key string, polled_at timestamp, data map<string,string>"
 HTTP_SCHEMA = "round bigint, url string, polled_at timestamp, status int, body string"
 
@@ -122,7 +125,6 @@ def _http_fetcher(options: dict):
     timeout = float(options.get("timeout", 10))
 
     def fetch(url: str):
-        from rillflow.sources.http import urllib_transport
         resp = urllib_transport("GET", url, {}, None, timeout)
         if resp.status == 200 and resp.body is not None:
             return resp.status, resp.body.replace("\r", "").replace("\n", "")
@@ -154,3 +156,6 @@ class HttpPollSource(DataSource):
 def register_polling_sources(spark) -> None:
     spark.dataSource.register(HashPollSource)
     spark.dataSource.register(HttpPollSource)
+
+
+ship_by_value(__name__)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillflow.plans.counters import is_bad
+from rillflow.workers import ship_by_value
 
 TOTALS_SCHEMA = "key string, ticks long, total long, total_valid long"
 TOTALS_STATE = "last_value long, ticks long, total long, total_valid long"
@@ -111,3 +112,6 @@ def carry_over(stream: DataFrame, seeds: DataFrame) -> DataFrame:
 def quarantine_flags(stream: DataFrame) -> DataFrame:
     """Tick rows with their status, for a writer that routes bad rows aside."""
     return stream.withColumn("status", F.when(is_bad(), F.lit("bad")).otherwise(F.lit("ok")))
+
+
+ship_by_value(__name__)

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillflow.workers import ship_by_value
+
 TTL_SCHEMA = "device_no string, event_time long, rec_offset long"
 TTL_STATE = "last_time long"
 COUNT_SCHEMA = "word string, group_no long, total long, last_line_id long"
@@ -62,3 +64,6 @@ def count_window_stream(words: DataFrame, n: int = 5) -> DataFrame:
     return (words.select("word", "line_id", "pos").groupBy("word")
             .applyInPandasWithState(step, COUNT_SCHEMA, COUNT_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+ship_by_value(__name__)

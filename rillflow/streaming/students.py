@@ -10,6 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillflow.functions.records import decode_students
 from rillflow.sinks.writers import jdbc_append, jdbc_batch_writer
+from rillflow.workers import ship_by_value
 
 RUNNING_SCHEMA = "msg_id long, name string, age_total long, out_value string"
 RUNNING_STATE = "total long"
@@ -71,3 +72,6 @@ def running_name_totals(stream: DataFrame) -> DataFrame:
     return (dec.select("msg_id", "name", "age").groupBy("name")
             .applyInPandasWithState(_running, RUNNING_SCHEMA, RUNNING_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+ship_by_value(__name__)
