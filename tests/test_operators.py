@@ -341,3 +341,27 @@ def test_running_reduce_split_across_tasks(spark):
     one = sorted(students.running_reduce(roster, partitions=1).collect())
     many = sorted(students.running_reduce(roster, partitions=23).collect())
     assert one == many
+
+
+def test_read_from_offsets_dict_and_latest(spark):
+    from rillflow.plans.actions import read_from_offsets
+    rows = [(p, o, dt.datetime(2024, 1, 1), f"v{p}-{o}") for p in (0, 1, 2) for o in range(5)]
+    df = spark.createDataFrame(rows, "topic_partition int, topic_offset long, arrived_at timestamp, "
+                                     "value string")
+    out = read_from_offsets(df, {0: 3, 1: "latest", 2: "earliest"})
+    got = sorted((r.topic_partition, r.topic_offset) for r in out.collect())
+    assert got == [(0, 3), (0, 4)] + [(2, o) for o in range(5)]
+
+
+def test_cached_dimension_reloads_on_schedule(spark):
+    from rillflow.streaming.changes import CachedDimension
+    now = [0.0]
+    dim = CachedDimension(lambda: spark.createDataFrame([("A", 1)], "dp_id string, v int"),
+                          refresh_seconds=300, clock=lambda: now[0])
+    dim.get()
+    now[0] = 299
+    dim.get()
+    assert dim.loads == 1
+    now[0] = 300
+    dim.get()
+    assert dim.loads == 2

@@ -274,3 +274,16 @@ def test_hot_items_stream_one_record_per_batch_equals_replay(spark, scratch_dir)
                                         os.path.join(scratch_dir, "ckpt"), sink))
     cols = ["window_end", "item_id", "buy_count", "rank"]
     assert _rows(spark.read.parquet(out_path), cols) == _rows(actions.hot_items(df), cols)
+
+
+def test_latest_start_mode_equals_batch(spark, scratch_dir):
+    raw = read_table(spark, data_dir("sf0.001"), "change_log")
+    src = land_in_files(raw, "position", 2, os.path.join(scratch_dir, "src"))
+    start = changes.LATEST_START
+    kept = stream_changes.start_filter(_stream(spark, src, "change_log"), "latest", start)
+    _run(kept.writeStream.format("memory").queryName("latest_changes")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    got = {r.position for r in spark.table("latest_changes").collect()}
+    expected = {r.position for r in changes.latest_start(raw).collect()}
+    assert got == expected
