@@ -365,3 +365,33 @@ def test_cached_dimension_reloads_on_schedule(spark):
     now[0] = 300
     dim.get()
     assert dim.loads == 2
+
+
+def test_offset_tumbling_windows_fixture(spark):
+    df = _lines(spark, "words", [(102, "w"), (103, "w"), (107, "w"), (108, "w")])
+    out = sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) % 3600,
+                  r.total) for r in text_feeds.arrival_window_counts(df, "5 seconds", "3 seconds")
+                 .collect())
+    assert out == [(98, 1), (103, 2), (108, 1)]
+
+
+def test_window_join_fixture(spark):
+    from rillflow.operators.joins import window_join
+    left = spark.createDataFrame([(1, 101, 1)], "user_id long, t long, cart_msg_id long") \
+        .withColumn("event_time", F.timestamp_seconds("t")).drop("t")
+    right = spark.createDataFrame([(1, 104, 2), (1, 105, 3)], "user_id long, t long, buy_msg_id long") \
+        .withColumn("event_time", F.timestamp_seconds("t")).drop("t")
+    out = window_join(left, right, ["user_id"], "event_time", "5 seconds").collect()
+    assert [(r.cart_msg_id, r.buy_msg_id) for r in out] == [(1, 2)]
+
+
+def test_session_cogroup_fixture(spark):
+    from rillflow.operators.joins import session_cogroup
+    ddl = "user_id long, t long, msg_id long, item_id long"
+    left = spark.createDataFrame([(1, 101, 1, 101)], ddl)
+    right = spark.createDataFrame([(1, 103, 2, 103), (1, 110, 3, 110)], ddl)
+    left, right = [d.withColumn("arrived_at", F.timestamp_seconds("t")).drop("t")
+                   for d in (left, right)]
+    out = session_cogroup(left, right, "user_id", "arrived_at", "msg_id", "item_id", 2)
+    got = sorted((r.left, r.right) for r in out.collect())
+    assert got == [([], [110]), ([101], [103])]

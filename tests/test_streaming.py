@@ -287,3 +287,28 @@ def test_latest_start_mode_equals_batch(spark, scratch_dir):
     got = {r.position for r in spark.table("latest_changes").collect()}
     expected = {r.position for r in changes.latest_start(raw).collect()}
     assert got == expected
+
+
+def test_cached_enrichment_writer_equals_batch(spark, scratch_dir):
+    from rillflow.operators.enrich import last_week_max
+    folder = data_dir("sf0.001")
+    raw = read_table(spark, folder, "change_log")
+    hist = read_table(spark, folder, "fpl_history")
+    src = land_in_files(raw, "position", 2, os.path.join(scratch_dir, "src"))
+    dim = stream_changes.CachedDimension(lambda: last_week_max(hist, changes.AS_OF), 300)
+    out = os.path.join(scratch_dir, "out")
+    writer = stream_changes.cached_enrichment_writer(dim, out)
+    _run(_stream(spark, src, "change_log").writeStream.foreachBatch(writer)
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    cols = ["position", "dp_id", "fpl_amount", "yw"]
+    assert _rows(spark.read.parquet(out), cols) == _rows(changes.enrich_cached(raw, hist), cols)
+    assert dim.loads == 1
+
+
+def test_topic_records_carry_a_record_id(spark):
+    from rillflow.sinks.writers import to_topic_records
+    raw = read_table(spark, data_dir("sf0.001"), "student_msgs")
+    records = to_topic_records(students.running_sum_topic(raw), "out_value", "msg_id")
+    assert records.columns == ["key", "value"]
+    assert records.select("key").distinct().count() == records.count()
