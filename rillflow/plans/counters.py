@@ -7,7 +7,6 @@ the same key and value.  A logical tick is therefore a distinct
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,7 +161,3 @@ SELECT a.key, CAST(coalesce(o.total, 0) AS BIGINT) AS seeded_total,
        CAST(a.total AS BIGINT) AS final_total, CAST(a.ticks - 1 AS BIGINT) AS last_seq
 FROM alls a LEFT JOIN old o ON a.key = o.key
 """
-
-
-def scratch_table(spark: SparkSession, name: str) -> str:
-    return os.path.join(job_folder(spark, name), uuid.uuid4().hex)
