@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, running_aggregate
+from rillflow.operators.sequence import (BUCKET_COL, DEFAULT_ROWS_PER_BUCKET, bucket_key_match,
+                                         plan_buckets, running_aggregate, with_bucket)
 from rillflow.workers import ship_by_value
 
 
@@ -48,15 +49,39 @@ def running_arg_max(df: DataFrame, keys: list[str], order_col: str, value: str,
 
 
 def running_fold_text(df: DataFrame, keys: list[str], order: list[str], value: str,
-                      seed: str, sep: str, name: str) -> DataFrame:
+                      seed: str, sep: str, name: str,
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """``seed`` followed by ``sep`` + each value so far, in order.
 
-    The output grows with the key's history, so its total size is
-    quadratic in the key's length; this is inherent to the result.
+    The output grows with the key's history, so its total size is quadratic
+    in the key's length; this is inherent to the result.  The work is still
+    spread like the other running scans: values are concatenated within
+    ``(key, bucket)`` partitions and prefixed with the text of the key's
+    earlier buckets, taken from a per-bucket summary.
     """
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    values = F.collect_list(F.col(value).cast("string")).over(w)
-    return df.withColumn(name, F.concat_ws(sep, F.lit(seed), values))
+    text = F.col(value).cast("string")
+    plan = plan_buckets(df, order[0], rows_per_bucket)
+    staged = with_bucket(df, order[0], plan)
+    local_w = (Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    staged = staged.withColumn("_local", F.concat_ws(sep, F.collect_list(text).over(local_w)))
+    if plan.single:
+        out = staged.withColumn(name, F.concat_ws(sep, F.lit(seed), F.col("_local")))
+        return out.drop("_local", BUCKET_COL)
+
+    packed = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order],
+                                                  text.alias("_text"))))
+    summary = staged.groupBy(*keys, BUCKET_COL).agg(
+        F.array_join(F.transform(packed, lambda s: s["_text"]), sep).alias("_bucket_text"))
+    earlier = (Window.partitionBy(*keys).orderBy(BUCKET_COL)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.select(
+        *[F.col(k).alias("_r_" + k) for k in keys], F.col(BUCKET_COL).alias("_r_" + BUCKET_COL),
+        F.array_join(F.collect_list("_bucket_text").over(earlier), sep).alias("_prefix"))
+    joined = staged.join(summary, bucket_key_match(staged, summary, keys), "left")
+    prefix = F.when(F.col("_prefix") != "", F.col("_prefix"))
+    out = joined.withColumn(name, F.concat_ws(sep, F.lit(seed), prefix, F.col("_local")))
+    return out.drop(*summary.columns, "_local", BUCKET_COL)
 
 
 def _weighted_sum(xs: list[int]) -> int:

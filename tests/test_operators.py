@@ -284,7 +284,7 @@ def test_union_all_is_a_bag_union(spark):
 @pytest.mark.parametrize("job", [
     "hot_items", "late_purchase_counts", "embedded_time_events", "tumbling_word_count",
     "ttl_dedup", "count_window_sum", "key_sequence", "running_age_sum", "running_min_max",
-    "running_max_by", "running_sum_topic"])
+    "running_max_by", "running_sum_topic", "running_fold"])
 def test_bucketed_plans_equal_single_bucket_on_tables(spark, job):
     """Large inputs take the multi-bucket path; force it on small tables and compare."""
     from support import data_dir
@@ -301,6 +301,7 @@ def test_bucketed_plans_equal_single_bucket_on_tables(spark, job):
         "running_min_max": (students.running_min_max_ages, "student_msgs"),
         "running_max_by": (students.running_max_by, "student_msgs"),
         "running_sum_topic": (students.running_sum_topic, "student_msgs"),
+        "running_fold": (students.running_fold, "student_msgs"),
     }
     fn, table = inputs[job]
     from rillflow.sources.tables import read_table
