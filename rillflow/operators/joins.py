@@ -32,7 +32,8 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], time_col: st
 
 def session_cogroup(left: DataFrame, right: DataFrame, key: str, time_col: str,
                     order_col: str, value_col: str, gap_s: int,
-                    left_name: str = "left", right_name: str = "right") -> DataFrame:
+                    left_name: str = "left", right_name: str = "right",
+                    inputs_materialized: bool = False) -> DataFrame:
     """Group both sides into shared gap sessions per key; one row per session
     with each side's values in (time, order) order, either list possibly empty."""
     def tag(df: DataFrame, side: int) -> DataFrame:
@@ -42,7 +43,8 @@ def session_cogroup(left: DataFrame, right: DataFrame, key: str, time_col: str,
 
     both = tag(left, 0).unionByName(tag(right, 1))
     gap = gap_s * 1_000_000
-    sess = sessionize(both, [key], "_t", gap, ["_o"], name="_start")
+    sess = sessionize(both, [key], "_t", gap, ["_o"], name="_start",
+                      materialize=not inputs_materialized)
 
     def side_list(side: int):
         items = F.collect_list(F.when(F.col("_side") == side,

@@ -62,19 +62,21 @@ def plan_buckets(df: DataFrame, order_col: str,
     return Bucketing(lo, width, False)
 
 
-def with_bucket(df: DataFrame, order_col: str, plan: Bucketing) -> DataFrame:
+def with_bucket(df: DataFrame, order_col: str, plan: Bucketing,
+                materialize: bool = True) -> DataFrame:
     """Add the bucket column; a multi-bucket input is materialised once.
 
     The in-bucket scan and the bucket summary both read the input, so it is
     checkpointed to the shared checkpoint folder rather than recomputed
     (which would, for example, parse JSON twice).  This also cuts the lineage
-    a lost executor would otherwise replay.
+    a lost executor would otherwise replay.  Callers whose input is already
+    materialised (cheap to read twice) pass ``materialize=False``.
     """
     if plan.single:
         return df.withColumn(BUCKET_COL, F.lit(0).cast("bigint"))
     staged = df.withColumn(
         BUCKET_COL, F.floor((F.col(order_col) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint"))
-    return cut_lineage(staged)
+    return cut_lineage(staged) if materialize else staged
 
 
 def bucket_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:

@@ -24,15 +24,17 @@ from rillflow.operators.sequence import (BUCKET_COL, DEFAULT_ROWS_PER_BUCKET, bu
 
 def sessionize(df: DataFrame, keys: list[str], time_col: str, gap: int,
                tiebreak: list[str] | None = None, name: str = "session_start",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               materialize: bool = True) -> DataFrame:
     """Add ``name``: the time of the first row of each row's session.
 
     ``time_col`` is a numeric time (for example epoch microseconds) and
-    ``gap`` is in the same unit.
+    ``gap`` is in the same unit.  ``materialize=False`` skips the checkpoint
+    of a multi-bucket input that is already cheap to read twice.
     """
     order = [time_col] + list(tiebreak or [])
     plan = plan_buckets(df, time_col, rows_per_bucket)
-    staged = with_bucket(df, time_col, plan)
+    staged = with_bucket(df, time_col, plan, materialize)
     t = F.col(time_col)
     w = Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -53,7 +53,7 @@ def cart_buy_sessions(raw: DataFrame, gap_s: int = 2) -> DataFrame:
     """Each user's carts and purchases grouped into shared arrival-time sessions."""
     carts, buys = sides(raw)
     return session_cogroup(carts, buys, "user_id", "arrived_at", "msg_id", "item_id",
-                           gap_s, left_name="carts", right_name="buys")
+                           gap_s, left_name="carts", right_name="buys", inputs_materialized=True)
 
 
 def session_cogroup_job(spark: SparkSession, tables: str) -> DataFrame:
