@@ -124,6 +124,7 @@ def sliding_item_counts(raw: DataFrame, size: str = HOT_WINDOW,
 
 
 def sliding_item_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Backfill of purchases per item in every 10-minute window sliding by 2 minutes."""
     return sliding_item_counts(actions(spark, tables))
 
 
@@ -206,6 +207,7 @@ def topn_sink_rows(ranked: DataFrame) -> DataFrame:
 
 
 def topn_sink_rows_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows the top-N job appends to its SQL table: item, count, window end; no rank."""
     return topn_sink_rows(hot_items(actions(spark, tables)))
 
 
@@ -270,6 +272,7 @@ def late_purchase_counts(raw: DataFrame, size: str = HOT_WINDOW,
 
 
 def late_purchase_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per 10-minute window: purchases a stream keeps and drops under a 10 s watermark."""
     return late_purchase_counts(actions(spark, tables))
 
 
@@ -317,6 +320,7 @@ def approx_hot_items(raw: DataFrame, size: str = HOT_WINDOW, slide: str = HOT_SL
 
 
 def approx_hot_items_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate top three items per sliding window from bounded-memory sketches."""
     return approx_hot_items(actions(spark, tables))
 
 
@@ -353,6 +357,7 @@ def even_partitions_from(offset: int):
 
 
 def topic_read_from_offsets_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Topic values from per-partition start offsets (even partitions from 1000)."""
     return read_from_offsets(actions(spark, tables), even_partitions_from(1000))
 
 

@@ -47,6 +47,7 @@ def normalize(raw: DataFrame) -> DataFrame:
 
 
 def cdc_normalize_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Change records as envelopes: db, table, images, second-precision time, operation."""
     return normalize(changes(spark, tables))
 
 
@@ -92,6 +93,7 @@ def after_images(raw: DataFrame, table: str = PNL_TABLE) -> DataFrame:
 
 
 def cdc_after_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """P&L inserts and updates as rows of their after image with the legacy week label."""
     return after_images(changes(spark, tables))
 
 
@@ -129,6 +131,7 @@ def latest_start(raw: DataFrame, start: dt.datetime = LATEST_START) -> DataFrame
 
 
 def cdc_latest_start_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Startup in 'latest' mode: changes arriving from the start instant, no snapshot."""
     return latest_start(changes(spark, tables))
 
 
@@ -161,6 +164,7 @@ def current_state(raw: DataFrame, table: str = PNL_TABLE) -> DataFrame:
 
 
 def cdc_upsert_mirror_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Current state of the captured P&L table after applying changes in log order."""
     return current_state(changes(spark, tables))
 
 
@@ -244,6 +248,7 @@ def enrich_last_week(raw: DataFrame, hist: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def enrich_last_week_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each P&L change with its desk's last-week maximum amount and week."""
     return enrich_last_week(changes(spark, tables), history(spark, tables))
 
 
@@ -261,6 +266,7 @@ def enrich_period_peak(raw: DataFrame, hist: DataFrame, as_of=AS_OF) -> DataFram
 
 
 def enrich_period_peak_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each P&L change with its desk's peak amount since the first of last month."""
     return enrich_period_peak(changes(spark, tables), history(spark, tables))
 
 
@@ -286,6 +292,7 @@ def enrich_cached(raw: DataFrame, hist: DataFrame, as_of=AS_OF,
 
 
 def enrich_cached_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each P&L change enriched from a preloaded, size-checked copy of the dimension."""
     return enrich_cached(changes(spark, tables), history(spark, tables))
 
 
@@ -303,6 +310,7 @@ def lookup_inner(raw: DataFrame, hist: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def lookup_inner_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Dimension values only, for P&L changes whose desk has last-week history."""
     return lookup_inner(changes(spark, tables), history(spark, tables))
 
 

@@ -45,6 +45,7 @@ def key_sequence(df: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET)
 
 
 def key_sequence_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Zero-based sequence number of each logical tick within its key."""
     return key_sequence(ticks(spark, tables))
 
 
@@ -66,6 +67,7 @@ def side_output_split(df: DataFrame, fraction: float = SIDE_FRACTION) -> DataFra
 
 
 def side_output_split_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every tick, flagged when it is also copied to the side output (about 1 in 5)."""
     return side_output_split(ticks(spark, tables))
 
 

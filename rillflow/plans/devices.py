@@ -39,6 +39,7 @@ def frames_per_window(frames: DataFrame) -> DataFrame:
 
 
 def device_latest_frames_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each device's latest reading per 10-second window sliding by 5 seconds."""
     return latest_frames(readings(spark, tables))
 
 
@@ -79,6 +80,7 @@ def ttl_dedup(df: DataFrame, ttl_ms: int = 3000,
 
 
 def device_ttl_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Device readings not within 3 seconds of the device's previous reading."""
     return ttl_dedup(readings(spark, tables))
 
 

@@ -41,6 +41,7 @@ def fetch_bodies(cls: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def http_fetch_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each request's final response body on one line, empty on error."""
     return fetch_bodies(calls(spark, tables), replies(spark, tables))
 
 
@@ -82,6 +83,7 @@ def signed_responses(cls: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def http_enrich_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each notification request with its gateway response, status and error text."""
     return signed_responses(calls(spark, tables), replies(spark, tables))
 
 

@@ -27,6 +27,7 @@ def hash_fields(df: DataFrame) -> DataFrame:
 
 
 def hash_fields_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per hash field with the value read as a 32-bit integer."""
     return hash_fields(snapshots(spark, tables))
 
 
@@ -60,6 +61,7 @@ def hash_window_max(df: DataFrame, size: str = "5 seconds") -> DataFrame:
 
 
 def hash_window_max_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The hash field with the largest integer value in each 5-second polling window."""
     return hash_window_max(snapshots(spark, tables))
 
 

@@ -22,6 +22,7 @@ def history_scan(hist: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def history_scan_job(spark: SparkSession, tables: str) -> DataFrame:
+    """P&L history from two months before as_of up to this week's Monday."""
     return history_scan(history(spark, tables))
 
 
@@ -38,6 +39,7 @@ def year_weeks(hist: DataFrame) -> DataFrame:
 
 
 def year_week_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Sunday-start year-week of each P&L history row with a valid time."""
     return year_weeks(history(spark, tables))
 
 
@@ -54,6 +56,7 @@ def legacy_year_weeks(hist: DataFrame) -> DataFrame:
 
 
 def legacy_year_week_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The change stream's legacy week label of each P&L history row."""
     return legacy_year_weeks(history(spark, tables))
 
 

@@ -34,6 +34,7 @@ def cart_buy_pairs(raw: DataFrame, size: str = "5 seconds") -> DataFrame:
 
 
 def window_join_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's cart additions paired with purchases in the same 5-second window."""
     return cart_buy_pairs(actions(spark, tables))
 
 
@@ -57,6 +58,7 @@ def cart_buy_sessions(raw: DataFrame, gap_s: int = 2) -> DataFrame:
 
 
 def session_cogroup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's carts and purchases grouped into shared 2-second arrival sessions."""
     return cart_buy_sessions(actions(spark, tables))
 
 

@@ -57,6 +57,7 @@ def spelled_number(text: Column, key: Column, value: Column) -> Column:
 
 
 def metric_fields_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per measured field of each metric record, with its tags."""
     return metric_fields(metric_messages(spark, tables))
 
 
@@ -101,6 +102,7 @@ def minute_stats(fields: DataFrame, size: str = "1 minute") -> DataFrame:
 
 
 def metric_minute_stats_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean and maximum per host, metric, field and minute."""
     return minute_stats(metric_fields(metric_messages(spark, tables)))
 
 

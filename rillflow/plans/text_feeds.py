@@ -44,6 +44,7 @@ def word_count(df: DataFrame, feed_name: str = "prose") -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each lower-cased word token of the prose feed."""
     return word_count(lines(spark, tables))
 
 
@@ -81,6 +82,7 @@ def tumbling_word_count(df: DataFrame, size_s: int = 10, delay_s: int = 10,
 
 
 def tumbling_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Words per 10-second event-time window under a 10-second watermark."""
     return tumbling_word_count(lines(spark, tables))
 
 
@@ -116,6 +118,7 @@ def warehouse_lines(df: DataFrame) -> DataFrame:
 
 
 def warehouse_line_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """First two comma-separated fields of lines with at least two fields."""
     return warehouse_lines(lines(spark, tables))
 
 
@@ -143,10 +146,12 @@ def arrival_window_counts(df: DataFrame, size: str = "5 seconds",
 
 
 def ingest_tumbling_sum_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Words per 5-second window of recorded arrival time."""
     return arrival_window_counts(lines(spark, tables))
 
 
 def offset_tumbling_sum_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Words per 5-second arrival-time window shifted by 3 seconds."""
     return arrival_window_counts(lines(spark, tables), "5 seconds", "3 seconds")
 
 
@@ -193,6 +198,7 @@ def count_window_sum(df: DataFrame, n: int = 5,
 
 
 def count_window_sum_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per word, one row after every five occurrences."""
     return count_window_sum(lines(spark, tables))
 
 
@@ -228,6 +234,7 @@ def session_counts(df: DataFrame, gap_s: int = 10,
 
 
 def session_sum_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Words per arrival-time session with a 10-second gap."""
     return session_counts(lines(spark, tables))
 
 
@@ -264,6 +271,7 @@ def stamp_ingest(df: DataFrame, time_col: str = "arrived_at") -> DataFrame:
 
 
 def stamp_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every text line with its recorded ingest time."""
     return stamp_ingest(lines(spark, tables))
 
 
