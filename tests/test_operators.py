@@ -188,7 +188,8 @@ def test_hash_values_numeric_comparison(spark):
     assert vals == {"a": 9, "b": 10, "c": None, "d": None, "e": None}
 
 
-def test_approx_hot_items_error_bound(spark, scale="sf0.001"):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approx_hot_items_error_bound(spark, scale):
     from support import data_dir
     raw = actions.actions(spark, data_dir(scale))
     approx = {(r.window_end, r.rank): (r.item_id, r.approx_count)
@@ -396,3 +397,13 @@ def test_session_cogroup_fixture(spark):
     out = session_cogroup(left, right, "user_id", "arrived_at", "msg_id", "item_id", 2)
     got = sorted((r.left, r.right) for r in out.collect())
     assert got == [([], [110]), ([101], [103])]
+
+
+def test_hot_items_many_buckets_on_larger_table(spark):
+    """The multi-bucket watermark replay on a table with late and re-delivered rows."""
+    from support import data_dir
+    from rillflow.sources.tables import read_table
+    raw = read_table(spark, data_dir("sf0.01"), "action_log")
+    single = sorted(actions.hot_items(raw).collect())
+    split = sorted(actions.hot_items(raw, rows_per_bucket=1000).collect())
+    assert single == split
