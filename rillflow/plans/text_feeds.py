@@ -100,7 +100,7 @@ m AS (
            max(sec) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10 AS wm
     FROM used WHERE sec IS NOT NULL
 )
-SELECT word, to_timestamp(ws)::TIMESTAMP AS window_start, to_timestamp(ws + 10)::TIMESTAMP AS window_end,
+SELECT word, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
        count(*) AS count
 FROM m WHERE wm IS NULL OR ws + 10 > wm GROUP BY word, ws
 """
