@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.calendar import legacy_year_week, parse_datetime_text
+from rillflow.functions.calendar import legacy_year_week, parse_datetime_text, ts_literal
 from rillflow.functions.records import OPERATIONS, decode_envelopes, image_id
 from rillflow.operators.enrich import (broadcast_if_small, desk_dimension, enrich,
                                        last_week_max)
@@ -124,7 +124,7 @@ SELECT * FROM after_images
 
 def latest_start(raw: DataFrame, start: dt.datetime = LATEST_START) -> DataFrame:
     """Startup in 'latest' mode: changes arriving from ``start`` on, no snapshot."""
-    env = decode_envelopes(raw.where(F.col("arrived_at") >= F.lit(start)))
+    env = decode_envelopes(raw.where(F.col("arrived_at") >= ts_literal(start)))
     return (env.where(F.col("op_code") != "r")
             .select("position", "table_name", F.col("op_code").alias("op"),
                     F.coalesce(image_id(F.col("after")), image_id(F.col("before"))).alias("id")))

@@ -21,6 +21,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.functions.calendar import ts_literal
 from rillflow.functions.records import decode_envelopes, image_id
 from rillflow.operators.enrich import broadcast_if_small, desk_dimension, enrich
 from rillflow.plans.changes import AS_OF, PNL_TABLE, after_images
@@ -31,7 +32,7 @@ def start_filter(stream: DataFrame, mode: str = "initial", start=None) -> DataFr
     if mode == "initial":
         return stream
     env = decode_envelopes(stream)
-    keep = env.where((F.col("arrived_at") >= F.lit(start)) & (F.col("op_code") != "r"))
+    keep = env.where((F.col("arrived_at") >= ts_literal(start)) & (F.col("op_code") != "r"))
     return keep.select(*stream.columns)
 
 
