@@ -16,6 +16,8 @@ from rillflow.functions.json_values import (
     PLAIN_DECIMAL, field, integer_value, is_object, json_text, parse_json)
 
 PURCHASE_TEXT = "buy"
+ACTION_MEMBERS = ("struct<userId: variant, itemId: variant, timestamp: variant, "
+                  "categoryId: variant, behavior: variant>")
 
 
 # --------------------------------------------------------------------------
@@ -45,17 +47,16 @@ def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
     d = F.col("_doc")
-    members = computed_once(parsed, {
-        "_vu": field(d, "$.userId"), "_vi": field(d, "$.itemId"),
-        "_vt": field(d, "$.timestamp"), "_vc": field(d, "$.categoryId"),
-        "_beh": json_text(d, "$.behavior"),
-    })
+    # One walk over the object picks all members at once.
+    members = computed_once(parsed, {"_m": F.try_variant_get(d, "$", ACTION_MEMBERS)})
+    m = F.col("_m")
     fields = computed_once(members, {
-        "_uid": integer_value(F.col("_vu")),
-        "_iid": integer_value(F.col("_vi")),
-        "_ts": integer_value(F.col("_vt")),
-        "_cid": integer_value(F.col("_vc")).try_cast("int"),
-    }).drop("_vu", "_vi", "_vt", "_vc")
+        "_uid": integer_value(m["userId"]),
+        "_iid": integer_value(m["itemId"]),
+        "_ts": integer_value(m["timestamp"]),
+        "_cid": integer_value(m["categoryId"]).try_cast("int"),
+        "_beh": F.try_variant_get(m["behavior"], "$", "string"),
+    }).drop("_m")
     ok = (F.col("_uid").isNotNull() & F.col("_iid").isNotNull()
           & F.col("_ts").isNotNull())
     reason = (F.when(F.col(value_col).isNull(), "null value")
