@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import parse_datetime_text, year_week
 from rillflow.functions.json_values import (
-    PLAIN_DECIMAL, field, integer_value, is_object, json_text, parse_json)
+    PLAIN_DECIMAL, integer_value, is_object, parse_json)
 
 PURCHASE_TEXT = "buy"
+STUDENT_MEMBERS = "struct<id: variant, age: variant, name: variant, password: variant>"
 ACTION_MEMBERS = ("struct<userId: variant, itemId: variant, timestamp: variant, "
                   "categoryId: variant, behavior: variant>")
 
@@ -96,14 +97,14 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
     d = F.col("_doc")
-    members = computed_once(parsed, {
-        "_vid": field(d, "$.id"), "_vage": field(d, "$.age"),
-        "_name": json_text(d, "$.name"), "_pw": json_text(d, "$.password"),
-    })
+    members = computed_once(parsed, {"_m": F.try_variant_get(d, "$", STUDENT_MEMBERS)})
+    m = F.col("_m")
     df = computed_once(members, {
-        "_id": integer_value(F.col("_vid"), signed_text=True),
-        "_age": integer_value(F.col("_vage"), signed_text=True).try_cast("int"),
-    }).drop("_vid", "_vage")
+        "_id": integer_value(m["id"], signed_text=True),
+        "_age": integer_value(m["age"], signed_text=True).try_cast("int"),
+        "_name": F.try_variant_get(m["name"], "$", "string"),
+        "_pw": F.try_variant_get(m["password"], "$", "string"),
+    }).drop("_m")
     # A document with an "id" member is necessarily a JSON object.
     ok = F.col("_id").isNotNull() & F.col("_age").isNotNull()
     typed = {
