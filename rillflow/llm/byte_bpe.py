@@ -19,9 +19,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillflow.llm.shared_model import SharedModel
 from rillflow.llm.text_arrays import gather_ranges, mix, range_hashes, text_bytes, text_slices
@@ -34,8 +34,9 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE, LETTER, NUMBER, OTHER = range(4)
 NO_MERGE = np.int32(2**31 - 1)
-BATCH_BYTES = 6_000_000
-MATRIX_CELLS = 4_000_000
+BATCH_BYTES = 3_000_000
+MATRIX_CELLS = 1_000_000
+DECODED_ROWS = 1_000
 
 
 def character_classes() -> np.ndarray:
@@ -226,61 +227,69 @@ def decode_ids(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) ->
     return vocabulary.bytes[gather_ranges(vocabulary.starts[ids], lengths)], ends[offsets]
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """(doc_id, token_ids) of each row of (doc_id, text)."""
+    for part in text_slices(batches, "text", BATCH_BYTES):
+        ids, offsets = encode_texts(*text_bytes(part.column("text")), vocabulary)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["doc_id", "token_ids"])
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Adds ``decoded`` to each row of (doc_id, token_ids)."""
+    for batch in batches:
+        for start in range(0, len(batch), DECODED_ROWS):
+            part = batch.slice(start, DECODED_ROWS)
+            lists = part.column("token_ids")
+            counts = pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False)
+            data, ends = decode_ids(lists.flatten().to_numpy(zero_copy_only=False),
+                                    np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]), vocabulary)
+            decoded = [data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(decoded, pa.binary())],
+                                             ["doc_id", "token_ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """(doc_id, token_ids) of (doc_id, text): one row per row, repeated rows included.
 
     Null and empty texts give an empty list; an empty table gives no rows.
     The vocabulary is a fixed file of a few megabytes, read here and broadcast.
     """
-    vocabulary = SharedModel(docs.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", BATCH_BYTES):
-            ids, offsets = encode_texts(*text_bytes(part.column("text")), vocabulary.value)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)],
-                ["doc_id", "token_ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
+    shared = SharedModel(docs.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encode_batches(batches, shared.value), "doc_id long, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that ``token_ids`` stand for; null lists decode to nothing."""
-    vocabulary = SharedModel(encoded.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                lists = part.column("token_ids")
-                counts = np.array([0 if v is None else v for v in
-                                   lists.value_lengths().to_pylist()], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(counts)])
-                data, ends = decode_ids(lists.flatten().to_numpy(zero_copy_only=False), offsets,
-                                        vocabulary.value)
-                decoded = [data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), lists, pa.array(decoded, pa.binary())],
-                    ["doc_id", "token_ids", "decoded"])
-
+    shared = SharedModel(encoded.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
     return encoded.select("doc_id", "token_ids").mapInArrow(
-        decode, "doc_id long, token_ids array<int>, decoded binary")
+        lambda batches: decode_batches(batches, shared.value), "doc_id long, token_ids array<int>, decoded binary")
 
 
-def tokenize_job(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's token count, with digests of its ids and of the bytes they decode to."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode_documents(encode_documents(read_table(spark, base, "documents"), path), path)
+def tokenize_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """(doc_id, token_ids, n_tokens, ids_sha256, decoded_sha256) of each text, encoded and decoded again.
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("token_ids")
-            digests = [hashlib.sha256(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes())
-                       .hexdigest() for row in lists]
+    The digests cover the ids as little-endian unsigned 32-bit integers and the
+    decoded bytes.  Both directions run in one pass over the texts.
+    """
+    shared = SharedModel(docs.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
+
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in decode_batches(encode_batches(batches, shared.value), shared.value):
+            lists = part.column("token_ids")
+            ids = [hashlib.sha256(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest()
+                   for row in lists]
+            texts = [hashlib.sha256(row.as_buffer()).hexdigest() for row in part.column("decoded")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists.value_lengths().cast(pa.int64()), pa.array(digests, pa.string()),
-                 batch.column("decoded")], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
+                [part.column("doc_id"), lists, lists.value_lengths().cast(pa.int64()), pa.array(ids, pa.string()),
+                 pa.array(texts, pa.string())], ["doc_id", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        tokenize, "doc_id long, token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
-    return decoded.mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded binary").withColumn(
-        "decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+def tokenize_job(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the bytes they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokenize_documents(read_table(spark, base, "documents"), path).drop("token_ids")
