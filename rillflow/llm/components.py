@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     written to the shared checkpoint folder.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
+    edges, before = cut_lineage(edges), None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))

@@ -7,9 +7,8 @@ they must also agree under further orders before the sets themselves are
 compared.
 
 Texts with equal sets are one class.  Groups of near copies never turn into all
-of their pairs: each class is first compared with a neighbour and a leader of the
-classes that share an n-gram with it, and only what these links leave apart is
-compared in full.
+of their pairs: each class is first compared with the most central one of those that share
+an n-gram with it, and only what these links leave apart is compared in full.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ ship_by_value(__name__)
 NGRAM_WORDS = 5
 MIN_PERCENT = 75
 FURTHER_ORDERS = 2
+PROBED_PART = 0.4
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -40,24 +40,27 @@ def set_key(shingles: np.ndarray) -> int:
                    + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def shingle_sets(docs: DataFrame, with_shingles: bool) -> DataFrame:
-    """(doc_id, set_key, n_shingles) of each text, or (set_key, n_shingles, shingles) of each with words."""
+def shingle_sets(docs: DataFrame, part: float = 0.0) -> DataFrame:
+    """(doc_id, set_key, n, shingles) of each text: its set's key, its size and some of its n-grams.
+
+    ``part`` of all possible n-grams are listed, chosen by hash and so the same for every text.
+    """
+    limit = np.uint64(min(int(part * 2.0 ** 64), 2 ** 64 - 1))
+
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            data, offsets = text_bytes(part.column("text"))
-            sets = word_shingles(split_words(data, offsets), len(part), NGRAM_WORDS)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            keys = np.array([set_key(s) for s in sets], np.int64)
-            if with_shingles:
-                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
-                columns = {"set_key": pa.array(keys), "n_shingles": pa.array(sizes), "shingles": lists}
-            else:
-                columns = {"doc_id": part.column("doc_id"), "set_key": pa.array(keys), "n_shingles": pa.array(sizes)}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    first, last = ("", ", shingles array<long>") if with_shingles else ("doc_id long, ", "")
-    return docs.select("doc_id", "text").mapInArrow(build, f"{first}set_key long, n_shingles long{last}")
+        for texts in text_slices(batches, "text"):
+            data, offsets = text_bytes(texts.column("text"))
+            sets = word_shingles(split_words(data, offsets), len(texts), NGRAM_WORDS)
+            # Sets are sorted, so the chosen n-grams come first.
+            chosen = [s[:np.searchsorted(s, limit, "right")] if part else s[:0] for s in sets]
+            ends = np.concatenate([[0], np.cumsum([len(s) for s in chosen])]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": texts.column("doc_id"), "set_key": pa.array([set_key(s) for s in sets], pa.int64()),
+                "n": pa.array([len(s) for s in sets], pa.int64()),
+                "shingles": pa.ListArray.from_arrays(ends, np.concatenate(chosen).view(np.int64))})
+
+    return docs.select("doc_id", "text").mapInArrow(
+        build, "doc_id long, set_key long, n long, shingles array<long>")
 
 
 def least_overlap(size: Column) -> Column:
@@ -65,6 +68,21 @@ def least_overlap(size: Column) -> Column:
     return F.ceil(size * MIN_PERCENT / 100)
 
 
+def worth_comparing(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """One doc_id for each set that may have a partner, told by a part of all n-grams.
+
+    A set has no partner if more of its n-grams are found nowhere else than it
+    could do without.  Most texts show that many in ``PROBED_PART`` of all
+    n-grams already, and drop out before anything else is moved.
+    """
+    probed = shingle_sets(docs, PROBED_PART).select("set_key", F.explode("shingles").alias("shingle"))
+    alone = probed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("set_key").alias("set_key")).where("texts = 1")
+    alone = alone.groupBy("set_key").agg(F.count("*").alias("alone"))
+    sets = classes.where("n > 0").groupBy("set_key").agg(F.min("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    spare = F.col("n") - least_overlap(F.col("n"))
+    return sets.join(alone, "set_key", "left").where(F.coalesce("alone", F.lit(0)) <= spare).select("doc_id")
+
+
 def linkable_sets(docs: DataFrame) -> DataFrame:
     """Sets that may have a partner: (set_key, n, shared, prefix, further).
 
@@ -73,8 +91,7 @@ def linkable_sets(docs: DataFrame) -> DataFrame:
     remains of the set's first n-grams, rare ones first, and ``further`` the
     same under other orders.
     """
-    every = shingle_sets(docs, True).select("set_key", F.col("n_shingles").alias("n"),
-                                            F.explode("shingles").alias("shingle"))
+    every = shingle_sets(docs, 1.0).select("set_key", "n", F.explode("shingles").alias("shingle"))
     of_shingle = Window.partitionBy("shingle")
     previous = F.lag("set_key").over(of_shingle.orderBy("set_key"))
     shared = (every.withColumn("previous", previous).where("previous is null or previous <> set_key")
@@ -93,9 +110,13 @@ def linkable_sets(docs: DataFrame) -> DataFrame:
                                         F.slice(shingles, 1, spare.cast("int")).alias("prefix"), F.array(*map(first_by, range(FURTHER_ORDERS))).alias("further"))
 
 
-def similar_enough(n_a: Column, n_b: Column) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * MIN_PERCENT
+def may_overlap(rest_a: Column, rest_b: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether two sets can be similar enough if nothing before this n-gram is common to both.
+
+    ``rest`` counts a set's shared n-grams from this one on.  Similar sets pass
+    at the first n-gram they have in common.
+    """
+    return F.least(rest_a, rest_b) * (100 + MIN_PERCENT) >= (n_a + n_b) * MIN_PERCENT
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -113,24 +134,24 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def set_components(sets: DataFrame) -> DataFrame:
     """(node, component) of all sets that have a link."""
-    postings = sets.select("set_key", "n", F.explode("prefix").alias("shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("n", "set_key")
-    near = postings.withColumns({
-        "before": F.struct(F.lag("set_key").over(by_size).alias("b"), F.lag("n").over(by_size).alias("n_b")),
-        "leader": F.struct(F.first("set_key").over(by_size).alias("b"), F.first("n").over(by_size).alias("n_b"))})
-    near = near.select(F.col("set_key").alias("a"), "n", F.explode(F.array("before", "leader")).alias("other"))
-    near = near.where((F.col("other.b") != F.col("a")) & similar_enough(F.col("n"), F.col("other.n_b")))
-    links = cut_lineage(verified(near.select("a", F.col("other.b").alias("b")).distinct(), sets))
+    postings = sets.select("set_key", "n", F.size("shared").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
+    postings = postings.select("set_key", "n", "shingle", (F.col("size") - F.col("at")).alias("rest"),
+                               (1 - F.col("size") / F.col("n")).alias("own"))
+    central = Window.partitionBy("shingle").orderBy("own", "n", "set_key")
+    near = postings.withColumn("centre", F.first(F.struct("set_key", "n", "rest")).over(central)).where(
+        (F.col("centre.set_key") != F.col("set_key"))
+        & may_overlap(F.col("rest"), F.col("centre.rest"), F.col("n"), F.col("centre.n")))
+    links = cut_lineage(verified(near.select(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b")).distinct(), sets))
     joined = connected_components(links)
 
     placed = postings.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     of_shingle = Window.partitionBy("shingle")
     apart = placed.withColumns({"low": F.min("component").over(of_shingle), "high": F.max("component").over(of_shingle)}
-                               ).where("low <> high").drop("low", "high")
-    a, b = apart.alias("x"), apart.alias("y")
-    pairs = a.join(b, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                   & similar_enough(F.col("x.n"), F.col("y.n"))).select(
+                               ).where("low <> high").select("set_key", "n", "shingle", "rest", "component")
+    x, y = apart.alias("x"), apart.alias("y")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
+                   & may_overlap(F.col("x.rest"), F.col("y.rest"), F.col("x.n"), F.col("y.n"))).select(
         F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
     return connected_components(links.union(verified(pairs, sets)))
 
@@ -145,14 +166,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     doc_id that links lead to.  Null texts and texts without words have no
     n-grams and no links.
     """
-    classes = cut_lineage(shingle_sets(docs, False))
-    roots = set_components(cut_lineage(linkable_sets(docs)))
-    placed = classes.where("n_shingles > 0").join(
-        roots.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+    docs = docs.select("doc_id", "text")
+    classes = cut_lineage(shingle_sets(docs).select("doc_id", "set_key", "n"))
+    chosen = cut_lineage(worth_comparing(docs, classes))
+    roots = set_components(cut_lineage(linkable_sets(docs.join(chosen, "doc_id", "left_semi"))))
+    placed = classes.where("n > 0").join(roots.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
+        "doc_id", "n", F.coalesce("component", "set_key").alias("component"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(least, "component").select("doc_id", "n_shingles", "component_id").union(
-        classes.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
+    return placed.join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(
+        classes.where("n = 0").select("doc_id", "n", "doc_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
