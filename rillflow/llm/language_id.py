@@ -30,7 +30,7 @@ FILTER_BITS = 22
 PROBES = 2
 MIN_COUNT = 2
 MIN_SHARE = 0.3
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 2_000
 
 
 def letter_bytes() -> np.ndarray:
@@ -114,12 +114,17 @@ def fit_filters(texts: list[str], languages: list[str]) -> LanguageFilters:
     order = np.argsort(-sizes, kind="stable")
     numbers = np.argsort(order)[numbers]
     filters = LanguageFilters([str(names[i]) for i in order])
-    grams, owner = text_grams(*text_bytes(pa.array(texts, pa.string())))
-    distinct, codes = np.unique(grams, return_inverse=True)
-    counts = np.array([np.bincount(codes[numbers[owner] == i], minlength=len(distinct))
-                       for i in range(len(names))])
+    seen = []
+    for i in range(len(names)):
+        own = [text for text, number in zip(texts, numbers) if number == i]
+        grams, _ = text_grams(*text_bytes(pa.array(own, pa.string())))
+        seen.append(np.unique(grams, return_counts=True))
+    distinct = np.unique(np.concatenate([grams for grams, _ in seen])) if seen else np.zeros(0, np.uint64)
+    counts = np.zeros((len(names), len(distinct)), np.int64)
+    for i, (grams, count) in enumerate(seen):
+        counts[i, np.searchsorted(distinct, grams)] = count
     rates = counts / np.maximum(1, counts.sum(1, keepdims=True))
-    typical = (counts >= MIN_COUNT) & (rates >= MIN_SHARE * rates.max(0))
+    typical = (counts >= MIN_COUNT) & (rates >= MIN_SHARE * rates.max(0, initial=0))
     for i in range(len(names)):
         filters.add(i, distinct[typical[i]])
     return filters

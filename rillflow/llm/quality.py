@@ -30,7 +30,7 @@ PENALTY = 1.0
 EPOCHS = 30
 CALIBRATION_SHARE = 5
 THRESHOLD = 0.3
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:

@@ -111,10 +111,22 @@ class Words(NamedTuple):
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int] = SPACES) -> Words:
-    """Maximal runs of bytes that are not separators, hashed without regard to A-Z case."""
-    if not len(data):
-        empty = np.zeros(0, np.int64)
-        return Words(empty, empty, empty, np.zeros(0, np.uint64))
+    """Maximal runs of bytes that are not separators, hashed without regard to A-Z case.
+
+    Works on a few megabytes at a time, as it needs many bytes of memory for each byte of text.
+    """
+    found, start = [Words(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))], 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        begin, end = offsets[start], offsets[stop]
+        if end > begin:
+            part = _slice_words(data[begin:end], offsets[start:stop + 1] - begin, separators)
+            found.append(Words(part.text + start, part.first + begin, part.last + begin, part.hash))
+        start = stop
+    return Words(*map(np.concatenate, zip(*found)))
+
+
+def _slice_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int]) -> Words:
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     inside = inside[data]

@@ -32,7 +32,7 @@ VOCABULARY = 20_000
 EPOCHS = 12
 CALIBRATION_SHARE = 5
 THRESHOLD = 0.5
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 3_000
 SEPARATORS = [b for b in range(128) if not chr(b).isalnum()]
 
 
@@ -43,12 +43,12 @@ class Windows:
         words, texts = split_words(data, offsets, SEPARATORS), len(offsets) - 1
         self.hashes, sample, codes = np.unique(words.hash, return_index=True, return_inverse=True)
         first, last = words.first[sample], words.last[sample]
-        self.letters = np.zeros((len(sample) + 1, WORD_BYTES), np.int64)
+        self.letters = np.zeros((len(sample) + 1, WORD_BYTES), np.int16)
         for k in range(WORD_BYTES):
             inside = first + k <= last
             self.letters[1:][inside, k] = np.where(
                 (data[first[inside] + k] >= 65) & (data[first[inside] + k] <= 90), 32, 0) + data[first[inside] + k]
-        self.letters += 256 * np.arange(WORD_BYTES)
+        self.letters += 256 * np.arange(WORD_BYTES, dtype=np.int16)
         counts = np.bincount(words.text, minlength=texts)
         starts = np.cumsum(counts) - counts
         windows = np.maximum(1, -(-(counts - WINDOW_WORDS + STRIDE_WORDS) // STRIDE_WORDS))
