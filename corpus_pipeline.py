@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.byte_bpe import decode_documents, encode_documents
+from rillflow.llm.byte_bpe import tokenize_documents
 from rillflow.llm.decontamination import find_leaks
 from rillflow.llm.jaccard_join import keep_one_of_each_group
 from rillflow.llm.language_id import UNKNOWN, identify_languages, learn_languages
@@ -43,11 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document, whose bytes must decode to its text."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode_documents(encode_documents(docs, path), path)
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2("decoded", 256).alias("text_sha256"))
+    """Token ids of every document, with a digest of the text they decode to."""
+    return tokenize_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
