@@ -34,9 +34,9 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE, LETTER, NUMBER, OTHER = range(4)
 NO_MERGE = np.int32(2**31 - 1)
-BATCH_BYTES = 3_000_000
-MATRIX_CELLS = 1_000_000
-DECODED_ROWS = 1_000
+BATCH_BYTES = 1_500_000
+MATRIX_CELLS = 500_000
+DECODED_ROWS = 500
 
 
 def character_classes() -> np.ndarray:

@@ -32,6 +32,7 @@ NGRAM_WORDS = 5
 MIN_PERCENT = 75
 FURTHER_ORDERS = 2
 PROBED_PART = 0.4
+BROADCAST_IDS = 1_000_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -63,6 +64,11 @@ def shingle_sets(docs: DataFrame, part: float = 0.0) -> DataFrame:
         build, "doc_id long, set_key long, n long, shingles array<long>")
 
 
+def broadcast_ids(ids: DataFrame) -> DataFrame:
+    """Spare the texts a shuffle if the ids to join them with are few; more are joined by shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def least_overlap(size: Column) -> Column:
     """Elements that a set of this size shares with any set similar enough."""
     return F.ceil(size * MIN_PERCENT / 100)
@@ -169,7 +175,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     classes = cut_lineage(shingle_sets(docs).select("doc_id", "set_key", "n"))
     chosen = cut_lineage(worth_comparing(docs, classes))
-    roots = set_components(cut_lineage(linkable_sets(docs.join(chosen, "doc_id", "left_semi"))))
+    roots = set_components(cut_lineage(linkable_sets(docs.join(broadcast_ids(chosen), "doc_id", "left_semi"))))
     placed = classes.where("n > 0").join(roots.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
         "doc_id", "n", F.coalesce("component", "set_key").alias("component"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -180,16 +186,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the least doc_id of each group of near copies, all columns included.
 
-    Documents without words stay.  If several rows have the doc_id that a group
-    keeps, one of them stays, whichever comes first by text.
+    Documents without words stay.  Rows that share a doc_id stay or go together.
     """
     groups = similar_documents(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.min_by(F.struct(*docs.columns), "text").alias("row")).select("row.*")
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    dropped = cut_lineage(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    return docs.join(broadcast_ids(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def similar_documents_job(spark: SparkSession, base: str) -> DataFrame:
