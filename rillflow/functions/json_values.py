@@ -13,10 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as an integer: unsigned digits, or digits with an optional sign.
-UNSIGNED_DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # A plain decimal number written as text.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+
+# Epoch milliseconds of the years 1 to 9999, the range of SQL timestamps.
+FIRST_MS, LAST_MS = -62135596800000, 253402300799999
+
+
+def epoch_in_range(ms: Column) -> Column:
+    """The epoch milliseconds, or null where no timestamp can hold them."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def parse_json(text: Column) -> Column:

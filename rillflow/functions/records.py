@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import parse_datetime_text, year_week
 from rillflow.functions.json_values import (
-    PLAIN_DECIMAL, integer_value, is_object, parse_json)
+    PLAIN_DECIMAL, epoch_in_range, integer_value, is_object, parse_json)
 
 PURCHASE_TEXT = "buy"
 STUDENT_MEMBERS = "struct<id: variant, age: variant, name: variant, password: variant>"
@@ -43,7 +43,7 @@ def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     A record decodes when its value is a JSON object with integer itemId,
     userId and timestamp (JSON integers or digit text).  The timestamp is
-    epoch milliseconds, taken literally.  Undecodable rows keep null typed
+    epoch milliseconds, taken literally, of the years 1 to 9999.  Undecodable rows keep null typed
     columns and carry a reason.  The JSON text is parsed once per row.
     """
     parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
@@ -54,7 +54,7 @@ def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
     fields = computed_once(members, {
         "_uid": integer_value(m["userId"]),
         "_iid": integer_value(m["itemId"]),
-        "_ts": integer_value(m["timestamp"]),
+        "_ts": epoch_in_range(integer_value(m["timestamp"])),
         "_cid": integer_value(m["categoryId"]).try_cast("int"),
         "_beh": F.try_variant_get(m["behavior"], "$", "string"),
     }).drop("_m")

@@ -25,9 +25,11 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], time_col: st
     if watermark and left.isStreaming:
         left = left.withWatermark(time_col, watermark)
         right = right.withWatermark(time_col, watermark)
-    lw = left.withColumn("window_start", window_of(time_col, size)["start"]).drop(time_col)
-    rw = right.withColumn("window_start", window_of(time_col, size)["start"]).drop(time_col)
-    return lw.join(rw, keys + ["window_start"], "inner")
+    # Joined on the whole window: its start alone would not carry the watermark.
+    lw = left.withColumn("_window", window_of(time_col, size)).drop(time_col)
+    rw = right.withColumn("_window", window_of(time_col, size)).drop(time_col)
+    joined = lw.join(rw, keys + ["_window"], "inner")
+    return joined.withColumn("window_start", F.col("_window.start")).drop("_window")
 
 
 def session_cogroup(left: DataFrame, right: DataFrame, key: str, time_col: str,

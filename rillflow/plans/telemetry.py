@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.records import computed_once
-from rillflow.functions.json_values import is_object, json_number, json_raw_text, json_type
+from rillflow.functions.json_values import epoch_in_range, is_object, json_number, json_raw_text, json_type
 from rillflow.operators.windows import window_of
 from rillflow.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def metric_fields(raw: DataFrame) -> DataFrame:
     exploded = (staged.where(decodable)
                 .select("msg_id", "value",
                         F.try_variant_get(d, "$.name", "string").alias("name"),
-                        F.timestamp_millis(F.try_variant_get(d, "$.timestamp", "bigint"))
+                        F.timestamp_millis(epoch_in_range(F.try_variant_get(d, "$.timestamp", "bigint")))
                         .alias("event_time"),
                         F.try_variant_get(d, "$.tags.cluster", "string").alias("cluster"),
                         F.try_variant_get(d, "$.tags.host_ip", "string").alias("host_ip"),

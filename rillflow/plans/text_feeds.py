@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.json_values import LAST_MS, UNSIGNED_DIGITS
 from rillflow.functions.text import split_keep_inner, tokenize
 from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, running_count
 from rillflow.operators.sessions import sessionize
@@ -68,10 +69,10 @@ def tumbling_word_count(df: DataFrame, size_s: int = 10, delay_s: int = 10,
     dropping lines behind the watermark replayed in line order."""
     parts = split_keep_inner(F.col("line"), ",")
     used = (feed(df, "timed").withColumn("_p", parts)
-            .where((F.size("_p") >= 2) & F.col("_p")[0].rlike("^[0-9]+$"))
+            .where((F.size("_p") >= 2) & F.col("_p")[0].rlike(UNSIGNED_DIGITS))
             .select("line_id", F.col("_p")[0].try_cast("bigint").alias("sec"),
                     F.col("_p")[1].alias("word"))
-            .where(F.col("sec").isNotNull()))
+            .where(F.col("sec") <= LAST_MS // 1000))
     marked = watermark_before(used, "line_id", "sec", delay_s, rows_per_bucket=rows_per_bucket)
     start = F.floor(F.col("sec") / size_s) * size_s
     counted = marked.withColumn("_start", start).where(

@@ -45,11 +45,9 @@ def jdbc_read(spark, url: str, table: str, properties: dict | None = None,
 
 
 def committed_batches(spark, url: str, ledger: str, properties: dict | None = None) -> set:
-    try:
-        rows = jdbc_read(spark, url, ledger, properties).select("batch_id").collect()
-    except Exception:
-        return set()
-    return {r.batch_id for r in rows}
+    """Ids in the ledger, which is created if missing; a ledger that can't be read raises."""
+    jdbc_append(spark.createDataFrame([], "batch_id bigint"), url, ledger, properties)
+    return {r.batch_id for r in jdbc_read(spark, url, ledger, properties).select("batch_id").collect()}
 
 
 def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,
@@ -83,6 +81,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     df.write.mode(mode).partitionBy(*partition_cols).format(fmt).save(path)
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch as its own partition, replacing what an earlier try left there."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
+
+
 def warehouse_insert(df: DataFrame, table: str) -> None:
     """Insert into an existing warehouse table by position, or create it."""
     spark = df.sparkSession
@@ -100,10 +104,8 @@ def split_writer(main_path: str, side_path: str, flag_col: str, fmt: str = "parq
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            tagged = batch.withColumn("batch_id", F.lit(batch_id))
-            tagged.drop(flag_col).write.mode("append").format(fmt).save(main_path)
-            (tagged.where(F.col(flag_col)).drop(flag_col)
-             .write.mode("append").format(fmt).save(side_path))
+            write_batch(batch.drop(flag_col), main_path, batch_id, fmt)
+            write_batch(batch.where(F.col(flag_col)).drop(flag_col), side_path, batch_id, fmt)
         finally:
             batch.unpersist()
     return write
@@ -119,10 +121,9 @@ def quarantine_writer(ok_path: str, bad_path: str, status_col: str = "status",
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            tagged = batch.withColumn("batch_id", F.lit(batch_id))
-            bad = tagged.where(F.col(status_col) == bad_value)
-            tagged.where(F.col(status_col) != bad_value).write.mode("append").parquet(ok_path)
-            bad.write.mode("append").parquet(bad_path)
+            bad = batch.where(F.col(status_col) == bad_value)
+            write_batch(batch.where(F.col(status_col) != bad_value), ok_path, batch_id)
+            write_batch(bad, bad_path, batch_id)
             counters["dirty"] = counters.get("dirty", 0) + bad.count()
         finally:
             batch.unpersist()

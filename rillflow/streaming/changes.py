@@ -97,31 +97,26 @@ def merge_changes(current: DataFrame | None, changes: DataFrame) -> DataFrame:
 def mirror_writer(target: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` merge into ``target``: version ``batch_id`` is written
     from version ``batch_id - 1`` plus the batch's changes, so a replayed
-    batch rewrites the same version with the same rows."""
+    batch rewrites the same version with the same rows.  A missing version
+    raises, as going on without it would lose the table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = os.path.join(target, f"v{batch_id:012d}")
         previous = os.path.join(target, f"v{batch_id - 1:012d}")
-        current = spark.read.parquet(previous) if batch_id > 0 and _exists(spark, previous) else None
+        current = spark.read.parquet(previous) if batch_id > 0 else None
         merged = merge_changes(current, latest_per_id(batch))
         merged.write.mode("overwrite").parquet(version)
     return write
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def latest_mirror(spark, target: str) -> DataFrame:
     """Read the newest complete version of the mirror."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(target)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
-                      if s.getPath().getName().startswith("v"))
+                      if s.getPath().getName().startswith("v")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
     latest = spark.read.parquet(os.path.join(target, versions[-1]))
     return latest.where(F.col("op") != "d").select("id", "dp_id", "datatime", "fpl_amount")
 

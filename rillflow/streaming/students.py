@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillflow.functions.records import decode_students
-from rillflow.sinks.writers import jdbc_append, jdbc_batch_writer
+from rillflow.sinks.writers import jdbc_append, jdbc_batch_writer, write_batch
 from rillflow.workers import ship_by_value
 
 RUNNING_SCHEMA = "msg_id long, name string, age_total long, out_value string"
@@ -44,13 +44,11 @@ def sql_load_writer(url: str, table: str, quarantine_table: str, properties: dic
 
 def columnar_load_writer(table_path: str, quarantine_path: str):
     """``foreachBatch`` function appending (id, name, password, age) by position
-    to a column-store table; write failures raise."""
+    to a column-store table; write failures raise, and a replay replaces its own rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         good, bad = typed_and_rejected(batch)
-        (good.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
-         .partitionBy("batch_id").parquet(table_path))
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
-         .partitionBy("batch_id").parquet(quarantine_path))
+        write_batch(good, table_path, batch_id)
+        write_batch(bad, quarantine_path, batch_id)
     return write
 
 
