@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import gather_ranges, mix, range_hashes, text_bytes, text_slices
+from rillflow.llm.text_arrays import gather_ranges, map_batches, mix, range_hashes, text_bytes, text_slices
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
@@ -256,15 +256,13 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     The vocabulary is a fixed file of a few megabytes, read here and broadcast.
     """
     shared = SharedModel(docs.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: encode_batches(batches, shared.value), "doc_id long, token_ids array<int>")
+    return map_batches(docs.select("doc_id", "text"), lambda batches: encode_batches(batches, shared.value), "doc_id long, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that ``token_ids`` stand for; null lists decode to nothing."""
     shared = SharedModel(encoded.sparkSession.sparkContext, read_vocabulary(vocabulary_path))
-    return encoded.select("doc_id", "token_ids").mapInArrow(
-        lambda batches: decode_batches(batches, shared.value), "doc_id long, token_ids array<int>, decoded binary")
+    return map_batches(encoded.select("doc_id", "token_ids"), lambda batches: decode_batches(batches, shared.value), "doc_id long, token_ids array<int>, decoded binary")
 
 
 def tokenize_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -285,8 +283,7 @@ def tokenize_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 [part.column("doc_id"), lists, lists.value_lengths().cast(pa.int64()), pa.array(ids, pa.string()),
                  pa.array(texts, pa.string())], ["doc_id", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        tokenize, "doc_id long, token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_batches(docs.select("doc_id", "text"), tokenize, "doc_id long, token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def tokenize_job(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import gather_ranges, mix, split_words, text_bytes, text_slices, with_fields
+from rillflow.llm.text_arrays import gather_ranges, map_batches, mix, split_words, text_bytes, text_slices, with_fields
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
@@ -144,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                         "same_words": int(same)})
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, kind)], [*part.schema.names, "leaks"])
 
-    return docs.mapInArrow(compare, with_fields(docs, f"leaks {LEAKS}"))
+    return map_batches(docs, compare, with_fields(docs, f"leaks {LEAKS}"))
 
 
 def find_leaks_job(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
-from rillflow.llm.text_arrays import with_fields
+from rillflow.llm.text_arrays import map_batches, with_fields
 from rillflow.session import cut_lineage
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
@@ -66,7 +66,7 @@ def hash_vectors(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
                     [*part.columns, pa.ListArray.from_arrays(offsets, hashes.ravel())],
                     [*part.schema.names, "hashes"])
 
-    return vectors.mapInArrow(add, with_fields(vectors, "hashes array<long>"))
+    return map_batches(vectors, add, with_fields(vectors, "hashes array<long>"))
 
 
 def block_links(cell: pa.Table, min_cosine: float) -> pa.Table:

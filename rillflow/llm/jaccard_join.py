@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
-from rillflow.llm.text_arrays import mix, split_words, text_bytes, text_slices, word_shingles
+from rillflow.llm.text_arrays import map_batches, mix, split_words, text_bytes, text_slices, word_shingles
 from rillflow.session import cut_lineage
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
@@ -60,8 +60,7 @@ def shingle_sets(docs: DataFrame, part: float = 0.0) -> DataFrame:
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "shingles": pa.ListArray.from_arrays(ends, np.concatenate(chosen).view(np.int64))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        build, "doc_id long, set_key long, n long, shingles array<long>")
+    return map_batches(docs.select("doc_id", "text"), build, "doc_id long, set_key long, n long, shingles array<long>")
 
 
 def broadcast_ids(ids: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rillflow.llm.labelled_samples import id_fold, thin
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import mix, text_bytes, text_slices, with_fields
+from rillflow.llm.text_arrays import map_batches, mix, text_bytes, text_slices, with_fields
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
@@ -26,7 +26,7 @@ ship_by_value(__name__)
 
 UNKNOWN = "und"
 GRAM_BYTES = 5
-FILTER_BITS = 22
+FILTER_BITS = 20
 PROBES = 2
 MIN_COUNT = 2
 MIN_SHARE = 0.3
@@ -117,8 +117,10 @@ def fit_filters(texts: list[str], languages: list[str]) -> LanguageFilters:
     seen = []
     for i in range(len(names)):
         own = [text for text, number in zip(texts, numbers) if number == i]
-        grams, _ = text_grams(*text_bytes(pa.array(own, pa.string())))
-        seen.append(np.unique(grams, return_counts=True))
+        parts = [np.unique(text_grams(*text_bytes(pa.array(own[at:at + 200], pa.string())))[0], return_counts=True)
+                 for at in range(0, len(own), 200)]
+        grams, codes = np.unique(np.concatenate([grams for grams, _ in parts]), return_inverse=True)
+        seen.append((grams, np.bincount(codes, np.concatenate([counts for _, counts in parts])).astype(np.int64)))
     distinct = np.unique(np.concatenate([grams for grams, _ in seen])) if seen else np.zeros(0, np.uint64)
     counts = np.zeros((len(names), len(distinct)), np.int64)
     for i, (grams, count) in enumerate(seen):
@@ -161,7 +163,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                 [*part.columns, pa.array(names[best], pa.string()), pa.array(score)],
                 [*part.schema.names, "lang_pred", "score"])
 
-    found = docs.mapInArrow(predict, with_fields(docs, "lang_pred string, score double"))
+    found = map_batches(docs, predict, with_fields(docs, "lang_pred string, score double"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & (F.col("lang_pred") != UNKNOWN)
     return found.withColumn("score", F.when(lettered, F.col("score")).otherwise(0.0)).withColumn(
         "lang_pred", F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.llm.labelled_samples import id_fold, labelled_texts
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import mix, split_words, text_bytes, text_slices
+from rillflow.llm.text_arrays import map_batches, mix, split_words, text_bytes, text_slices
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
@@ -152,7 +152,7 @@ def score_quality(docs: DataFrame, model: NaiveBayesSupportVectors) -> DataFrame
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores, pa.float64())],
                                              ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return map_batches(docs.select("doc_id", "text"), score, "doc_id long, score double")
 
 
 def score_quality_job(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ does not depend on how many rows a batch has; one text is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,8 @@ from rillflow.workers import ship_by_value
 
 ship_by_value(__name__)
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+BATCH_ROWS = 1_000
 SPACES = [0x20, *range(0x09, 0x0E)]
 _POWER_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -40,6 +41,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
             start = stop
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in small batches, so that long texts don't add up in a task's memory."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * SLICE_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def with_fields(rows: DataFrame, ddl: str) -> StructType:
     """Schema of ``rows`` with more columns."""
     return StructType([*rows.schema.fields, *StructType.fromDDL(ddl).fields])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillflow.llm.labelled_samples import id_fold, labelled_texts
 from rillflow.llm.quality import fit_logistic
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import distinct, split_words, text_bytes, text_slices
+from rillflow.llm.text_arrays import distinct, map_batches, split_words, text_bytes, text_slices
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
@@ -236,7 +236,7 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores, pa.float64())],
                                              ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return map_batches(docs.select("doc_id", "text"), score, "doc_id long, score double")
 
 
 def score_toxicity_job(spark: SparkSession, base: str) -> DataFrame:

@@ -132,9 +132,9 @@ def test_secret_spans_follow_the_patterns():
 def test_secrets_are_found_and_masked_with_all_columns_kept(spark):
     """All credentials here are made up."""
     docs = frame(spark, ['x token = "abcdef123456" y', None, "", "plain"]).selectExpr("*", "1 as kind")
-    found = secret_scan.find_secrets(docs, secret_scan.learn_secrets(docs))
-    masked = {r.doc_id: r.text for r in secret_scan.mask_findings(found).collect()}
-    assert masked == {0: 'x [SECRET]" y', 1: None, 2: "", 3: "plain"}
+    rows = secret_scan.mask_secrets(docs, secret_scan.learn_secrets(docs)).collect()
+    masked = {r.doc_id: r.text for r in rows}
+    assert all(r.kind == 1 for r in rows) and masked == {0: 'x [SECRET]" y', 1: None, 2: "", 3: "plain"}
 
 
 def test_packing_is_tight_and_keeps_equal_texts_together(spark):
