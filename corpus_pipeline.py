@@ -16,7 +16,7 @@ from rillflow.llm.byte_bpe import tokenize_documents
 from rillflow.llm.decontamination import find_leaks
 from rillflow.llm.jaccard_join import keep_one_of_each_group
 from rillflow.llm.language_id import UNKNOWN, identify_languages, learn_languages
-from rillflow.llm.secret_scan import find_secrets, learn_secrets, mask_findings
+from rillflow.llm.secret_scan import learn_secrets, mask_secrets
 from rillflow.session import job_folder
 from rillflow.sources.tables import read_table
 
@@ -37,9 +37,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     return find_leaks(docs, read_table(spark, base, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace credentials in the texts, keeping every document."""
-    return mask_findings(find_secrets(docs, learn_secrets(docs))).select(*docs.columns)
+    return mask_secrets(docs, learn_secrets(docs)).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -51,7 +51,7 @@ STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicate removal", keep_distinct_texts),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("secret masking", mask_secrets),
+    ("secret masking", hide_secrets),
     ("tokenization", tokenize),
 ]
 
