@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.operators.sequence import (BUCKET_COL, DEFAULT_ROWS_PER_BUCKET, bucket_key_match,
-                                         plan_buckets, running_aggregate, with_bucket)
+                                         running_aggregate, with_bucket)
 from rillflow.workers import ship_by_value
 
 
@@ -60,15 +60,10 @@ def running_fold_text(df: DataFrame, keys: list[str], order: list[str], value: s
     earlier buckets, taken from a per-bucket summary.
     """
     text = F.col(value).cast("string")
-    plan = plan_buckets(df, order[0], rows_per_bucket)
-    staged = with_bucket(df, order[0], plan)
+    staged = with_bucket(df, keys, order, rows_per_bucket)
     local_w = (Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = staged.withColumn("_local", F.concat_ws(sep, F.collect_list(text).over(local_w)))
-    if plan.single:
-        out = staged.withColumn(name, F.concat_ws(sep, F.lit(seed), F.col("_local")))
-        return out.drop("_local", BUCKET_COL)
-
     packed = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order],
                                                   text.alias("_text"))))
     summary = staged.groupBy(*keys, BUCKET_COL).agg(

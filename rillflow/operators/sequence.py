@@ -11,72 +11,40 @@ These helpers cut each key's order range into buckets of bounded size:
 3. the summary is joined back on ``(key, bucket)`` and combined with the
    in-bucket result.
 
-Bucket width is derived from one cheap statistics pass (min, max and count
-of the ordering column) so a bucket holds about ``rows_per_bucket`` rows
-overall; when the whole input fits one bucket the summary step is skipped
-and the plan is an ordinary window.  Only batch DataFrames are accepted.
+Buckets are ranges of (key, order) with about equal row counts, whatever the
+values: neither a hot key nor one far outlier can fill a bucket.  Inputs of all
+sizes take this path.  Only batch DataFrames are accepted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.session import cut_lineage
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Inputs smaller than this are scanned as one bucket (a plain window).
-SINGLE_BUCKET_ROWS = 200_000
 
 BUCKET_COL = "_seq_bucket"
 
 
-@dataclass(frozen=True)
-class Bucketing:
-    low: int
-    width: int
-    single: bool
-
-
-def plan_buckets(df: DataFrame, order_col: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
-    """Choose a bucket width from the range and size of the ordering column.
-
-    Buckets hold at most about ``rows_per_bucket`` rows, and there are at
-    least twice as many buckets as task slots so the in-bucket scans keep
-    the cluster busy even without hot keys.
-    """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    small = n <= min(rows_per_bucket, SINGLE_BUCKET_ROWS)
-    if lo is None or small:
-        return Bucketing(0, 1, True)
-    lo, hi = int(lo), int(hi)
-    span = hi - lo + 1
-    slots = df.sparkSession.sparkContext.defaultParallelism * 2
-    buckets = max(-(-n // rows_per_bucket), slots)
-    width = max(1, -(-span // buckets))
-    return Bucketing(lo, width, False)
-
-
-def with_bucket(df: DataFrame, order_col: str, plan: Bucketing,
+def with_bucket(df: DataFrame, keys: list[str], order: list[str],
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 materialize: bool = True) -> DataFrame:
-    """Add the bucket column; a multi-bucket input is materialised once.
-
-    The in-bucket scan and the bucket summary both read the input, so it is
-    checkpointed to the shared checkpoint folder rather than recomputed
-    (which would, for example, parse JSON twice).  This also cuts the lineage
-    a lost executor would otherwise replay.  Callers whose input is already
-    materialised (cheap to read twice) pass ``materialize=False``.
+    """Add the bucket column: the number of the row's range of (keys, order).
+
+    There are at least twice as many buckets as task slots, and enough to hold
+    about ``rows_per_bucket`` rows each.  The input is written to the shared
+    checkpoint folder first, as counting, sampling and dealing out its rows
+    would each compute it anew; callers whose input is already cheap to read
+    pass ``materialize=False``.  The numbered rows are written too, so that all
+    later steps see the same ranges.
     """
-    if plan.single:
-        return df.withColumn(BUCKET_COL, F.lit(0).cast("bigint"))
-    staged = df.withColumn(
-        BUCKET_COL, F.floor((F.col(order_col) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint"))
-    return cut_lineage(staged) if materialize else staged
+    rows = cut_lineage(df) if materialize else df
+    slots = df.sparkSession.sparkContext.defaultParallelism * 2
+    buckets = max(-(-rows.count() // rows_per_bucket), slots)
+    ranged = rows.repartitionByRange(buckets, *keys, *order)
+    return cut_lineage(ranged.withColumn(BUCKET_COL, F.spark_partition_id().cast("bigint")))
 
 
 def bucket_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
@@ -97,9 +65,7 @@ _ROLLUP = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: dict[str, tuple[str, Column]], inclusive: bool = True,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                      bucket_order: str | None = None,
-                      bucketing: Bucketing | None = None) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of sum,
@@ -107,26 +73,14 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     ``inclusive`` includes the current row; otherwise only earlier rows
     count, and a row with no earlier row gets null (0 for sum/count).
     ``order`` must be a strict order within a key (add a unique tiebreak).
-    The first order column, or ``bucket_order``, must be numeric.
-    ``bucketing`` reuses a plan computed elsewhere, for example from the
-    raw input before an expensive decode, to skip the statistics pass.
     """
-    bucket_col = bucket_order or order[0]
-    plan = bucketing or plan_buckets(df, bucket_col, rows_per_bucket)
-    staged = with_bucket(df, bucket_col, plan)
+    staged = with_bucket(df, keys, order, rows_per_bucket)
     end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     local_cols = {f"_loc_{name}": _AGG[kind](expr).over(local_w)
                   for name, (kind, expr) in aggs.items()}
     staged = staged.withColumns(local_cols)
-    if plan.single:
-        out = staged.withColumns({
-            name: (F.coalesce(F.col(f"_loc_{name}"), F.lit(0)) if kind in ("sum", "count")
-                   else F.col(f"_loc_{name}"))
-            for name, (kind, _) in aggs.items()})
-        return out.drop(BUCKET_COL, *local_cols)
-
     totals = staged.groupBy(*keys, BUCKET_COL).agg(
         *[_AGG[kind](expr).alias(f"_tot_{name}") for name, (kind, expr) in aggs.items()])
     prev_w = (Window.partitionBy(*keys).orderBy(BUCKET_COL)
@@ -146,22 +100,14 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str],
                  carry: list[str], prefix: str = "prev_",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 bucket_order: str | None = None,
-                 bucketing: Bucketing | None = None) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous
     row of the same key in ``order`` (null on a key's first row)."""
-    bucket_col = bucket_order or order[0]
-    plan = bucketing or plan_buckets(df, bucket_col, rows_per_bucket)
-    staged = with_bucket(df, bucket_col, plan)
+    staged = with_bucket(df, keys, order, rows_per_bucket)
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"c_{c}") for c in carry])
     local_w = Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
     staged = staged.withColumn("_prev_local", F.lag(packed).over(local_w))
-    if plan.single:
-        out = staged.withColumns({prefix + c: F.col("_prev_local")[f"c_{c}"] for c in carry})
-        return out.drop(BUCKET_COL, "_prev_local")
-
     last = staged.groupBy(*keys, BUCKET_COL).agg(F.max(packed).alias("_last"))
     summary = last.select(
         *[F.col(k).alias("_r_" + k) for k in keys],

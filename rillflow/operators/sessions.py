@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.operators.sequence import (BUCKET_COL, DEFAULT_ROWS_PER_BUCKET, bucket_key_match,
-                                         with_bucket, plan_buckets)
+                                         with_bucket)
 
 
 def sessionize(df: DataFrame, keys: list[str], time_col: str, gap: int,
@@ -30,20 +30,14 @@ def sessionize(df: DataFrame, keys: list[str], time_col: str, gap: int,
 
     ``time_col`` is a numeric time (for example epoch microseconds) and
     ``gap`` is in the same unit.  ``materialize=False`` skips the checkpoint
-    of a multi-bucket input that is already cheap to read twice.
+    of an input that is already cheap to read several times.
     """
     order = [time_col] + list(tiebreak or [])
-    plan = plan_buckets(df, time_col, rows_per_bucket)
-    staged = with_bucket(df, time_col, plan, materialize)
+    staged = with_bucket(df, keys, order, rows_per_bucket, materialize)
     t = F.col(time_col)
     w = Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_prev_t", F.lag(time_col).over(w))
-    if plan.single:
-        opens = F.col("_prev_t").isNull() | (t - F.col("_prev_t") > F.lit(gap))
-        out = staged.withColumn(name, F.max(F.when(opens, t)).over(running))
-        return out.drop("_prev_t", BUCKET_COL)
-
     inner_open = F.when(F.col("_prev_t").isNotNull() & (t - F.col("_prev_t") > F.lit(gap)), t)
     staged = staged.withColumn("_inner_open", inner_open)
     staged = staged.withColumn("_local_start", F.max("_inner_open").over(running))

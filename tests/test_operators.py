@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import legacy_year_week, year_week
 from rillflow.functions.text import split_keep_inner, tokenize
-from rillflow.operators.sequence import previous_row, running_aggregate
+from rillflow.operators.sequence import BUCKET_COL, previous_row, running_aggregate, with_bucket
 from rillflow.plans import actions, counters, devices, hashes, students, text_feeds
 from rillflow.plans.changes import enrich_changes
 
@@ -407,3 +407,11 @@ def test_hot_items_many_buckets_on_larger_table(spark):
     single = sorted(actions.hot_items(raw).collect())
     split = sorted(actions.hot_items(raw, rows_per_bucket=1000).collect())
     assert single == split
+
+
+def test_buckets_hold_equal_row_counts_despite_outlier_and_hot_key(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, id, 0) AS k", "id AS o").union(
+        spark.sql("SELECT 0L AS k, 9000000000000L AS o"))
+    sizes = [r["count"] for r in with_bucket(rows, ["k"], ["o"]).groupBy(BUCKET_COL).count().collect()]
+    assert sum(sizes) == 60_001
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes)
