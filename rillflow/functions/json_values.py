@@ -33,6 +33,32 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_whole_json(text: Column) -> Column:
+    """Like ``parse_json``, but null if anything follows the JSON value.
+
+    The parser stops after the first value it reads.  Inside an array, whatever
+    follows breaks the array or changes its length.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+# Everything up to the next number outside a string, then that number.  The
+# quantifiers never backtrack, so long texts need no deep recursion.
+NEXT_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])')
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string, spelled as it was.
+
+    Parsers normalise numbers (``42.00`` becomes ``42``); as strings they keep
+    their spelling.  Text that is not valid JSON does not become valid.
+    """
+    return F.regexp_replace(text, NEXT_NUMBER, '$1"$2"')
+
+
 def json_type(doc: Column, path: str) -> Column:
     """JSON type name of one field ('BIGINT', 'STRING', 'OBJECT<...>', ...)."""
     return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
@@ -42,26 +68,12 @@ def is_object(doc: Column, path: str = "$") -> Column:
     return F.coalesce(json_type(doc, path).startswith("OBJECT"), F.lit(False))
 
 
-def json_integer(doc: Column, path: str, signed_text: bool = False) -> Column:
-    """A 64-bit integer field given as a JSON integer or as digit text.
+def integer_value(value: Column, signed_text: bool = False) -> Column:
+    """A 64-bit integer given as a JSON integer or as digit text.
 
     ``signed_text`` also accepts a leading ``+`` or ``-`` in quoted digits.
     Anything else (decimals, blanks, words, null, missing) gives null.
     """
-    kind = json_type(doc, path)
-    text = F.try_variant_get(doc, path, "string")
-    pattern = SIGNED_DIGITS if signed_text else UNSIGNED_DIGITS
-    return (F.when(kind == "BIGINT", F.try_variant_get(doc, path, "bigint"))
-            .when((kind == "STRING") & text.rlike(pattern), text.try_cast("bigint")))
-
-
-def field(doc: Column, path: str) -> Column:
-    """The VARIANT of one member (null when missing)."""
-    return F.try_variant_get(doc, path, "variant")
-
-
-def integer_value(value: Column, signed_text: bool = False) -> Column:
-    """``json_integer`` for a member already extracted with ``field``."""
     kind = F.schema_of_variant(value)
     text = F.try_variant_get(value, "$", "string")
     pattern = SIGNED_DIGITS if signed_text else UNSIGNED_DIGITS

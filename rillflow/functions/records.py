@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import parse_datetime_text, year_week
 from rillflow.functions.json_values import (
-    PLAIN_DECIMAL, epoch_in_range, integer_value, is_object, parse_json)
+    PLAIN_DECIMAL, epoch_in_range, integer_value, is_object, parse_json, parse_whole_json,
+    quote_numbers)
 
 PURCHASE_TEXT = "buy"
 STUDENT_MEMBERS = "struct<id: variant, age: variant, name: variant, password: variant>"
@@ -125,34 +126,36 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
 # Change-capture envelopes
 # --------------------------------------------------------------------------
 
-ENVELOPE_SCHEMA = (
-    "before map<string,string>, after map<string,string>, "
-    "source struct<db: string, table: string, file: string, pos: bigint>, "
-    "op string, ts_ms bigint")
+ENVELOPE_MEMBERS = "struct<before: variant, after: variant, source: variant, op: variant, ts_ms: variant>"
 
 OPERATIONS = {"r": "INSERT", "c": "INSERT", "u": "UPDATE", "d": "DELETE"}
 
 
 def decode_envelopes(df: DataFrame, value_col: str = "value",
                      topic_col: str = "topic") -> DataFrame:
-    """Parse change envelopes; rows whose op is not r/c/u/d are dropped.
+    """Parse change envelopes; only whole JSON objects whose op is r, c, u or d are kept.
 
     Row images become ``map<string,string>`` (numbers in their JSON spelling,
-    JSON null as null), so both captured tables share one schema.
+    JSON null as null), so both captured tables share one schema.  A value
+    followed by other text is no JSON object.
     """
-    env = F.from_json(F.col(value_col), ENVELOPE_SCHEMA)
-    return (computed_once(df, {"_env": env})
-            .where(F.col("_env.op").isin(*OPERATIONS))
+    doc = parse_whole_json(quote_numbers(F.col(value_col)))
+    env = computed_once(df, {"_env": F.try_variant_get(doc, "$", ENVELOPE_MEMBERS)})
+
+    def member(name: str, path: str = "$", kind: str = "string") -> Column:
+        return F.try_variant_get(F.col("_env")[name], path, kind)
+
+    fields = computed_once(env, {
+        "before": member("before", kind="map<string,string>"),
+        "after": member("after", kind="map<string,string>"),
+        "source_file": member("source", "$.file"),
+        "source_pos": integer_value(member("source", "$.pos", "variant")),
+        "op_code": member("op"),
+        "ts_ms": integer_value(F.col("_env.ts_ms"), signed_text=True)})
+    return (fields.where(F.col("op_code").isin(*OPERATIONS))
             .withColumns({
                 "db": F.split_part(F.col(topic_col), F.lit("."), F.lit(2)),
-                "table_name": F.split_part(F.col(topic_col), F.lit("."), F.lit(3)),
-                "before": F.col("_env.before"),
-                "after": F.col("_env.after"),
-                "source_file": F.col("_env.source.file"),
-                "source_pos": F.col("_env.source.pos"),
-                "op_code": F.col("_env.op"),
-                "ts_ms": F.col("_env.ts_ms"),
-            })
+                "table_name": F.split_part(F.col(topic_col), F.lit("."), F.lit(3))})
             .drop("_env"))
 
 

@@ -20,13 +20,9 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import last_week_range, period_range, ts_literal
 from rillflow.functions.records import parse_history
-from rillflow.session import cut_lineage
 
 TEXT_FORMAT = "%Y-%m-%d %H:%M:%S"
 
-# Largest dimension (rows) shipped whole to every task as a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def history_between(history: DataFrame, start, end, end_inclusive: bool = False) -> DataFrame:
     """Parsed history rows whose valid time lies in [start, end) or [start, end]."""
@@ -84,19 +80,6 @@ def peak_rows(history: DataFrame, as_of) -> DataFrame:
                     F.col("peak.amount").alias("fpl_amount"), F.col("peak.yw").alias("yw")))
 
 
-def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
-
-    The dimension is materialised once (checkpointed to the shared folder)
-    so the count and the join read the same data; above ``limit`` rows the
-    ordinary shuffle join is kept.
-    """
-    frozen = cut_lineage(dim)
-    if frozen.count() <= limit:
-        return F.broadcast(frozen)
-    return frozen
-
-
 def enrich(stream: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join stream rows to a dimension on an exact key (null keys never match)."""
     return stream.join(dim, key, how)

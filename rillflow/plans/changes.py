@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import legacy_year_week, parse_datetime_text, ts_literal
+from rillflow.functions.json_values import epoch_in_range
 from rillflow.functions.records import OPERATIONS, decode_envelopes, image_id
-from rillflow.operators.enrich import (broadcast_if_small, desk_dimension, enrich,
-                                       last_week_max)
+from rillflow.operators.enrich import desk_dimension, enrich, last_week_max
 from rillflow.plans.sql_fragments import DECODED_CHANGES, PARSED_HISTORY, legacy_week_sql
+from rillflow.session import cut_lineage
 from rillflow.sources.tables import read_table
 
 AS_OF = dt.date(2024, 3, 20)
@@ -42,7 +43,7 @@ def normalize(raw: DataFrame) -> DataFrame:
     op = F.create_map(*[x for k, v in OPERATIONS.items() for x in (F.lit(k), F.lit(v))])
     return env.select(
         "position", "db", "table_name", "before", "after",
-        F.date_format(F.timestamp_millis("ts_ms"), "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        F.date_format(F.timestamp_millis(epoch_in_range(F.col("ts_ms"))), "yyyy-MM-dd HH:mm:ss").alias("ts"),
         "ts_ms", op[F.col("op_code")].alias("op"))
 
 
@@ -277,22 +278,20 @@ FROM after_images a LEFT JOIN peak p ON a.dp_id = p.dp_id AND p.rk = 1
 """
 
 
-def enrich_cached(raw: DataFrame, hist: DataFrame, as_of=AS_OF,
-                  row_limit: int | None = None) -> DataFrame:
+def enrich_cached(raw: DataFrame, hist: DataFrame, as_of=AS_OF) -> DataFrame:
     """Enrich from a preloaded copy of the last-week dimension.
 
     The dimension is computed and materialised before the stream rows are
-    read, then broadcast when its row count is within the limit.  The
-    streaming form reloads it on a timer (``rillflow.streaming.changes``).
+    read; Spark broadcasts it if its measured size allows.  The streaming
+    form reloads it on a timer (``rillflow.streaming.changes``).
     """
-    dim = last_week_max(hist, as_of)
-    cached = broadcast_if_small(dim, row_limit) if row_limit else broadcast_if_small(dim)
+    cached = cut_lineage(last_week_max(hist, as_of))
     return enrich(_stream_rows(raw), cached, "dp_id").select(
         "position", "dp_id", "fpl_amount", "yw")
 
 
 def enrich_cached_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Each P&L change enriched from a preloaded, size-checked copy of the dimension."""
+    """Each P&L change enriched from a preloaded copy of the dimension."""
     return enrich_cached(changes(spark, tables), history(spark, tables))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.records import computed_once
-from rillflow.functions.json_values import epoch_in_range, is_object, json_number, json_raw_text, json_type
+from rillflow.functions.json_values import (epoch_in_range, is_object, json_number, json_raw_text, json_type,
+                                            quote_numbers)
 from rillflow.operators.windows import window_of
 from rillflow.sources.tables import read_table
 
@@ -19,43 +20,30 @@ def metric_fields(raw: DataFrame) -> DataFrame:
     """One row per measured field of each decodable metric record, with its tags.
 
     A record decodes when it is a JSON object with text ``name``, integer
-    ``timestamp`` (epoch ms) and an object ``fields``.
+    ``timestamp`` (epoch ms) and an object ``fields``.  ``raw`` has numbers as
+    the message spells them.
     """
-    doc = F.try_parse_json(F.col("value"))
-    staged = computed_once(raw.select("msg_id", "value"), {"d": doc})
+    spelled = F.try_variant_get(F.try_parse_json(quote_numbers(F.col("value"))), "$.fields", "map<string,variant>")
+    staged = computed_once(raw.select("msg_id", "value"), {"d": F.try_parse_json(F.col("value")), "spelled": spelled})
     d = F.col("d")
     decodable = ((json_type(d, "$.name") == "STRING") & (json_type(d, "$.timestamp") == "BIGINT")
                  & is_object(d, "$.fields"))
     fields = F.try_variant_get(d, "$.fields", "map<string,variant>")
     exploded = (staged.where(decodable)
-                .select("msg_id", "value",
+                .select("msg_id", "spelled",
                         F.try_variant_get(d, "$.name", "string").alias("name"),
                         F.timestamp_millis(epoch_in_range(F.try_variant_get(d, "$.timestamp", "bigint")))
                         .alias("event_time"),
                         F.try_variant_get(d, "$.tags.cluster", "string").alias("cluster"),
                         F.try_variant_get(d, "$.tags.host_ip", "string").alias("host_ip"),
                         F.explode(fields).alias("field", "v")))
+    nested = F.schema_of_variant("v").rlike("^(OBJECT|ARRAY)")
     return exploded.select("msg_id", "name", "event_time", "cluster", "host_ip", "field",
-                           spelled_number(F.col("value"), F.col("field"), F.col("v"))
-                           .alias("raw"),
+                           F.when(nested, json_raw_text(F.col("v")))
+                           .otherwise(json_raw_text(F.element_at("spelled", F.col("field")))).alias("raw"),
                            json_number(F.col("v")).alias("num"))
 
 
-def spelled_number(text: Column, key: Column, value: Column) -> Column:
-    """A field's value as text, numbers exactly as written in the message.
-
-    Parsers normalise numbers (``42.00`` becomes ``42``), so for numeric
-    values the literal is read back from the flat ``fields`` object text.
-    """
-    fields_text = F.regexp_extract(text, r'"fields"\s*:\s*(\{[^{}]*\})', 1)
-    pattern = F.concat(F.lit('"\\Q'), key, F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    literal = F.call_function("regexp_extract", fields_text, pattern, F.lit(1))
-    kind = F.schema_of_variant(value)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.coalesce(F.nullif(literal, F.lit("")), json_raw_text(value))) \
-        .otherwise(json_raw_text(value))
-
-
 def metric_fields_job(spark: SparkSession, tables: str) -> DataFrame:
     """One row per measured field of each metric record, with its tags."""
     return metric_fields(metric_messages(spark, tables))

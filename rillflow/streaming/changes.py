@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import ts_literal
 from rillflow.functions.records import decode_envelopes, image_id
-from rillflow.operators.enrich import broadcast_if_small, desk_dimension, enrich
+from rillflow.operators.enrich import desk_dimension, enrich
 from rillflow.plans.changes import AS_OF, PNL_TABLE, after_images
+from rillflow.session import cut_lineage
+from rillflow.sinks.writers import write_batch
 
 
 def start_filter(stream: DataFrame, mode: str = "initial", start=None) -> DataFrame:
@@ -141,7 +143,7 @@ class CachedDimension:
     def get(self) -> DataFrame:
         now = self.clock()
         if self.frame is None or now - self.loaded_at >= self.refresh_seconds:
-            self.frame = broadcast_if_small(self.loader())
+            self.frame = cut_lineage(self.loader())
             self.loaded_at = now
             self.loads += 1
         return self.frame
@@ -154,5 +156,5 @@ def cached_enrichment_writer(dimension: CachedDimension, out_path: str, key: str
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = after_images(batch).select("position", key)
         enriched = enrich(rows, dimension.get(), key)
-        enriched.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
+        write_batch(enriched, out_path, batch_id)
     return write

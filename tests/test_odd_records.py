@@ -4,7 +4,9 @@ import datetime
 
 from rillflow.functions.records import decode_actions
 from rillflow.plans.actions import approx_hot_items
+from rillflow.plans.changes import normalize
 from rillflow.plans.students import embedded_time_events
+from rillflow.plans.telemetry import metric_fields
 from rillflow.plans.text_feeds import tumbling_word_count
 
 
@@ -32,3 +34,21 @@ def test_a_flat_window_over_many_items_still_has_a_top_three(spark):
     values = [(i, at, action(i, 1709510400000)) for i in range(6000)]
     top = approx_hot_items(spark.createDataFrame(values, "msg_id long, arrived_at timestamp, value string")).collect()
     assert {(r.rank, r.item_id, r.approx_count) for r in top} == {(1, 0, 1), (2, 1, 1), (3, 2, 1)}
+
+
+def test_numbers_keep_their_spelling_and_trailing_text_is_no_record(spark):
+    message = ('{"name":"disk","timestamp":1709510400000,"tags":{},"fields":'
+               '{"mount":"/{d} 1, \\"2\\"","used":42.00,"free":1e3,"n":-7,"list":[1,2]}}')
+    fields = metric_fields(spark.createDataFrame([(1, message)], "msg_id long, value string")).collect()
+    assert {r.field: (r.raw, r.num) for r in fields} == {
+        "mount": ('/{d} 1, "2"', None), "used": ("42.00", 42.0), "free": ("1e3", 1000.0), "n": ("-7", -7.0),
+        "list": ("[1,2]", None)}
+    change = '{"before":null,"after":{"id":1,"fpl_amount":42.00,"dp_id":null},"op":"c","ts_ms":1709510400999}'
+    long_text = change.replace("null}", '"' + "x\\n1," * 50_000 + '"}')
+    raw = spark.createDataFrame([(1, "s.db.t", change), (2, "s.db.t", change + " x"), (3, "s.db.t", change[:-1]),
+                                 (4, "s.db.t", change.replace("42.00", "042")), (5, "s.db.t", long_text)],
+                                "position long, topic string, value string")
+    first, last = normalize(raw).orderBy("position").collect()
+    assert (first.position, first.after, first.before, first.ts, first.ts_ms) == (
+        1, {"id": "1", "fpl_amount": "42.00", "dp_id": None}, None, "2024-03-04 00:00:00", 1709510400999)
+    assert last.position == 5 and last.after["dp_id"] == "x\n1," * 50_000
