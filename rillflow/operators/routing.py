@@ -69,7 +69,3 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def tag_rows(df: DataFrame, tag: str, name: str = "source") -> DataFrame:
-    return df.withColumn(name, F.lit(tag))

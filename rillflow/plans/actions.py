@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.records import decode_actions, is_purchase
@@ -216,6 +216,52 @@ SELECT item_id, buy_count, window_end AS create_date FROM ({HOT_ITEMS_SQL})
 """
 
 
+# --------------------------------------------------------------------------
+# topn_corrections
+# --------------------------------------------------------------------------
+
+def topn_corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What to insert, update or delete so that the sink's ``old`` rows become the ``new`` ones."""
+    both = old.select("create_date", "item_id", F.col("buy_count").alias("old_count")).join(
+        new.select("create_date", "item_id", F.col("buy_count").alias("new_count")), ["create_date", "item_id"], "full")
+    action = (F.when(F.col("old_count").isNull(), "insert").when(F.col("new_count").isNull(), "delete")
+              .otherwise("update"))
+    return (both.where(~F.col("old_count").eqNullSafe(F.col("new_count")))
+            .select("create_date", "item_id", action.alias("action"), "old_count", "new_count"))
+
+
+def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sink's rows after the corrections; applying them again changes nothing."""
+    fixed = rows.join(corrections.drop("old_count"), ["create_date", "item_id"], "full")
+    count = F.when(F.col("action").isNull(), F.col("buy_count")).otherwise(F.col("new_count"))
+    return fixed.select("item_id", count.alias("buy_count"), "create_date").where("buy_count is not null")
+
+
+def full_recount(raw: DataFrame, n: int = HOT_N) -> DataFrame:
+    """The sink's rows if no purchase had been late."""
+    counts = sliding_item_counts(raw)
+    return topn_sink_rows(top_n(counts, ["window_end"], [F.desc("buy_count"), F.asc("item_id")], n))
+
+
+def topn_corrections_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Changes that late purchases call for in the top-N SQL table."""
+    raw = actions(spark, tables)
+    return topn_corrections(topn_sink_rows(hot_items(raw)), full_recount(raw))
+
+
+TOPN_CORRECTIONS_SQL = f"""
+WITH old AS ({TOPN_SINK_ROWS_SQL}),
+counts AS ({SLIDING_ITEM_COUNTS_SQL}),
+new AS (SELECT * FROM counts
+        QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY buy_count DESC, item_id) <= 3)
+SELECT coalesce(o.create_date, n.window_end) AS create_date, coalesce(o.item_id, n.item_id) AS item_id,
+       CASE WHEN o.item_id IS NULL THEN 'insert' WHEN n.item_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       o.buy_count AS old_count, n.buy_count AS new_count
+FROM old o FULL JOIN new n ON o.create_date = n.window_end AND o.item_id = n.item_id
+WHERE o.buy_count IS DISTINCT FROM n.buy_count
+"""
+
+
 # --------------------------------------------------------------------------
 # hourly_view_top10
 # --------------------------------------------------------------------------
@@ -383,8 +429,8 @@ def first_copies(df: DataFrame, value_col: str = "value", order_col: str = "msg_
 def ingest_actions(raw: DataFrame) -> DataFrame:
     dec = (decode_actions(raw).where("ok")
            .select("msg_id", "user_id", "item_id", "category_id", "behavior", "event_time",
-                   "value"))
-    kept = first_copies(dec)
+                   F.unhex(F.sha2("value", 256)).alias("digest")))
+    kept = first_copies(dec, "digest")
     return kept.select("msg_id", "user_id", "item_id", "category_id", "behavior",
                        "event_time", F.to_date("event_time").alias("event_date"))
 
@@ -403,6 +449,58 @@ FROM decoded d JOIN firsts f ON d.value = f.value AND d.msg_id = f.first_id
 """
 
 
+DAY_MS = 86_400_000
+
+
+def cart_outcomes(raw: DataFrame) -> DataFrame:
+    """Every cart addition with ``wait_ms``, the time to the user's next purchase of the item.
+
+    Only purchases up to a day later count; ``wait_ms`` is null without one.
+    Copies count once.  Purchases are laid out by day, also under the day
+    before, so that no busy user's history has to fit in one task.
+    """
+    rows = ingest_actions(raw).withColumn("at", F.unix_millis("event_time"))
+    day = F.floor(F.col("at") / DAY_MS)
+    common = ["user_id", "item_id", "category_id", "event_time", "at"]
+    carts = rows.where("behavior = 'cart'").select(*common, day.alias("day"), F.lit(None).cast("long").alias("bought"))
+    buys = rows.where(is_purchase(F.col("behavior"))).select(
+        *common, F.explode(F.array(day, day - 1)).alias("day"), F.col("at").alias("bought"))
+    next_day = Window.partitionBy("user_id", "item_id", "day").orderBy("at").rangeBetween(0, DAY_MS)
+    return (carts.union(buys).withColumn("first", F.min("bought").over(next_day)).where("bought is null")
+            .select("user_id", "item_id", "category_id", "event_time", (F.col("first") - F.col("at")).alias("wait_ms")))
+
+
+def abandoned_carts(outcomes: DataFrame) -> DataFrame:
+    """Cart additions that no purchase followed within a day."""
+    return outcomes.where("wait_ms is null").drop("wait_ms")
+
+
+def cart_conversion(outcomes: DataFrame) -> DataFrame:
+    return (outcomes.groupBy(F.to_date("event_time").alias("cart_date"), "category_id")
+            .agg(F.count("*").alias("carts"), F.count("wait_ms").alias("converted"),
+                 (F.avg("wait_ms") / 1000).alias("avg_seconds")))
+
+
+def cart_conversion_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and category: cart additions, those bought within a day, and how fast."""
+    return cart_conversion(cart_outcomes(actions(spark, tables)))
+
+
+CART_CONVERSION_SQL = f"""
+WITH ingested AS ({INGEST_ACTIONS_SQL}),
+outcomes AS (
+    SELECT c.msg_id, c.event_time, c.category_id, min(b.event_time) AS bought
+    FROM ingested c LEFT JOIN ingested b
+      ON b.user_id = c.user_id AND b.item_id = c.item_id AND strpos(b.behavior, 'buy') > 0
+     AND b.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 24 HOUR
+    WHERE c.behavior = 'cart' GROUP BY ALL
+)
+SELECT CAST(event_time AS DATE) AS cart_date, category_id, count(*) AS carts, count(bought) AS converted,
+       avg(epoch_ms(bought) - epoch_ms(event_time)) / 1000 AS avg_seconds
+FROM outcomes GROUP BY ALL
+"""
+
+
 def input_metrics(raw: DataFrame, size: str = "20 seconds", seconds: int = 20) -> DataFrame:
     dec = decode_actions(raw)
     return (dec.groupBy(window_of("arrived_at", size).alias("w"))

@@ -16,6 +16,7 @@ from rillflow.functions.calendar import legacy_year_week, parse_datetime_text, t
 from rillflow.functions.json_values import epoch_in_range
 from rillflow.functions.records import OPERATIONS, decode_envelopes, image_id
 from rillflow.operators.enrich import desk_dimension, enrich, last_week_max
+from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, previous_row, running_count
 from rillflow.plans.sql_fragments import DECODED_CHANGES, PARSED_HISTORY, legacy_week_sql
 from rillflow.session import cut_lineage
 from rillflow.sources.tables import read_table
@@ -188,6 +189,58 @@ FROM ranked WHERE rk = 1 AND op <> 'd'
 """
 
 
+# --------------------------------------------------------------------------
+# cdc_row_versions
+# --------------------------------------------------------------------------
+
+def row_versions(raw: DataFrame, table: str = PNL_TABLE, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Every version of every row, with the time from which and until which it was current.
+
+    Records of an id follow each other in the source log's (file, pos) order;
+    the next one, also a delete, ends a version.  Re-delivered copies count once.
+    """
+    order = ["source_file", "source_pos"]
+    env = decode_envelopes(raw).where(F.col("table_name") == table).withColumns({
+        "id": F.coalesce(image_id(F.col("after")), image_id(F.col("before"))),
+        "at": F.timestamp_millis(epoch_in_range(F.col("ts_ms")))})
+    after = F.col("after")
+    records = env.dropDuplicates(["id", *order]).select(
+        "id", *order, "op_code", "at", *[after[c].alias(c) for c in ("dp_id", "datatime", "fpl_amount")])
+    numbered = running_count(records, ["id"], order, "version_no", when=F.col("op_code") != "d",
+                             rows_per_bucket=rows_per_bucket)
+    ends = previous_row(records.select("id", *order, "at"), ["id"], order, order, rows_per_bucket=rows_per_bucket)
+    ends = ends.where("prev_source_pos is not null").select(
+        "id", F.col("prev_source_file").alias("source_file"), F.col("prev_source_pos").alias("source_pos"),
+        F.col("at").alias("valid_to"))
+    return numbered.where("op_code <> 'd'").join(ends, ["id", *order], "left").select(
+        "id", "version_no", "dp_id", "datatime", "fpl_amount", F.col("at").alias("valid_from"), "valid_to")
+
+
+def cdc_row_versions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Full history of the captured P&L table, one row per version of a row."""
+    return row_versions(changes(spark, tables))
+
+
+CDC_ROW_VERSIONS_SQL = f"""
+WITH {DECODED_CHANGES},
+records AS (
+    SELECT DISTINCT TRY_CAST(coalesce(json_extract_string(j, '$.after.id'),
+                                      json_extract_string(j, '$.before.id')) AS BIGINT) AS id,
+           json_extract_string(j, '$.source.file') AS f, TRY_CAST(json_extract_string(j, '$.source.pos') AS BIGINT) AS p,
+           op, epoch_ms(TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT)) AS valid_from,
+           json_extract_string(j, '$.after.dp_id') AS dp_id, json_extract_string(j, '$.after.datatime') AS datatime,
+           json_extract_string(j, '$.after.fpl_amount') AS fpl_amount
+    FROM changes WHERE table_name = 'fpl_overview'
+),
+followed AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY f, p) AS valid_to,
+           count(*) FILTER (WHERE op <> 'd') OVER (PARTITION BY id ORDER BY f, p) AS version_no
+    FROM records
+)
+SELECT id, version_no, dp_id, datatime, fpl_amount, valid_from, valid_to FROM followed WHERE op <> 'd'
+"""
+
+
 # --------------------------------------------------------------------------
 # Enrichment: cdc_enrich_fpl, enrich_last_week, enrich_period_peak,
 # enrich_cached, lookup_inner

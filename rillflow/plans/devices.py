@@ -14,6 +14,9 @@ from rillflow.operators.windows import window_of
 from rillflow.sources.tables import read_table
 
 
+FRAME_DEVICES = 10_000
+
+
 def readings(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "device_readings")
 
@@ -31,9 +34,9 @@ def latest_frames(df: DataFrame, size: str = "10 seconds", slide: str = "5 secon
         F.date_format(F.col("w.end"), "yyyyMMddHHmmssSSS").alias("stat_time"))
 
 
-def frames_per_window(frames: DataFrame) -> DataFrame:
-    """Optionally gather each window's latest readings into one list."""
-    return (frames.groupBy("window_end", "stat_time")
+def frames_per_window(frames: DataFrame, parts: int = 1) -> DataFrame:
+    """Gather each window's latest readings into lists, one for each of ``parts`` groups of devices."""
+    return (frames.groupBy("window_end", "stat_time", F.pmod(F.xxhash64("device_no"), F.lit(parts)).alias("part"))
             .agg(F.sort_array(F.collect_list(F.struct("device_no", "rec_offset", "event_time",
                                                       "speed", "status"))).alias("frame")))
 
@@ -44,8 +47,10 @@ def device_latest_frames_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def device_frames_job(spark: SparkSession, tables: str) -> DataFrame:
-    """One frame per window: the latest reading of every device, as one list."""
-    return frames_per_window(latest_frames(readings(spark, tables)))
+    """The latest reading of every device per window, in lists of about ``FRAME_DEVICES`` devices."""
+    rows = readings(spark, tables)
+    devices = rows.agg(F.approx_count_distinct("device_no")).first()[0]
+    return frames_per_window(latest_frames(rows), parts=1 + devices // FRAME_DEVICES)
 
 
 DEVICE_LATEST_FRAMES_SQL = """

@@ -1,6 +1,6 @@
 """Jobs over the notification gateway's requests and its recorded replies.
 
-In production the requests go through ``rillflow.sources.http.call_service``.
+The live forms call the gateway with bounded concurrency, time-outs and retries.
 For backfills and audits the gateway is replaced by its recorded replies:
 the final reply of a call is the attempt with the highest number, found by
 a partial + final aggregate and joined back to the calls.
@@ -8,12 +8,13 @@ a partial + final aggregate and joined back to the calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.json_values import is_object, json_text
 from rillflow.functions.records import computed_once
 from rillflow.functions.text import one_line
+from rillflow.sources.http import call_service
 from rillflow.sources.tables import read_table
 
 
@@ -32,17 +33,32 @@ def final_replies(reps: DataFrame) -> DataFrame:
             .select("call_id", F.col("r.status").alias("status"), F.col("r.body").alias("body")))
 
 
-def fetch_bodies(cls: DataFrame, reps: DataFrame) -> DataFrame:
+def recorded(cls: DataFrame, reps: DataFrame) -> DataFrame:
+    """Requests with ``status`` and ``body`` of their final recorded reply."""
+    return cls.join(final_replies(reps), "call_id", "left")
+
+
+def answered(cls: DataFrame, **service) -> DataFrame:
+    """Requests POSTed to their URLs, with ``status`` and ``body`` of the reply.
+
+    ``service`` goes to ``call_service``: transport, concurrency, time-out, retries.
+    """
+    return call_service(cls, "url", "payload", keep=["call_id", "url", "payload", "sent_at"], **service)
+
+
+def fetched_body() -> Column:
     """Response body on one line for status 200, else the empty string."""
-    joined = cls.select("call_id", "url").join(final_replies(reps), "call_id", "left")
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
-    return joined.select("call_id", "url",
-                         F.when(ok, one_line(F.col("body"))).otherwise(F.lit("")).alias("body"))
+    return F.when(ok, one_line(F.col("body"))).otherwise(F.lit(""))
+
+
+def fetch_bodies(replied: DataFrame) -> DataFrame:
+    return replied.select("call_id", "url", fetched_body().alias("body"))
 
 
 def http_fetch_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each request's final response body on one line, empty on error."""
-    return fetch_bodies(calls(spark, tables), replies(spark, tables))
+    return fetch_bodies(recorded(calls(spark, tables), replies(spark, tables)))
 
 
 HTTP_FETCH_SQL = """
@@ -57,21 +73,18 @@ FROM api_calls c LEFT JOIN f ON c.call_id = f.call_id
 """
 
 
-def signed_responses(cls: DataFrame, reps: DataFrame) -> DataFrame:
+def signed_responses(replied: DataFrame) -> DataFrame:
     """The gateway job's output row per request: request fields, final status,
     an error text instead of a failure, and the body when it is a JSON object."""
-    doc = F.try_parse_json(F.col("payload"))
-    parsed = computed_once(cls.select("call_id", "sent_at", "payload"), {"d": doc}).select(
-        "call_id", "sent_at", "d", is_object(F.col("d")).alias("good"))
-    joined = parsed.join(final_replies(reps), "call_id", "left")
-    good = F.col("good")
+    joined = computed_once(replied, {"d": F.try_parse_json(F.col("payload"))})
+    good = is_object(F.col("d"))
     status = F.when(good, F.col("status"))
     err = (F.when(~good, F.lit("bad request"))
            .when(F.col("status").isNull(), F.lit("no reply"))
            .when(F.col("status") == 200, F.lit(None).cast("string"))
            .when(F.col("status") == 0, F.lit("timeout"))
            .otherwise(F.concat(F.lit("http "), F.col("status").cast("string"))))
-    body_ok = good & is_object(F.try_parse_json(F.col("body")))
+    body_ok = is_object(F.try_parse_json(F.col("body")))
     return joined.select(
         "call_id",
         F.when(good, json_text(F.col("d"), "$.code")).alias("interface_sign"),
@@ -84,7 +97,7 @@ def signed_responses(cls: DataFrame, reps: DataFrame) -> DataFrame:
 
 def http_enrich_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each notification request with its gateway response, status and error text."""
-    return signed_responses(calls(spark, tables), replies(spark, tables))
+    return signed_responses(recorded(calls(spark, tables), replies(spark, tables)))
 
 
 HTTP_ENRICH_SQL = """
@@ -106,7 +119,29 @@ SELECT g.call_id,
        CASE WHEN NOT good THEN 'bad request' WHEN f.status IS NULL THEN 'no reply'
             WHEN f.status = 200 THEN NULL WHEN f.status = 0 THEN 'timeout'
             ELSE 'http ' || CAST(f.status AS VARCHAR) END AS err_message,
-       CASE WHEN good AND json_valid(f.body) AND json_type(f.body::JSON) = 'OBJECT' THEN f.body
+       CASE WHEN json_valid(f.body) AND json_type(f.body::JSON) = 'OBJECT' THEN f.body
             ELSE 'null' END AS response_body
 FROM g LEFT JOIN f ON g.call_id = f.call_id
 """
+
+
+def polled_records(urls: DataFrame, polls: DataFrame) -> DataFrame:
+    """The record that each GET of a poll round emits: the body on one line.
+
+    Failed requests, and bodies cut off while being read, give an empty record.
+    """
+    whole = polls.withColumn("body", F.when(F.col("complete"), F.col("body")))
+    return whole.join(urls, "url_id").select("url_id", "round_no", "url", "status", fetched_body().alias("body"))
+
+
+def http_poll_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream records of a job that polls a list of URLs, from its recorded replies."""
+    return polled_records(read_table(spark, tables, "poll_urls"), read_table(spark, tables, "poll_replies"))
+
+
+HTTP_POLL_SQL = """
+SELECT r.url_id, r.round_no, u.url, r.status,
+       CASE WHEN r.status = 200 AND r.complete AND r.body IS NOT NULL
+            THEN regexp_replace(r.body, '[\\r\\n]', '', 'g') ELSE '' END AS body
+FROM poll_replies r JOIN poll_urls u ON u.url_id = r.url_id
+"""

@@ -1,4 +1,4 @@
-"""Jobs over key-value hash polls: field explosion and the windowed maximum."""
+"""Jobs over key-value hash polls: field explosion, the windowed maximum and changes between polls."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.json_values import SIGNED_DIGITS
+from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, previous_row
 from rillflow.operators.windows import window_of
 from rillflow.sources.tables import read_table
 
@@ -75,3 +76,50 @@ r AS (
 )
 SELECT ws AS window_start, snap_id, hash_key, field, int_value AS value FROM r WHERE rk = 1
 """
+
+
+def hash_poll_changes(df: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Fields added, changed or removed between each poll of a hash and the one before.
+
+    A hash's first poll is compared with an empty hash.  Values are compared as
+    exact text, a null value being equal only to another null.
+    """
+    polls = df.select("snap_id", "hash_key", "polled_at", F.array_sort(F.map_entries("data")).alias("entries"))
+    paired = previous_row(polls, ["hash_key"], ["polled_at", "snap_id"], ["entries"], rows_per_bucket=rows_per_bucket)
+    new = F.map_from_entries("entries")
+    old = F.coalesce(F.map_from_entries("prev_entries"), F.create_map().cast("map<string,string>"))
+    fields = paired.select("snap_id", "hash_key", "polled_at", old.alias("old"), new.alias("new"),
+                           F.explode(F.array_union(F.map_keys(old), F.map_keys(new))).alias("field"))
+    before, after = (F.map_contains_key(c, F.col("field")) for c in ("old", "new"))
+    change = F.when(~before, "added").when(~after, "removed").when(
+        ~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
+    return (fields.withColumns({"old_value": F.try_element_at("old", F.col("field")),
+                                "new_value": F.try_element_at("new", F.col("field"))})
+            .withColumn("change", change).where("change is not null")
+            .select("snap_id", "hash_key", "polled_at", "field", "change", "old_value", "new_value"))
+
+
+def hash_poll_changes_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Repeated full polls of hashes as a stream of field changes."""
+    return hash_poll_changes(snapshots(spark, tables))
+
+
+HASH_POLL_CHANGES_SQL = """
+WITH polls AS (
+    SELECT snap_id, hash_key, polled_at,
+           lag(snap_id) OVER (PARTITION BY hash_key ORDER BY polled_at, snap_id) AS before_id
+    FROM hash_snapshots
+),
+fields AS (SELECT snap_id, unnest(map_keys(data)) AS field, unnest(map_values(data)) AS value FROM hash_snapshots),
+new AS (SELECT p.snap_id, f.field, f.value FROM polls p JOIN fields f ON f.snap_id = p.snap_id),
+old AS (SELECT p.snap_id, f.field, f.value FROM polls p JOIN fields f ON f.snap_id = p.before_id),
+both_sides AS (
+    SELECT coalesce(n.snap_id, o.snap_id) AS snap_id, coalesce(n.field, o.field) AS field,
+           CASE WHEN o.field IS NULL THEN 'added' WHEN n.field IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           o.value AS old_value, n.value AS new_value
+    FROM new n FULL JOIN old o ON n.snap_id = o.snap_id AND n.field = o.field
+)
+SELECT b.snap_id, p.hash_key, timezone('UTC', p.polled_at) AS polled_at, b.field, b.change, b.old_value, b.new_value
+FROM both_sides b JOIN polls p ON p.snap_id = b.snap_id
+WHERE b.change <> 'changed' OR b.old_value IS DISTINCT FROM b.new_value
+"""

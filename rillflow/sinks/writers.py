@@ -1,9 +1,8 @@
 """Batch and micro-batch writers: SQL tables, files, topics and the console.
 
 Streaming sinks here are ``foreachBatch`` functions.  Each write carries the
-micro-batch id, and SQL appends record committed ids so a replayed batch
-(after a failure between the write and the checkpoint commit) is skipped
-instead of appended twice.
+micro-batch id, and SQL appends note in a ledger how far each batch got, so a
+replay after a failure adds only the rows that are missing.
 """
 
 from __future__ import annotations
@@ -18,6 +17,10 @@ from pyspark.sql import functions as F
 # SQL databases over JDBC
 # --------------------------------------------------------------------------
 
+LEDGER_SCHEMA = "batch_id bigint, state int"
+BEGUN, DONE = 0, 1
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
                 batch_size: int = 1000, isolation: str | None = None) -> None:
     """Append rows in batched INSERTs; failures raise (nothing is swallowed)."""
@@ -44,30 +47,50 @@ def jdbc_read(spark, url: str, table: str, properties: dict | None = None,
     return reader.load()
 
 
-def committed_batches(spark, url: str, ledger: str, properties: dict | None = None) -> set:
-    """Ids in the ledger, which is created if missing; a ledger that can't be read raises."""
-    jdbc_append(spark.createDataFrame([], "batch_id bigint"), url, ledger, properties)
-    return {r.batch_id for r in jdbc_read(spark, url, ledger, properties).select("batch_id").collect()}
+def batch_state(spark, url: str, ledger: str, batch_id: int, properties: dict | None = None) -> int | None:
+    """What the ledger says of a micro-batch: ``BEGUN``, ``DONE`` or None if it is new.
+
+    The ledger is created if missing; one that can't be read raises.
+    """
+    jdbc_append(spark.createDataFrame([], LEDGER_SCHEMA), url, ledger, properties)
+    noted = jdbc_read(spark, url, ledger, properties).where(F.col("batch_id") == batch_id)
+    return noted.agg(F.max("state")).first()[0]
 
 
 def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,
                       batch_size: int = 1000, ledger: str | None = None,
+                      key: list[str] | None = None,
                       prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each micro-batch once.
 
-    With ``ledger`` (a table name) the ids of committed micro-batches are
-    recorded after the rows, and a batch whose id is already there is
-    skipped, so a replay after a crash does not duplicate rows.
+    With ``ledger`` (a table name) every micro-batch is noted before and after
+    its rows.  A replayed batch that is done is skipped.  One that broke off may
+    have left some of its rows, so those whose ``key`` columns the table already
+    holds are left out.
     """
+    if ledger and not key:
+        raise ValueError("a ledger needs the key columns that identify a row")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if ledger and batch_id in committed_batches(spark, url, ledger, properties):
-            return
         rows = prepare(batch) if prepare else batch
+        if not ledger:
+            jdbc_append(rows, url, table, properties, batch_size)
+            return
+        state = batch_state(spark, url, ledger, batch_id, properties)
+        if state == DONE:
+            return
+
+        def note(reached: int) -> None:
+            jdbc_append(spark.createDataFrame([(batch_id, reached)], LEDGER_SCHEMA), url, ledger, properties)
+
+        if state is None:
+            note(BEGUN)
+        else:
+            jdbc_append(rows.limit(0), url, table, properties)
+            rows = rows.join(jdbc_read(spark, url, table, properties).select(*key), key, "left_anti").select(*rows.columns)
         jdbc_append(rows, url, table, properties, batch_size)
-        if ledger:
-            jdbc_append(spark.createDataFrame([(batch_id,)], "batch_id bigint"), url, ledger,
-                        properties)
+        note(DONE)
     return write
 
 
@@ -81,10 +104,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     df.write.mode(mode).partitionBy(*partition_cols).format(fmt).save(path)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch as its own partition, replacing what an earlier try left there."""
+def write_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", by: list[str] | None = None) -> None:
+    """Write one micro-batch as its own partition, or one below each value of the columns ``by``.
+
+    What an earlier try left there is replaced.
+    """
     (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*(by or []), "batch_id").format(fmt).save(path))
 
 
 def warehouse_insert(df: DataFrame, table: str) -> None:
@@ -130,12 +156,6 @@ def quarantine_writer(ok_path: str, bad_path: str, status_col: str = "status",
     return write
 
 
-def warehouse_stream(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Append a stream to a warehouse table."""
-    return (df.writeStream.option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).toTable(table))
-
-
 # --------------------------------------------------------------------------
 # Message topics and the console
 # --------------------------------------------------------------------------

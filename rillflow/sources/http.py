@@ -25,8 +25,9 @@ RESPONSE_SCHEMA = "status int, body string, error string, attempts int"
 
 @dataclass
 class Response:
-    status: int
+    status: int | None
     body: str | None
+    error: str | None = None
 
 
 class Transport(Protocol):
@@ -36,7 +37,10 @@ class Transport(Protocol):
 
 def urllib_transport(method: str, url: str, headers: dict, body: str | None,
                      timeout: float) -> Response:
-    """Plain standard-library HTTP call; a timeout is reported as status 0."""
+    """Plain standard-library HTTP call.
+
+    A time-out has status 0; other network errors have none, and say what went wrong.
+    """
     data = body.encode("utf-8") if body is not None else None
     req = urllib.request.Request(url, data=data, headers=headers or {}, method=method)
     try:
@@ -44,8 +48,11 @@ def urllib_transport(method: str, url: str, headers: dict, body: str | None,
             return Response(resp.status, resp.read().decode("utf-8", "replace"))
     except urllib.error.HTTPError as exc:
         return Response(exc.code, exc.read().decode("utf-8", "replace"))
-    except (TimeoutError, urllib.error.URLError, OSError):
-        return Response(0, None)
+    except OSError as exc:
+        reason = getattr(exc, "reason", exc)
+        if isinstance(reason, TimeoutError):
+            return Response(0, None)
+        return Response(None, None, f"{type(reason).__name__}: {reason}")
 
 
 def call_with_retries(transport: Transport, method: str, url: str, headers: dict,
@@ -58,12 +65,12 @@ def call_with_retries(transport: Transport, method: str, url: str, headers: dict
             resp = transport(method, url, headers, body, timeout)
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}", attempts
-        if resp.status not in (0,) and resp.status < 500:
+        if resp.status and resp.status < 500:
             break
-    error = None
+    error = resp.error
     if resp.status == 0:
         error = "timeout"
-    elif resp.status >= 400:
+    elif resp.status and resp.status >= 400:
         error = f"http {resp.status}"
     return resp.status, resp.body, error, attempts
 

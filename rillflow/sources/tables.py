@@ -33,6 +33,9 @@ SCHEMAS = {
     "api_calls": "call_id bigint, url string, payload string, sent_at timestamp",
     "api_replies": "call_id bigint, attempt int, status int, body string, "
                    "replied_at timestamp",
+    "poll_urls": "url_id bigint, url string",
+    "poll_replies": "url_id bigint, round_no int, status int, body string, complete boolean, "
+                    "replied_at timestamp",
 }
 
 

@@ -40,9 +40,3 @@ def topic_stream(spark: SparkSession, servers: str, topic: str,
     return reader.load().select(
         F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value"))
-
-
-def landed_topic_stream(spark: SparkSession, folder: str, table: str,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A folder of landed topic files read as a stream with the table's schema."""
-    return stream_table(spark, folder, table, max_files_per_trigger)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.records import decode_actions, is_purchase
 from rillflow.operators.windows import top_n, window_of
 from rillflow.plans.actions import HOT_N, HOT_SLIDE, HOT_WINDOW, topn_sink_rows
+from rillflow.sinks.writers import write_batch
 
 
 def windowed_purchase_counts(stream: DataFrame, size: str = HOT_WINDOW,
@@ -65,34 +66,32 @@ def topn_table_sink(write_rows: Callable[[DataFrame, int], None]):
 
 
 def ingest_query(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                 dedup_horizon: str = "1 day", trigger: dict | None = None):
+                 trigger: dict | None = None):
     """Land decoded actions partitioned by event date; quarantine the rest.
 
-    Copies are recognised by byte-identical value text and dropped across
-    micro-batches within ``dedup_horizon`` of arrival time; the state for
-    older values is evicted by the watermark.  Each micro-batch is written
-    with its batch id, and the checkpoint makes a restart resume with no
-    loss; a replayed batch rewrites only its own batch-id slice.
+    Copies are recognised by byte-identical value text and dropped however late
+    they arrive: the state store keeps a digest of every distinct value on disk.
+    The topic is read and decoded once for both outputs.  A micro-batch replayed
+    after a restart replaces its own rows.
     """
-    decoded = (decode_actions(stream).withWatermark("arrived_at", dedup_horizon))
-    good = (decoded.where("ok").dropDuplicatesWithinWatermark(["value"])
-            .select("msg_id", "user_id", "item_id", "category_id", "behavior", "event_time",
-                    F.to_date("event_time").alias("event_date")))
-    bad = decoded.where(~F.col("ok")).select("msg_id", "topic_partition", "topic_offset",
-                                              "arrived_at", "value", "reject_reason")
-
-    def write_bad(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
-         .partitionBy("batch_id").parquet(quarantine_path))
-
-    writer_good = (good.writeStream.format("parquet").partitionBy("event_date")
-                   .option("path", table_path)
-                   .option("checkpointLocation", checkpoint.rstrip("/") + "/table")
-                   .trigger(**(trigger or {"availableNow": True})))
-    writer_bad = (bad.writeStream.foreachBatch(write_bad)
-                  .option("checkpointLocation", checkpoint.rstrip("/") + "/quarantine")
-                  .trigger(**(trigger or {"availableNow": True})))
-    return writer_good.start(), writer_bad.start()
+    decoded = decode_actions(stream)
+    digest = F.when(F.col("ok"), F.sha2("value", 256)).otherwise(F.col("msg_id").cast("string"))
+    fresh = decoded.withColumn("digest", digest.cast("binary")).dropDuplicates(["digest"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            good = batch.where("ok").select("msg_id", "user_id", "item_id", "category_id", "behavior", "event_time",
+                                            F.to_date("event_time").alias("event_date"))
+            bad = batch.where("not ok").select("msg_id", "topic_partition", "topic_offset", "arrived_at", "value",
+                                               "reject_reason")
+            write_batch(good, table_path, batch_id, by=["event_date"])
+            write_batch(bad, quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (fresh.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def input_metrics_observed(stream: DataFrame, name="input_metrics") -> DataFrame:

@@ -109,9 +109,4 @@ def carry_over(stream: DataFrame, seeds: DataFrame) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
-def quarantine_flags(stream: DataFrame) -> DataFrame:
-    """Tick rows with their status, for a writer that routes bad rows aside."""
-    return stream.withColumn("status", F.when(is_bad(), F.lit("bad")).otherwise(F.lit("ok")))
-
-
 ship_by_value(__name__)

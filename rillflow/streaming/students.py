@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillflow.functions.records import decode_students
-from rillflow.sinks.writers import jdbc_append, jdbc_batch_writer, write_batch
+from rillflow.sinks.writers import jdbc_batch_writer, write_batch
 from rillflow.workers import ship_by_value
 
 RUNNING_SCHEMA = "msg_id long, name string, age_total long, out_value string"
@@ -26,17 +26,21 @@ def typed_and_rejected(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def sql_load_writer(url: str, table: str, quarantine_table: str, properties: dict | None = None,
                     batch_size: int = 1000, ledger: str | None = None):
     """``foreachBatch`` function: typed rows appended to ``table`` in batches,
-    rejected messages to ``quarantine_table``; the job never fails on a bad row."""
-    rows_writer = jdbc_batch_writer(url, table, properties, batch_size, ledger,
+    rejected messages to ``quarantine_table``; the job never fails on a bad row.
+
+    Each table has a ledger of its own, that of the rejects named after ``ledger``.
+    """
+    rows_writer = jdbc_batch_writer(url, table, properties, batch_size, ledger, ["msg_id"],
                                     prepare=lambda b: typed_and_rejected(b)[0])
+    rejects_writer = jdbc_batch_writer(url, quarantine_table, properties, batch_size,
+                                       f"{ledger}_REJECTED" if ledger else None, ["msg_id"],
+                                       prepare=lambda b: typed_and_rejected(b)[1])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             rows_writer(batch, batch_id)
-            _, bad = typed_and_rejected(batch)
-            jdbc_append(bad.withColumn("batch_id", F.lit(batch_id)), url, quarantine_table,
-                        properties, batch_size)
+            rejects_writer(batch, batch_id)
         finally:
             batch.unpersist()
     return write

@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = ["action_log", "change_log", "fpl_history", "student_roster", "student_msgs",
           "metric_msgs", "device_readings", "hash_snapshots", "text_lines", "counter_ticks",
-          "api_calls", "api_replies"]
+          "api_calls", "api_replies", "poll_urls", "poll_replies"]
 
 
 def data_dir(scale: str) -> str:

@@ -1,6 +1,7 @@
 """Sources and sinks exercised offline: JDBC (embedded Derby), files,
 warehouse tables, polling sources with static data and a fake HTTP transport."""
 
+import datetime as dt
 import json
 import os
 
@@ -13,7 +14,7 @@ from rillflow.sinks.writers import (jdbc_append, jdbc_read, split_writer, wareho
                                     write_partitioned)
 from rillflow.sources.http import Response, call_service
 from rillflow.sources.polling import register_polling_sources
-from rillflow.sources.tables import read_table
+from rillflow.sources.tables import SCHEMAS, read_table
 from support import data_dir
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -151,7 +152,42 @@ def test_columnar_load_and_topn_sql_sink(spark, scratch_dir):
     assert spark.read.parquet(table).count() == students.typed_students(msgs).count()
     url = "jdbc:derby:memory:topn;create=true"
     ranked = actions.hot_items(read_table(spark, data_dir("sf0.001"), "action_log"))
-    topn_table_sink(jdbc_batch_writer(url, "TOPN", DERBY, ledger="TOPN_BATCHES"))(ranked, 0)
+    topn_table_sink(jdbc_batch_writer(url, "TOPN", DERBY, ledger="TOPN_BATCHES",
+                                      key=["create_date", "item_id"]))(ranked, 0)
     stored = jdbc_read(spark, url, "TOPN", DERBY)
     assert sorted(c.lower() for c in stored.columns) == ["buy_count", "create_date", "item_id"]
     assert stored.count() == ranked.count()
+
+
+def test_live_gateway_gives_the_rows_of_its_recorded_replies(spark):
+    from rillflow.plans import gateway
+    from rillflow.sources.http import urllib_transport
+    # Requests and replies are made up for the test.
+    at = dt.datetime(2024, 3, 4)
+    good, body = '{"code":"7","phoneNum":"1","province":null}', '{"code":"0000",\n"msg":"ok"}'
+    calls = spark.createDataFrame([(i, f"https://gateway.invalid/{i}", p, at) for i, p in
+                                   enumerate([good, good, good, '{"code":', good])], SCHEMAS["api_calls"])
+    answers = {0: [(200, body)], 1: [(500, "<html>"), (200, "ok")], 2: [(0, None)] * 3, 3: [(200, body)]}
+    replies = spark.createDataFrame([(i, n + 1, *answer, at) for i, tries in answers.items()
+                                     for n, answer in enumerate(tries)], SCHEMAS["api_replies"])
+
+    class Replay:
+        """Answers each URL with its recorded replies, one after the other."""
+
+        def __init__(self):
+            self.tried = {}
+
+        def __call__(self, method, url, headers, text, timeout):
+            call = int(url.rsplit("/", 1)[1])
+            self.tried[call] = self.tried.get(call, 0) + 1
+            return Response(*answers[call][self.tried[call] - 1]) if call in answers else Response(None, None, "refused")
+
+    live, recorded = gateway.answered(calls, transport_factory=Replay), gateway.recorded(calls, replies)
+    for shape in (gateway.signed_responses, gateway.fetch_bodies):
+        assert sorted(shape(live).collect()) == sorted(shape(recorded).collect())
+    rows = {r.call_id: (r.interface_sign, r.status, r.err_message, r.response_body)
+            for r in gateway.signed_responses(recorded).collect()}
+    assert rows == {0: ("7", 200, None, body), 1: ("7", 200, None, "null"), 2: ("7", 0, "timeout", "null"),
+                    3: (None, None, "bad request", body), 4: ("7", None, "no reply", "null")}
+    unknown = urllib_transport("GET", "http://nowhere.invalid/", {}, None, 5)
+    assert unknown.status is None and unknown.error

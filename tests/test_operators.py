@@ -11,6 +11,8 @@ from rillflow.functions.text import split_keep_inner, tokenize
 from rillflow.operators.sequence import BUCKET_COL, previous_row, running_aggregate, with_bucket
 from rillflow.plans import actions, counters, devices, hashes, students, text_feeds
 from rillflow.plans.changes import enrich_changes
+from rillflow.sources.tables import SCHEMAS, read_table
+from support import data_dir
 
 
 def _action(msg_id, item, behavior, ts_s, user=1):
@@ -415,3 +417,30 @@ def test_buckets_hold_equal_row_counts_despite_outlier_and_hot_key(spark):
     sizes = [r["count"] for r in with_bucket(rows, ["k"], ["o"]).groupBy(BUCKET_COL).count().collect()]
     assert sum(sizes) == 60_001
     assert max(sizes) <= 2 * sum(sizes) / len(sizes)
+
+
+def test_device_frames_hold_every_device_once_whatever_their_number_of_parts(spark):
+    from rillflow.plans.devices import frames_per_window, latest_frames
+    rows = [(f"d{i}", 1_000 * t, 10 * i + t, float(t), None, None, "on", None) for i in range(20) for t in (1, 2)]
+    latest = latest_frames(spark.createDataFrame(rows, SCHEMAS["device_readings"]))
+    frames = frames_per_window(latest, parts=4).collect()
+    assert max(len(f.frame) for f in frames) < 20
+    for end in {f.window_end for f in frames}:
+        held = sorted((r.device_no, r.event_time, r.speed) for f in frames if f.window_end == end for r in f.frame)
+        assert held == sorted((f"d{i}", 2_000, 2.0) for i in range(20))
+
+
+def test_topn_corrections_turn_the_old_rows_into_the_recount(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "action_log")
+    old, new = actions.topn_sink_rows(actions.hot_items(raw)), actions.full_recount(raw)
+    corrections = actions.topn_corrections(old, new)
+    once = actions.apply_corrections(old, corrections)
+    assert sorted(once.collect()) == sorted(new.collect())
+    assert sorted(actions.apply_corrections(once, corrections).collect()) == sorted(new.collect())
+
+
+def test_open_row_versions_are_the_current_state(spark):
+    from rillflow.plans import changes
+    raw = read_table(spark, data_dir("sf0.001"), "change_log")
+    current = changes.row_versions(raw).where("valid_to is null").select("id", "dp_id", "datatime", "fpl_amount")
+    assert sorted(current.collect(), key=str) == sorted(changes.current_state(raw).collect(), key=str)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from rillflow.plans import actions, changes, counters, students, text_feeds
+from rillflow.sinks.writers import BEGUN, LEDGER_SCHEMA, jdbc_append
 from rillflow.sources.tables import SCHEMAS, read_table
 from rillflow.streaming import actions as stream_actions
 from rillflow.streaming import changes as stream_changes
@@ -184,8 +185,15 @@ def test_student_sql_load_with_quarantine(spark, scratch_dir):
     assert _rows(loaded.toDF(*[c.lower() for c in loaded.columns]), cols) == _rows(expected, cols)
     assert rejected.count() == raw.count() - expected.count()
     # A replayed micro-batch is skipped thanks to the ledger.
-    writer(spark.read.schema(SCHEMAS["student_msgs"]).parquet(src), 0)
+    everything = spark.read.schema(SCHEMAS["student_msgs"]).parquet(src)
+    writer(everything, 0)
     assert loaded.count() == expected.count()
+    # A batch that broke off after some of its rows only adds the others.
+    begun = spark.createDataFrame([(9, BEGUN)], LEDGER_SCHEMA)
+    for ledger in ("STUDENTS_BATCHES", "STUDENTS_BATCHES_REJECTED"):
+        jdbc_append(begun, url, ledger, props)
+    writer(everything.union(everything.limit(1).withColumn("msg_id", F.lit(-1).cast("long"))), 9)
+    assert loaded.count() + rejected.count() == raw.count() + 1
 
 
 def test_running_name_totals_stream(spark, scratch_dir):
@@ -204,10 +212,8 @@ def test_ingest_stream_lands_partitioned_table(spark, scratch_dir):
     src = land_in_files(raw, "msg_id", 3, os.path.join(scratch_dir, "src"))
     table = os.path.join(scratch_dir, "table")
     quarantine = os.path.join(scratch_dir, "quarantine")
-    for q in stream_actions.ingest_query(_stream(spark, src, "action_log"), table, quarantine,
-                                         os.path.join(scratch_dir, "ckpt"),
-                                         dedup_horizon="30 days"):
-        _run(q)
+    _run(stream_actions.ingest_query(_stream(spark, src, "action_log"), table, quarantine,
+                                     os.path.join(scratch_dir, "ckpt")))
     landed = spark.read.parquet(table)
     assert "event_date" in landed.columns
     expected = actions.ingest_actions(raw)
