@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.session import ensure_utc
-from rillflow.sources.tables import stream_table
 
 
 def starting_offsets_json(topic: str, starts: dict[int, int | str]) -> str:

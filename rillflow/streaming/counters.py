@@ -13,10 +13,8 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillflow.plans.counters import is_bad
 from rillflow.workers import ship_by_value
 
 TOTALS_SCHEMA = "key string, ticks long, total long, total_valid long"
