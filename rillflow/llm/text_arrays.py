@@ -23,6 +23,10 @@ ship_by_value(__name__)
 SLICE_BYTES = 1_000_000
 BATCH_ROWS = 1_000
 SPACES = [0x20, *range(0x09, 0x0E)]
+#: First code point of each block of scripts without spaces between words, and the one after its last:
+#: Thai to Myanmar, Khmer, Tai scripts, ideographs and kana, and their further blocks.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x1950, 0x1A00, 0x1A20, 0x1AB0, 0x2E80, 0xA000,
+                     0xA9E0, 0xAA00, 0xAA60, 0xAAE0, 0xF900, 0xFB00, 0xFF00, 0xFFA0, 0x1B000, 0x1B170, 0x20000, 0x40000])
 _POWER_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -118,9 +122,12 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int] = SPACES) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int] = SPACES,
+                unspaced: bool = False, longest: int | None = None) -> Words:
     """Maximal runs of bytes that are not separators, hashed without regard to A-Z case.
 
+    With ``unspaced``, each character of scripts without spaces is a word.  Words
+    over ``longest`` bytes are cut between characters into words of that size at most.
     Works on a few megabytes at a time, as it needs many bytes of memory for each byte of text.
     """
     found, start = [Words(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))], 0
@@ -128,23 +135,52 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int]
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
         begin, end = offsets[start], offsets[stop]
         if end > begin:
-            part = _slice_words(data[begin:end], offsets[start:stop + 1] - begin, separators)
+            part = _slice_words(data[begin:end], offsets[start:stop + 1] - begin, separators, unspaced, longest)
             found.append(Words(part.text + start, part.first + begin, part.last + begin, part.hash))
         start = stop
     return Words(*map(np.concatenate, zip(*found)))
 
 
-def _slice_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int]) -> Words:
+def unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each character of scripts without spaces in UTF-8 text, and the byte after it."""
+    at = np.flatnonzero(data >= 0xE0)
+    four = data[at] >= 0xF0
+    codes = data[at].astype(np.int64) & np.where(four, 0x07, 0x0F)
+    for k in (1, 2):
+        codes = codes << 6 | data[at + k] & 0x3F
+    codes[four] = codes[four] << 6 | data[at[four] + 3] & 0x3F
+    own = np.searchsorted(UNSPACED, codes, "right") % 2 == 1
+    return at[own], (at + 3 + four)[own]
+
+
+def _cuts(data: np.ndarray, first: np.ndarray, last: np.ndarray, longest: int) -> np.ndarray:
+    """Where to cut words over ``longest`` bytes; a cut moves back by up to 3 bytes to the start of a character."""
+    long, step = last - first >= longest, longest - 3
+    counts = (last - first)[long] // step
+    cuts = np.repeat(first[long], counts) + step * gather_ranges(np.ones_like(counts), counts)
+    for _ in range(3):
+        cuts = cuts - (data[cuts] & 0xC0 == 0x80)
+    return cuts
+
+
+def _slice_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int], unspaced: bool,
+                 longest: int | None) -> Words:
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     inside = inside[data]
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
+    if unspaced:
+        for ends in unspaced_characters(data):
+            border[ends] = True
     first = inside.copy()
     first[1:] &= ~inside[:-1] | border[1:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:] | border[1:-1]
     first, last = np.flatnonzero(first), np.flatnonzero(last)
+    if longest:
+        cuts = _cuts(data, first, last, longest)
+        first, last = np.sort(np.append(first, cuts)), np.sort(np.append(last, cuts - 1))
     text = np.searchsorted(offsets, first, "right") - 1
     return Words(text, first, last, range_hashes(data, first, last, byte_codes(fold_case=True)))
 

@@ -3,6 +3,7 @@
 Every text is read in overlapping windows, all of them, by a bidirectional gated
 recurrent network with attention pooling.  Each word enters as a learned vector,
 if training texts used it often, and as a vector made from its characters.
+Long words enter in pieces, and scripts without spaces character by character.
 A text is as toxic as its worst window.  The vectors of a slice's distinct words
 are computed once, and windows are read many at a time.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillflow.llm.labelled_samples import id_fold, labelled_texts
 from rillflow.llm.quality import fit_logistic
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import distinct, map_batches, split_words, text_bytes, text_slices
+from rillflow.llm.text_arrays import Words, distinct, map_batches, split_words, text_bytes, text_slices
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
@@ -36,11 +37,16 @@ TRAINING_ROWS = 3_000
 SEPARATORS = [b for b in range(128) if not chr(b).isalnum()]
 
 
+def network_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words as the network reads them, of ``WORD_BYTES`` bytes at most."""
+    return split_words(data, offsets, SEPARATORS, unspaced=True, longest=WORD_BYTES)
+
+
 class Windows:
     """Texts as windows over a table of their distinct words; word 0 fills up short windows."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        words, texts = split_words(data, offsets, SEPARATORS), len(offsets) - 1
+        words, texts = network_words(data, offsets), len(offsets) - 1
         self.hashes, sample, codes = np.unique(words.hash, return_index=True, return_inverse=True)
         first, last = words.first[sample], words.last[sample]
         self.letters = np.zeros((len(sample) + 1, WORD_BYTES), np.int16)
@@ -175,7 +181,7 @@ class ToxicityNetwork:
 
 def frequent_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sorted hashes of the words that occur in the most texts, in ``MIN_TEXTS`` at least."""
-    words = split_words(data, offsets, SEPARATORS)
+    words = network_words(data, offsets)
     bounds = np.searchsorted(words.text, np.arange(len(offsets)))
     each = [distinct(words.hash[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     found, counts = np.unique(np.concatenate(each), return_counts=True)

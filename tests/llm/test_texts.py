@@ -121,6 +121,15 @@ def test_toxicity_finds_held_out_texts_wherever_the_words_stand():
     assert right >= 90 and ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_toxicity_reads_every_character():
+    texts = ["Counterrevolutionaries met", "これは日本語の長い文章です。空白はありません", "ประโยคภาษาไทย", "строительство😀😀é" * 2, "ab 𠀀𠀁"]
+    for text in texts:
+        windows = toxicity.Windows(*text_bytes(pa.array([text])))
+        letters = windows.letters[windows.words[0][windows.words[0] > 0]] % 256
+        assert len(windows.words) == 1 and bytes(letters[letters > 0].tolist()).decode() == re.sub(
+            "[A-Z]", lambda m: m[0].lower(), text).replace(" ", "")
+
+
 def test_secret_spans_follow_the_patterns():
     """All credentials here are made up."""
     text = 'é Token: "abc12345" AKIA' + "A1" * 8 + " " + "0f" * 12 + " password=short"
