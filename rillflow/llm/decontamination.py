@@ -15,23 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import gather_ranges, map_batches, mix, split_words, text_bytes, text_slices, with_fields
+from rillflow.llm.text_arrays import (Words, gather_ranges, map_batches, mix, split_words, text_bytes, text_slices,
+                                      with_fields)
 from rillflow.sources.tables import read_table
 from rillflow.workers import ship_by_value
 
 ship_by_value(__name__)
 
-#: Words that count under each mask.
-MASKS = ["110110101", "111001011", "101011011"]
 OVERLAP_WORDS = 13
 MIN_SAME = 0.8
-MIN_WORDS = 9
+#: Words that count under each mask, for passages of each length up to ``OVERLAP_WORDS`` and over.
+MASKS = {size: ["1" * size] for size in range(1, 9)} | {
+    size: ["110110101", "111001011", "101011011"] for size in range(9, OVERLAP_WORDS + 1)}
 BLOCK_WORDS = 2_000_000
 SEPARATORS = [b for b in range(128) if not chr(b).isalnum()]
 
 LEAKS = "array<struct<item_id:long,start_word:int,words:int,same_words:int>>"
 
 
+def passage_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Runs of letters and digits; in scripts without spaces, each character."""
+    return split_words(data, offsets, SEPARATORS, unspaced=True)
+
+
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the words that the mask keeps, for every position where it fits."""
     count = max(0, len(hashes) - len(mask) + 1)
@@ -47,30 +53,29 @@ class Passages:
 
     def __init__(self, item_ids: list[int], texts: list[str]):
         data, offsets = text_bytes(pa.array(texts, pa.string()))
-        words = split_words(data, offsets, SEPARATORS)
+        words = passage_words(data, offsets)
         self.item_ids = np.array(item_ids, np.int64)
         self.hashes, self.item = words.hash, words.text
         sizes = np.bincount(words.text, minlength=len(texts))
         self.stops = np.cumsum(sizes)
         self.starts = self.stops - sizes
+        spans = np.minimum(sizes, OVERLAP_WORDS)
         self.seeds = []
-        for mask in MASKS:
+        for mask in sorted({mask for size in set(spans.tolist()) - {0} for mask in MASKS[size]}):
             found = seeds(self.hashes, mask)
             inside = self.item[:len(found)] == self.item[len(mask) - 1:]
-            places = np.flatnonzero(inside & (sizes[self.item[:len(found)]] >= MIN_WORDS))
+            served = np.isin(spans, [size for size in MASKS if mask in MASKS[size]])
+            places = np.flatnonzero(inside & served[self.item[:len(found)]])
             order = np.argsort(found[places], kind="stable")
-            self.seeds.append((found[places][order], places[order]))
-        self.bits = max(16, int(64 * len(self.hashes)).bit_length())
-        self.maybe = []
-        for found, _ in self.seeds:
-            table = np.zeros(1 << min(self.bits, 27), bool)
-            table[found & np.uint64(len(table) - 1)] = True
-            self.maybe.append(table)
+            found, places = found[places][order], places[order]
+            maybe = np.zeros(1 << min(max(16, (64 * len(found)).bit_length()), 27), bool)
+            maybe[found & np.uint64(len(maybe) - 1)] = True
+            self.seeds.append((mask, found, places, maybe))
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of word positions, in the texts and in the passages, that share a seed."""
-        here, there = [], []
-        for mask, (found, places), maybe in zip(MASKS, self.seeds, self.maybe):
+        here, there = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for mask, found, places, maybe in self.seeds:
             own = seeds(hashes, mask)
             at = np.flatnonzero(maybe[own & np.uint64(len(maybe) - 1)])
             left, right = np.searchsorted(found, own[at]), np.searchsorted(found, own[at], "right")
@@ -104,7 +109,7 @@ class Passages:
 
 
 def passage_blocks(benchmark: DataFrame) -> Iterator[Passages]:
-    """The benchmark in blocks of bounded size; rows with null or short texts are left out."""
+    """The benchmark in blocks of bounded size; rows with null texts are left out."""
     ids, texts, words = [], [], 0
     for row in benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
         ids.append(row["item_id"])
@@ -122,9 +127,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each has its item id, its first word in the text, the number of words from
     the first to the last matching stretch, and how many of them are equal.
-    Words are runs of letters and digits without regard to A-Z case.  Passages
-    under ``MIN_WORDS`` words prove nothing and are ignored.  Null and empty
-    texts have no leaks, and an empty benchmark none at all; an earlier column
+    Words are runs of letters and digits without regard to A-Z case, and single
+    characters in scripts without spaces.  Short passages are found too, so one
+    of a common word is found wherever that word stands.  Null and empty texts
+    have no leaks, and an empty benchmark none at all; an earlier column
     ``leaks`` is replaced.  A benchmark beyond ``BLOCK_WORDS`` words is compared
     block by block.
     """
@@ -136,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int32()), ("words", pa.int32()),
                                    ("same_words", pa.int32())]))
         for part in text_slices(batches, "text"):
-            words = split_words(*text_bytes(part.column("text")), SEPARATORS)
+            words = passage_words(*text_bytes(part.column("text")))
             rows = [[] for _ in range(len(part))]
             for block in blocks:
                 for owner, item, start, count, same in block.value.leaks(words.hash, words.text):

@@ -101,6 +101,15 @@ def test_decontamination_tolerates_replaced_words_and_leaves_others(spark):
     assert none.where("size(leaks) > 0").count() == 0
 
 
+def test_decontamination_finds_short_passages_and_scripts_without_spaces(spark):
+    passages = ["capital of Peru", "yes", "seven words are in this short question", "日本で一番高い山は何ですか", "เมืองหลวงของไทย"]
+    texts = [f"so {passages[0].upper()}? then", passages[2] + " x", f"前置き{passages[3].replace('一', '二')}。後", f"ก{passages[4]}ข",
+             "capital of Chile", "yesterday"]
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, texts), benchmark).selectExpr("doc_id", "inline(leaks)").collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 2), (2, 3), (3, 4)]
+
+
 def test_quality_ranks_held_out_texts():
     rng = np.random.default_rng(4)
     good, bad = [prose(rng, 60) for _ in range(120)], ["$$ ".join(prose(rng, 60).split()) for _ in range(120)]
