@@ -24,9 +24,12 @@ ship_by_value(__name__)
 
 OVERLAP_WORDS = 13
 MIN_SAME = 0.8
-#: Words that count under each mask, for passages of each length up to ``OVERLAP_WORDS`` and over.
-MASKS = {size: ["1" * size] for size in range(1, 9)} | {
-    size: ["110110101", "111001011", "101011011"] for size in range(9, OVERLAP_WORDS + 1)}
+#: Words that count under each mask, for passages of each length; the last entry also serves longer ones.
+#: Whichever words ``MIN_SAME`` allows to be replaced, one of the masks fits between them.
+MASKS = {1: ["1"], 2: ["11"], 3: ["111"], 4: ["1111"],
+         5: ["111", "11011"], 6: ["1111", "110011"], 7: ["1111", "1110111"], 8: ["11111", "11100111"],
+         9: ["111111", "111000111"], 10: ["11111", "111011", "11010011"], 11: ["1101011", "1110011"],
+         12: ["111111", "11101011", "101100111"], OVERLAP_WORDS: ["11101011", "11001111"]}
 BLOCK_WORDS = 2_000_000
 SEPARATORS = [b for b in range(128) if not chr(b).isalnum()]
 

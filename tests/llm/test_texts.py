@@ -1,5 +1,6 @@
 """Operators on texts, against brute-force versions, round trips and held-out accuracy."""
 
+import itertools
 import os
 import re
 
@@ -110,6 +111,17 @@ def test_decontamination_finds_short_passages_and_scripts_without_spaces(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 2), (2, 3), (3, 4)]
 
 
+@pytest.mark.parametrize("size", [*range(1, 14), 20])
+def test_decontamination_finds_every_allowed_replacement(size):
+    words = [f"item{i}" for i in range(size)]
+    passages, span = decontamination.Passages([7], [" ".join(words)]), min(size, decontamination.OVERLAP_WORDS)
+    allowed = int(span * (1 - decontamination.MIN_SAME) + 1e-9)
+    texts = [" ".join("changed" if i in places else w for i, w in enumerate(words[:span]))
+             for places in itertools.combinations(range(span), allowed)]
+    found = decontamination.passage_words(*text_bytes(pa.array(texts)))
+    assert {leak[0] for leak in passages.leaks(found.hash, found.text)} == set(range(len(texts)))
+
+
 def test_quality_ranks_held_out_texts():
     rng = np.random.default_rng(4)
     good, bad = [prose(rng, 60) for _ in range(120)], ["$$ ".join(prose(rng, 60).split()) for _ in range(120)]
