@@ -22,6 +22,14 @@ def thin(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(chosen).limit(limit)
 
 
+def thin_groups(rows: DataFrame, group: str, key: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of each group at most, chosen by a hash of ``key``; all of smaller groups."""
+    shares = rows.groupBy(group).agg((F.lit(0.95 * limit) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30)
+    chosen = (F.col("share") >= 0.95) | (place < F.col("share"))
+    return rows.join(F.broadcast(shares), group).where(chosen).select(*rows.columns)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> pd.DataFrame:
     """(text, label) of at most ``limit`` labelled documents, in the order of their ids.
 

@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One array of bit masks holds a Bloom filter for every language: bit ``l`` of a
-cell belongs to the filter of language ``l``.  Looking an n-gram up reads the
+An array of bit masks holds Bloom filters of 64 languages: bit ``l`` of a cell
+belongs to the filter of its language ``l``.  Looking an n-gram up reads the
 same few cells for all languages at once, and the AND of the masks tells which
 languages know it.  A text's language is the one that knows most of its
 n-grams, after the share that each filter reports by mistake is taken off.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.labelled_samples import id_fold, thin
+from rillflow.llm.labelled_samples import id_fold, thin_groups
 from rillflow.llm.shared_model import SharedModel
 from rillflow.llm.text_arrays import map_batches, mix, text_bytes, text_slices, with_fields
 from rillflow.sources.tables import read_table
@@ -30,7 +30,8 @@ FILTER_BITS = 20
 PROBES = 2
 MIN_COUNT = 2
 MIN_SHARE = 0.3
-TRAINING_ROWS = 2_000
+#: For each language.
+TRAINING_ROWS = 500
 
 
 def letter_bytes() -> np.ndarray:
@@ -64,41 +65,41 @@ def text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class LanguageFilters:
-    """Bloom filters of up to 64 languages in one array of 64-bit masks."""
+    """Bloom filters of any number of languages, 64 in each array of 64-bit masks."""
 
     def __init__(self, languages: list[str], bits: int = FILTER_BITS):
-        if len(languages) > 64:
-            raise ValueError("one filter array holds 64 languages")
         self.languages = languages
-        self.cells = np.zeros(1 << bits, np.uint64)
+        self.cells = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64)
         self.false_rates = np.zeros(len(languages))
 
     def _slots(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         for k in range(PROBES):
-            yield (grams >> np.uint64(32 * k)) & np.uint64(len(self.cells) - 1)
+            yield (grams >> np.uint64(32 * k)) & np.uint64(self.cells.shape[1] - 1)
 
     def add(self, language: int, grams: np.ndarray) -> None:
+        cells, bit = self.cells[language // 64], np.uint64(language % 64)
         for slots in self._slots(grams):
-            self.cells[slots] |= np.uint64(1 << language)
-        filled = np.mean((self.cells >> np.uint64(language)) & np.uint64(1))
-        self.false_rates[language] = filled ** PROBES
+            cells[slots] |= np.uint64(1) << bit
+        self.false_rates[language] = np.mean((cells >> bit) & np.uint64(1)) ** PROBES
 
-    def known(self, grams: np.ndarray) -> np.ndarray:
-        """Mask of the languages whose filters hold each n-gram."""
-        masks = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
-        for slots in self._slots(grams):
-            masks &= self.cells[slots]
-        return masks
+    def known(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For each array, the mask of its languages whose filters hold each n-gram."""
+        for cells in self.cells:
+            masks = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
+            for slots in self._slots(grams):
+                masks &= cells[slots]
+            yield masks
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Share of each text's n-grams that each language knows, false positives taken off."""
         grams, owner = text_grams(data, offsets)
-        masks, texts = self.known(grams), len(offsets) - 1
+        texts = len(offsets) - 1
         total = np.maximum(1, np.bincount(owner, minlength=texts))
         out = np.zeros((texts, len(self.languages)))
-        for i, false in enumerate(self.false_rates):
-            hits = np.bincount(owner, (masks >> np.uint64(i)) & np.uint64(1), texts)
-            out[:, i] = np.maximum(0, hits / total - false) / (1 - false)
+        for number, masks in enumerate(self.known(grams)):
+            for i, false in enumerate(self.false_rates[64 * number:64 * (number + 1)]):
+                hits = np.bincount(owner, (masks >> np.uint64(i)) & np.uint64(1), texts)
+                out[:, 64 * number + i] = np.maximum(0, hits / total - false) / (1 - false)
         return out
 
 
@@ -107,7 +108,9 @@ def fit_filters(texts: list[str], languages: list[str]) -> LanguageFilters:
 
     An n-gram belongs to a language if it occurs there at least ``MIN_COUNT``
     times, and at a rate of at least ``MIN_SHARE`` of its highest rate in any
-    language, which keeps quotations out.  Languages are numbered from the most
+    language, which keeps quotations out.  Rates in other languages are taken at
+    the low end of their error, so that a few texts can't claim the n-grams of a
+    well-known language.  Languages are numbered from the most
     frequent one on, so that ties go to it.
     """
     names, numbers, sizes = np.unique(np.array(languages, object), return_inverse=True, return_counts=True)
@@ -122,20 +125,24 @@ def fit_filters(texts: list[str], languages: list[str]) -> LanguageFilters:
         grams, codes = np.unique(np.concatenate([grams for grams, _ in parts]), return_inverse=True)
         seen.append((grams, np.bincount(codes, np.concatenate([counts for _, counts in parts])).astype(np.int64)))
     distinct = np.unique(np.concatenate([grams for grams, _ in seen])) if seen else np.zeros(0, np.uint64)
-    counts = np.zeros((len(names), len(distinct)), np.int64)
-    for i, (grams, count) in enumerate(seen):
-        counts[i, np.searchsorted(distinct, grams)] = count
-    rates = counts / np.maximum(1, counts.sum(1, keepdims=True))
-    typical = (counts >= MIN_COUNT) & (rates >= MIN_SHARE * rates.max(0, initial=0))
-    for i in range(len(names)):
-        filters.add(i, distinct[typical[i]])
+    highest = np.zeros(len(distinct))
+    for grams, counts in seen:
+        at = np.searchsorted(distinct, grams)
+        highest[at] = np.maximum(highest[at], (counts - np.sqrt(2 * counts)) / max(1, counts.sum()))
+    for i, (grams, counts) in enumerate(seen):
+        rates = counts / max(1, counts.sum())
+        filters.add(i, grams[(counts >= MIN_COUNT) & (rates >= MIN_SHARE * highest[np.searchsorted(distinct, grams)])])
     return filters
 
 
 def learn_languages(labelled: DataFrame, limit: int = TRAINING_ROWS) -> LanguageFilters:
-    """Fit filters on at most ``limit`` rows of (doc_id, text, lang); others' nulls are ignored."""
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rows = thin(known.select("doc_id", "text", "lang"), "doc_id", limit).toPandas()
+    """Fit filters on about ``limit`` rows of (doc_id, text, lang) at most for each language.
+
+    Languages with fewer rows are learned from all of them.  Rows with null in
+    ``lang`` or ``text`` are ignored.
+    """
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    rows = thin_groups(known, "lang", "doc_id", limit).toPandas()
     return fit_filters(rows["text"].tolist(), rows["lang"].tolist())
 
 

@@ -89,6 +89,22 @@ def test_language_filters_tell_languages_apart(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_rare_and_many_languages_are_learned(spark):
+    """The languages are made up: each has its own syllables, and all but the first have three texts."""
+    rng = np.random.default_rng(8)
+    syllables = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 3)) for _ in range(80 * 6)]
+
+    def text(language):
+        return " ".join("".join(rng.choice(syllables[6 * language:6 * language + 6], 2)) for _ in range(60))
+
+    languages = [0] * 3000 + [i for i in range(1, 80) for _ in range(3)]
+    docs = spark.createDataFrame([(i, text(n), f"l{n}") for i, n in enumerate(languages)], f"{DOCS}, lang string")
+    filters = language_id.learn_languages(docs, 100)
+    assert len(filters.languages) == 80
+    found = language_id.identify_languages(frame(spark, [text(n) for n in range(80)]), filters).collect()
+    assert [r.lang_pred for r in sorted(found)] == [f"l{n}" for n in range(80)]
+
+
 def test_decontamination_tolerates_replaced_words_and_leaves_others(spark):
     rng = np.random.default_rng(3)
     passage = [f"item{i}" for i in range(30)]
