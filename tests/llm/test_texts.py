@@ -183,6 +183,22 @@ def test_secrets_are_found_and_masked_with_all_columns_kept(spark):
     assert all(r.kind == 1 for r in rows) and masked == {0: 'x [SECRET]" y', 1: None, 2: "", 3: "plain"}
 
 
+def test_rare_credentials_are_learned_beside_a_long_block(spark, monkeypatch):
+    """All credentials, ids and the encoded block are made up."""
+    monkeypatch.setattr(secret_scan, "TRAINING_WINDOWS", 400)
+    rng = np.random.default_rng(9)
+
+    def made(size, letters="ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"):
+        return "".join(rng.choice(list(letters), size))
+
+    texts = [made(500_000)] + [f"row id-{made(20, '0123456789')} of the list" for _ in range(600)]
+    texts += [f"set token: xq.{made(8)}.xq.{made(8)}.xq now" for _ in range(40)]
+    network = secret_scan.learn_secrets(frame(spark, texts))
+    new = [f"use xq.{made(8)}.xq.{made(8)}.xq now" for _ in range(20)] + [f"row id-{made(20, '0123456789')}" for _ in range(20)]
+    found = [len(r.findings) for r in sorted(secret_scan.find_secrets(frame(spark, new), network).collect())]
+    assert sum(found[:20]) >= 15 and sum(found[20:]) <= 2
+
+
 def test_packing_is_tight_and_keeps_equal_texts_together(spark):
     assert sharding.pack([5, 5, 4, 3, 3], 10) == [0, 0, 1, 1, 1]
     rng = np.random.default_rng(7)
