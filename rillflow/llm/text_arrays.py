@@ -123,8 +123,8 @@ class Words(NamedTuple):
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int] = SPACES,
-                unspaced: bool = False, longest: int | None = None) -> Words:
-    """Maximal runs of bytes that are not separators, hashed without regard to A-Z case.
+                unspaced: bool = False, longest: int | None = None, fold_case: bool = True) -> Words:
+    """Maximal runs of bytes that are not separators, hashed without regard to A-Z case if ``fold_case``.
 
     With ``unspaced``, each character of scripts without spaces is a word.  Words
     over ``longest`` bytes are cut between characters into words of that size at most.
@@ -135,7 +135,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int]
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
         begin, end = offsets[start], offsets[stop]
         if end > begin:
-            part = _slice_words(data[begin:end], offsets[start:stop + 1] - begin, separators, unspaced, longest)
+            part = _slice_words(data[begin:end], offsets[start:stop + 1] - begin, separators, unspaced, longest,
+                                byte_codes(fold_case))
             found.append(Words(part.text + start, part.first + begin, part.last + begin, part.hash))
         start = stop
     return Words(*map(np.concatenate, zip(*found)))
@@ -164,7 +165,7 @@ def _cuts(data: np.ndarray, first: np.ndarray, last: np.ndarray, longest: int) -
 
 
 def _slice_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int], unspaced: bool,
-                 longest: int | None) -> Words:
+                 longest: int | None, codes: np.ndarray) -> Words:
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     inside = inside[data]
@@ -182,7 +183,7 @@ def _slice_words(data: np.ndarray, offsets: np.ndarray, separators: Iterable[int
         cuts = _cuts(data, first, last, longest)
         first, last = np.sort(np.append(first, cuts)), np.sort(np.append(last, cuts - 1))
     text = np.searchsorted(offsets, first, "right") - 1
-    return Words(text, first, last, range_hashes(data, first, last, byte_codes(fold_case=True)))
+    return Words(text, first, last, range_hashes(data, first, last, codes))
 
 
 def word_shingles(words: Words, texts: int, size: int) -> list[np.ndarray]:

@@ -1,11 +1,12 @@
 """Audits of whole document tables, against plain Python versions."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 
-from rillflow.llm import source_divergence
+from rillflow.llm import filter_interactions, source_divergence
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -54,3 +55,43 @@ def test_divergence_equals_term_by_term_counts(spark):
     found = source_divergence.compare_sources(docs.withColumn("term", docs.text))
     assert sorted(map(tuple, found.collect())) == brute_divergence(rows)
     assert source_divergence.compare_sources(docs.limit(0)).collect() == []
+
+
+def brute_filters(rows, labels):
+    """Rows of the filter audit, by running each order over all documents."""
+    def failures(doc_id, text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        return {"A": len(words) < 100, "B": 100 * len(set(words)) < 80 * len(words),
+                "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text), "D": bool(re.search("[#$%&*|]", text)),
+                "E": any(other < doc_id and (t or "") == text for other, t, _ in rows)}
+
+    judged = [(lang or "", failures(i, text or ""), *labels.get(i, (0, 0))) for i, text, lang in rows]
+    out, shapley = [], Counter()
+    for part in {lang for lang, *_ in judged}:
+        for order in map("".join, itertools.permutations("ABCDE")):
+            left = [row for row in judged if row[0] == part]
+            gone = []
+            for step, letter in enumerate(order, 1):
+                removed = [row for row in left if row[1][letter]]
+                redundant = sum(row[1][letter] for row in gone)
+                alone = sum(row[1][letter] and sum(row[1].values()) == 1 for row in left + gone)
+                left, gone = [row for row in left if not row[1][letter]], gone + removed
+                shapley[part, letter] += len(removed)
+                out.append((part, order, step, len(left), len(removed), redundant, alone,
+                            sum(row[2] == 1 for row in removed), sum(row[3] == 1 for row in removed)))
+    return sorted((*row, shapley[row[0], row[1][row[2] - 1]]) for row in out)
+
+
+def test_filter_audit_equals_running_every_order(spark):
+    """Made-up texts around each limit, with copies, nulls, repeated rows and a language of one document."""
+    rng = np.random.default_rng(6)
+    texts = [None, "", "a " * 100, " ".join(f"w{i}" for i in range(100)), " ".join(f"W{i}" for i in range(120)) + " é|",
+             " ".join(f"w{i % 80}" for i in range(100)), " ".join(f"w{i % 79}" for i in range(100)), "AbcdefghijAbcdefghij", "x # y"]
+    rows = [(i, texts[rng.integers(len(texts))], ["en", "de", None][i % 3]) for i in range(60)] + [(99, "x", "fr")]
+    rows += rows[:2]
+    labels = {i: (int(rng.integers(2)), int(rng.integers(2))) for i in range(0, 60, 2)}
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, lang string, failed int")
+    known = spark.createDataFrame([(i, *both) for i, both in labels.items()], "doc_id long, quality int, toxic int")
+    found = filter_interactions.audit_filters(docs, known)
+    assert sorted(map(tuple, found.collect())) == brute_filters(rows, labels)
+    assert filter_interactions.audit_filters(docs.limit(0), known).collect() == []
