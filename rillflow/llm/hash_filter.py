@@ -16,7 +16,7 @@ from rillflow.workers import ship_by_value
 
 ship_by_value(__name__)
 
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 27
 _PAGE_BITS = 32768
 
 

@@ -87,7 +87,7 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
 _CACHE: dict[str, np.ndarray] = {}
 
 
-def _position_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+def position_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, kept between slices."""
     if len(_CACHE.get("up", ())) < count:
         inverse = np.uint64(pow(int(_POWER_BASE), -1, 1 << 64))
@@ -107,7 +107,7 @@ def byte_codes(fold_case: bool = False) -> np.ndarray:
 def range_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray,
                  codes: np.ndarray | None = None) -> np.ndarray:
     """64-bit hashes of the byte ranges ``first .. last``, both ends included."""
-    up, down = _position_powers(len(data))
+    up, down = position_powers(len(data))
     sums = np.cumsum((byte_codes() if codes is None else codes)[data] * up, dtype=np.uint64)
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     return mix((sums[last] - before) * down[first])

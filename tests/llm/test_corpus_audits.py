@@ -1,4 +1,4 @@
-"""Audits of whole document tables, against plain Python versions."""
+"""Audits and clean-up of whole document tables, against plain Python versions."""
 
 import itertools
 import re
@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from rillflow.llm import filter_interactions, source_divergence
+from rillflow.llm import filter_interactions, repeated_passages, source_divergence
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -95,3 +95,44 @@ def test_filter_audit_equals_running_every_order(spark):
     found = filter_interactions.audit_filters(docs, known)
     assert sorted(map(tuple, found.collect())) == brute_filters(rows, labels)
     assert filter_interactions.audit_filters(docs.limit(0), known).collect() == []
+
+
+def brute_repeats(rows):
+    """(doc_id, words, removed words, kept text) by looking up every passage in all documents."""
+    words = [(i, re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text in rows]
+    first = {}
+    for i, own in words:
+        for s in range(len(own) - 12):
+            first[tuple(own[s:s + 13])] = min(i, first.get(tuple(own[s:s + 13]), i))
+    out = []
+    for i, own in words:
+        gone = {s + k for s in range(len(own) - 12) if first[tuple(own[s:s + 13])] < i for k in range(13)}
+        out.append((i, len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone)))
+    return sorted(out)
+
+
+def test_repeated_passages_equal_looking_up_all(spark):
+    """Made-up texts: passages just under, at and over the limit, near copies, one word repeated, case, nulls, a repeated id."""
+    rng = np.random.default_rng(7)
+
+    def prose(size, words=3000):
+        return [f"w{n}" for n in rng.integers(words, size=size)]
+
+    passages = [prose(size) for size in (12, 13, 14, 20, 60)] + [["same"] * 30]
+    texts = [None, "", "one two", "\n ".join(passages[4]).upper(), *(" ".join(p) for p in passages)]
+    for _ in range(150):
+        parts = [passages[k] for k in rng.integers(len(passages), size=2)]
+        texts.append("  ".join(prose(rng.integers(0, 30)) + parts[0] + prose(rng.integers(0, 3)) + parts[1][:rng.integers(10, 40)]))
+    base = prose(200)
+    for _ in range(60):
+        own = base.copy()
+        for at in rng.integers(200, size=3):
+            own[at] = f"edit{rng.integers(1000)}é"
+        texts.append("\t".join(own))
+    ids = rng.permutation(len(texts)).tolist()
+    rows = list(zip(ids, texts))
+    rows += [rows[20], (rows[30][0], texts[31])]
+    docs = spark.createDataFrame([(*row, "") for row in rows], "doc_id long, text string, keys string")
+    found = repeated_passages.remove_repeats(docs)
+    assert sorted(map(tuple, found.collect())) == brute_repeats(rows)
+    assert repeated_passages.remove_repeats(docs.limit(0)).collect() == []
