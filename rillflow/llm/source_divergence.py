@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rillflow.llm.hash_filter import HashFilter, hash_filter
 from rillflow.llm.shared_model import SharedModel
-from rillflow.llm.text_arrays import (Words, byte_codes, gather_ranges, map_batches, mix, range_hashes, split_words, text_bytes,
+from rillflow.llm.text_arrays import (ByteHashes, Words, byte_codes, gather_ranges, map_batches, mix, split_words, text_bytes,
                                       text_slices)
 from rillflow.session import cut_lineage
 from rillflow.sources.tables import read_table
@@ -30,22 +30,35 @@ ship_by_value(__name__)
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-FIRST_PREFIX = 4
+FIRST_PREFIX = 6
 SCALE = 1_000_000_000
 #: Terms are runs of ASCII letters and of characters beyond ASCII.
 SEPARATORS = [*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 TERM_SLICE_BYTES = 4_000_000
+#: Bits of a packed number that hold the text's place in its slice.
+_TEXT_BITS = np.uint64(20)
 
 
-def prefix_keys(data: np.ndarray, terms: Words, languages: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each term's first ``length`` bytes and its document's language."""
+def as_hashes(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def slice_terms(texts: pa.RecordBatch) -> tuple[np.ndarray, Words]:
+    """UTF-8 bytes of the texts and their terms, hashed together with the language."""
+    data, offsets = text_bytes(texts.column("text"))
+    terms = split_words(data, offsets, SEPARATORS)
+    return data, terms._replace(hash=mix(terms.hash ^ as_hashes(texts.column("language"))[terms.text]))
+
+
+def prefix_keys(hashes: ByteHashes, terms: Words, texts: pa.RecordBatch, length: int) -> np.ndarray:
+    """Hash of each term's first ``length`` bytes and its language, without the bits that a packed number needs."""
     last = np.minimum(terms.last, terms.first + (length - 1))
-    return mix(range_hashes(data, terms.first, last, byte_codes(fold_case=True)) ^ languages[terms.text])
+    return mix(hashes.of(terms.first, last) ^ as_hashes(texts.column("language"))[terms.text]) >> (_TEXT_BITS + np.uint64(1))
 
 
-def first_of_each(keys: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Index of one entry for each distinct pair of key and group."""
-    return np.unique(mix(keys + group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
 
 
 def frequent_prefixes(docs: DataFrame, length: int, shorter: HashFilter | None) -> DataFrame:
@@ -56,19 +69,23 @@ def frequent_prefixes(docs: DataFrame, length: int, shorter: HashFilter | None)
     known = SharedModel(docs.sparkSession.sparkContext, shorter)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = np.uint64(1)
         for texts in text_slices(batches, "text"):
-            data, offsets = text_bytes(texts.column("text"))
-            languages = texts.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
-            terms = split_words(data, offsets, SEPARATORS)
+            data, terms = slice_terms(texts)
+            hashes = ByteHashes(data, byte_codes(fold_case=True))
             if known.value is not None:
-                kept = known.value.may_hold(prefix_keys(data, terms, languages, length // 2))
+                kept = known.value.may_hold(prefix_keys(hashes, terms, texts, length // 2))
                 terms = Words(*(column[kept] for column in terms))
-            keys = prefix_keys(data, terms, languages, length)
-            longer = terms.last - terms.first >= length
-            goes_on = np.unique(keys[longer])
-            keys, documents = np.unique(keys[first_of_each(keys, terms.text)], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "documents": documents.astype(np.int64),
-                                              "longer": np.isin(keys, goes_on)})
+            # Sorted by prefix, then text, then whether the term goes on.
+            packed = np.sort(prefix_keys(hashes, terms, texts, length) << (_TEXT_BITS + one)
+                             | terms.text.astype(np.uint64) << one | (terms.last - terms.first >= length))
+            keys = packed >> (_TEXT_BITS + one)
+            starts = runs(keys)
+            new = np.zeros(len(packed), np.int64)
+            new[runs(packed >> one)] = 1
+            yield pa.RecordBatch.from_pydict({
+                "key": keys[starts].view(np.int64), "documents": np.add.reduceat(new, starts) if len(starts) else starts,
+                "longer": (np.maximum.reduceat(packed & one, starts) if len(starts) else starts) == 1})
 
     counted = map_batches(docs.select("language", "text"), count, "key long, documents long, longer boolean")
     return counted.groupBy("key").agg(F.sum("documents").alias("documents"), F.max("longer").alias("longer")).where(
@@ -87,43 +104,55 @@ def refine_prefixes(docs: DataFrame) -> tuple[int, HashFilter]:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, count) of the terms that enough documents of their language hold.
+    """(term, part, uses, usual_uses) of the terms that enough documents of their language hold.
 
-    ``docs`` has lang, source and text.  Terms are compared without regard to A-Z case.
+    ``docs`` has text, language and part, the last two being hashes.  ``term`` is
+    a hash of the language and of the term without regard to A-Z case, ``uses``
+    counts it in one part and ``usual_uses`` in the whole language.
     """
-    docs = docs.withColumn("language", F.xxhash64("lang"))
     length, kept = refine_prefixes(docs)
     kept = SharedModel(docs.sparkSession.sparkContext, kept)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower = np.arange(256, dtype=np.uint8)
-        lower[ord("A"):ord("Z") + 1] += 32
         for texts in text_slices(batches, "text", TERM_SLICE_BYTES):
-            data, offsets = text_bytes(texts.column("text"))
-            languages = texts.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
-            groups = texts.column("part").to_numpy(zero_copy_only=False).view(np.uint64)
-            terms = split_words(data, offsets, SEPARATORS)
-            left = kept.value.may_hold(prefix_keys(data, terms, languages, length))
-            terms = Words(*(column[left] for column in terms))
-            in_group = mix(terms.hash ^ groups[terms.text])
-            _, first, number, counts = np.unique(in_group, return_index=True, return_inverse=True, return_counts=True)
-            documents = np.bincount(number[first_of_each(terms.hash, terms.text)], minlength=len(first))
-            sizes = (terms.last - terms.first + 1)[first]
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            letters = lower[data[gather_ranges(terms.first[first], sizes)]]
-            owners = pa.array(terms.text[first])
-            yield pa.RecordBatch.from_pydict({
-                "lang": texts.column("lang").take(owners), "source": texts.column("source").take(owners),
-                "term": pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(letters)),
-                "count": counts.astype(np.int64), "documents": documents.astype(np.int64)})
-
-    found = map_batches(docs.select("lang", "source", "language", F.xxhash64("lang", "source").alias("part"), "text"),
-                        count, "lang string, source string, term string, count long, documents long")
-    counts = cut_lineage(found.groupBy("lang", "source", "term").agg(
-        F.sum("count").alias("count"), F.sum("documents").alias("documents")))
-    frequent = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(
+            data, terms = slice_terms(texts)
+            left = kept.value.may_hold(prefix_keys(ByteHashes(data, byte_codes(fold_case=True)), terms, texts, length))
+            term, text, parts = terms.hash[left], terms.text[left], as_hashes(texts.column("part"))
+            in_part = mix(term ^ parts[text])
+            order = np.argsort(in_part)
+            starts = runs(in_part[order])
+            uses = np.diff(np.append(starts, len(order)))
+            pairs = np.sort(np.repeat(np.arange(len(starts)), uses) << int(_TEXT_BITS) | text[order])
+            documents = np.bincount(pairs[runs(pairs)] >> int(_TEXT_BITS), minlength=len(starts))
+            first = order[starts]
+            yield pa.RecordBatch.from_pydict({"term": term[first].view(np.int64), "part": parts[text[first]].view(np.int64),
+                                              "uses": uses, "documents": documents})
+
+    found = map_batches(docs, count, "term long, part long, uses long, documents long")
+    counts = cut_lineage(found.groupBy("term", "part").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents")))
+    frequent = counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("uses").alias("usual_uses")).where(
         F.col("documents") >= MIN_DOCUMENTS)
-    return counts.join(frequent.select("lang", "term"), ["lang", "term"]).select("lang", "source", "term", "count")
+    return counts.drop("documents").join(frequent.drop("documents"), "term")
+
+
+def spell_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, item): the letters of the given term hashes, looked up in the texts."""
+    wanted = SharedModel(docs.sparkSession.sparkContext, hash_filter(terms, "term"))
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lower = np.arange(256, dtype=np.uint8)
+        lower[ord("A"):ord("Z") + 1] += 32
+        for texts in text_slices(batches, "text"):
+            data, found = slice_terms(texts)
+            places = np.flatnonzero(wanted.value.may_hold(found.hash))
+            hashes, once = np.unique(found.hash[places], return_index=True)
+            first, last = found.first[places[once]], found.last[places[once]]
+            ends = np.append(0, np.cumsum(last - first + 1)).astype(np.int32)
+            letters = lower[data[gather_ranges(first, last - first + 1)]]
+            yield pa.RecordBatch.from_pydict({"term": hashes.view(np.int64), "item": pa.StringArray.from_buffers(
+                len(hashes), pa.py_buffer(ends), pa.py_buffer(letters))})
+
+    return map_batches(docs, spell, "term long, item string").join(terms.distinct(), "term", "left_semi").distinct()
 
 
 def whole_part(dividend: Column, divisor: Column) -> Column:
@@ -140,62 +169,62 @@ def difference(p: Column, q: Column) -> Column:
     return whole_part((p - q) * (p - q), p + q)
 
 
-def group_sizes(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(lang, source, vocabulary, total, zero, held) of every group that occurs, with or without terms.
+def part_sizes(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row for each source of each language that occurs, with or without terms.
 
-    ``vocabulary`` is the number of terms compared in the language, ``held`` how
-    many of them the group has, and ``zero`` the share of those it lacks.
-    ``total`` is null where the language has no terms.
+    Columns: part, lang, source, ``vocabulary``, the number of terms compared in
+    the language, ``held``, how many of them the source has, ``total`` and
+    ``usual_total``, the smoothed number of uses of all terms in the source and
+    in the language, and ``zero``, the share of a term that the source lacks.
+    Totals are null where the language has no terms.
     """
-    vocabulary = counts.groupBy("lang", "term").agg(F.sum("count").alias("uses")).groupBy("lang").agg(
-        F.count("*").alias("vocabulary"))
-    used = counts.groupBy("lang", "source").agg(F.sum("count").alias("uses"), F.count("*").alias("held"))
-    sizes = docs.groupBy("lang", "source").agg(F.lit(1).alias("one")).join(vocabulary, "lang", "left").join(
-        used, ["lang", "source"], "left").na.fill(0, ["vocabulary", "uses", "held"])
-    total = F.when(F.col("vocabulary") > 0, F.col("uses") + 2 * F.col("vocabulary"))
-    return sizes.withColumn("total", total).select(
-        "lang", "source", "vocabulary", "total", share(F.lit(0).cast("long"), F.col("total")).alias("zero"), "held")
+    parts = docs.groupBy("part", "lang", "source").agg(F.lit(1).alias("one")).drop("one")
+    terms = counts.groupBy("term").agg(F.min("part").alias("part"), F.sum("uses").alias("usual_uses")).groupBy("part").agg(
+        F.count("*").alias("vocabulary"), F.sum("usual_uses").alias("usual_uses"))
+    languages = terms.join(parts, "part").groupBy("lang").agg(
+        F.sum("vocabulary").alias("vocabulary"), F.sum("usual_uses").alias("usual_uses"))
+    own = counts.groupBy("part").agg(F.sum("uses").alias("uses"), F.count("*").alias("held"))
+    sizes = parts.join(languages, "lang", "left").join(own, "part", "left").na.fill(0, ["vocabulary", "uses", "held"])
+    total, usual = (F.when(F.col("vocabulary") > 0, F.col(uses) + 2 * F.col("vocabulary")) for uses in ("uses", "usual_uses"))
+    return sizes.select("part", "lang", "source", "vocabulary", "held", total.alias("total"), usual.alias("usual_total"),
+                        share(F.lit(0).cast("long"), total).alias("zero"))
 
 
-def source_distances(counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(lang, source, item, value): the summed difference of each two sources of a language.
+def source_distances(shares: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(part, other, value): the summed difference of each two sources of a language.
 
     The sum runs over all terms of the language, but only terms that a source
     has are touched: those it lacks all have the same share, so they are
     counted, and terms it uses equally often are taken together.
     """
-    counts = counts.join(sizes, ["lang", "source"]).select(
-        "lang", "source", "term", "zero", share(F.col("count"), F.col("total")).alias("share"))
-    other = sizes.select("lang", F.col("source").alias("item"), F.col("zero").alias("item_zero"), F.col("held").alias("item_held"))
-    alike = counts.groupBy("lang", "source", "share").agg(F.count("*").alias("terms"))
-    alone = alike.join(other, "lang").where("source <> item").groupBy("lang", "source", "item").agg(
-        F.sum(F.col("terms") * difference(F.col("share"), F.col("item_zero"))).alias("alone"))
-    mirrored = alone.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("alone").alias("item_alone"))
-    theirs = counts.select("lang", "term", F.col("source").alias("item"), F.col("zero").alias("item_zero"),
-                           F.col("share").alias("item_share"))
-    shared = counts.join(theirs, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item").agg(
+    other = sizes.select("lang", F.col("part").alias("other"), F.col("zero").alias("other_zero"), F.col("held").alias("other_held"))
+    pairs = sizes.select("lang", "part", "zero", "held", "vocabulary").join(other, "lang").where("part <> other")
+    alike = shares.groupBy("part", "share").agg(F.count("*").alias("terms"))
+    alone = alike.join(pairs.select("part", "other", "other_zero"), "part").groupBy("part", "other").agg(
+        F.sum(F.col("terms") * difference(F.col("share"), F.col("other_zero"))).alias("alone"))
+    mirrored = alone.select(F.col("other").alias("part"), F.col("part").alias("other"), F.col("alone").alias("other_alone"))
+    mine = shares.select("term", "part", "zero", "share")
+    theirs = shares.select("term", F.col("part").alias("other"), F.col("zero").alias("other_zero"), F.col("share").alias("other_share"))
+    shared = mine.join(theirs, "term").where("part < other").groupBy("part", "other").agg(
         F.count("*").alias("both"), F.sum(
-            difference(F.col("share"), F.col("item_share")) - difference(F.col("share"), F.col("item_zero"))
-            - difference(F.col("zero"), F.col("item_share"))).alias("together"))
-    pairs = sizes.join(other, "lang").where("source < item")
-    for part in (alone, mirrored, shared):
-        pairs = pairs.join(part, ["lang", "source", "item"], "left")
-    pairs = pairs.na.fill(0, ["alone", "item_alone", "together", "both"])
-    neither = F.col("vocabulary") - F.col("held") - F.col("item_held") + F.col("both")
-    value = F.col("alone") + F.col("item_alone") + F.col("together") + neither * F.coalesce(
-        difference(F.col("zero"), F.col("item_zero")), F.lit(0))
-    pairs = pairs.select("lang", "source", "item", value.alias("value"))
-    return pairs.union(pairs.select("lang", "item", "source", "value"))
-
-
-def telling_terms(counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(lang, source, item, value) of the terms that a source uses more than its language does."""
-    of_language = counts.groupBy("lang", "term").agg(F.sum("count").alias("uses"))
-    totals = of_language.groupBy("lang").agg((F.sum("uses") + 2 * F.count("*")).alias("language_total"))
-    usual = of_language.join(totals, "lang").select("lang", "term", share(F.col("uses"), F.col("language_total")).alias("usual"))
-    own = counts.join(sizes, ["lang", "source"]).select("lang", "source", "term", share(F.col("count"), F.col("total")).alias("share"))
-    return own.join(usual, ["lang", "term"]).where("share > usual").select(
-        "lang", "source", F.col("term").alias("item"), difference(F.col("share"), F.col("usual")).alias("value"))
+            difference(F.col("share"), F.col("other_share")) - difference(F.col("share"), F.col("other_zero"))
+            - difference(F.col("zero"), F.col("other_share"))).alias("together"))
+    pairs = pairs.where("part < other")
+    for known in (alone, mirrored, shared):
+        pairs = pairs.join(known, ["part", "other"], "left")
+    pairs = pairs.na.fill(0, ["alone", "other_alone", "together", "both"])
+    neither = F.col("vocabulary") - F.col("held") - F.col("other_held") + F.col("both")
+    value = F.col("alone") + F.col("other_alone") + F.col("together") + neither * F.coalesce(
+        difference(F.col("zero"), F.col("other_zero")), F.lit(0))
+    pairs = cut_lineage(pairs.select("part", "other", value.alias("value")))
+    return pairs.union(pairs.select("other", "part", "value"))
+
+
+def telling_terms(shares: DataFrame) -> DataFrame:
+    """(part, term, value) of the ``TOP_TERMS`` terms, and all that tie with the last, that a source uses more than its language."""
+    ranked = Window.partitionBy("part").orderBy(F.desc("value"))
+    return shares.where("share > usual").select("part", "term", difference(F.col("share"), F.col("usual")).alias("value")).withColumn(
+        "rank", F.rank().over(ranked)).where(F.col("rank") <= TOP_TERMS).drop("rank")
 
 
 def compare_sources(docs: DataFrame) -> DataFrame:
@@ -208,13 +237,22 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     repeated rows count each time.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = cut_lineage(term_counts(docs))
-    sizes = cut_lineage(group_sizes(docs, counts))
-    ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = source_distances(counts, sizes).withColumn("rank", F.row_number().over(ranked))
-    terms = telling_terms(counts, sizes).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= TOP_TERMS)
-    columns = ["lang", "source", "part", "item", "value", "rank"]
-    return pairs.withColumn("part", F.lit("pair")).select(columns).union(terms.withColumn("part", F.lit("term")).select(columns))
+    parts = docs.select("lang", "source", F.xxhash64("lang", "source").alias("part"))
+    texts = docs.select("text", F.xxhash64("lang").alias("language"), F.xxhash64("lang", "source").alias("part"))
+    counts = cut_lineage(term_counts(texts))
+    sizes = cut_lineage(part_sizes(parts, counts))
+    shares = cut_lineage(counts.join(sizes, "part").select(
+        "term", "part", "zero", share(F.col("uses"), F.col("total")).alias("share"),
+        share(F.col("usual_uses"), F.col("usual_total")).alias("usual")))
+    names = sizes.select("part", "lang", "source")
+    pairs = source_distances(shares, sizes).join(names.select(F.col("part").alias("other"), F.col("source").alias("item")), "other")
+    terms = cut_lineage(telling_terms(shares))
+    terms = terms.join(spell_terms(texts, terms.select("term")), "term")
+    ranked = Window.partitionBy("part").orderBy(F.desc("value"), "item")
+    found = [rows.withColumn("rank", F.row_number().over(ranked)).where(limit).join(names, "part").select(
+        "lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
+        for name, rows, limit in (("pair", pairs, F.lit(True)), ("term", terms, F.col("rank") <= TOP_TERMS))]
+    return found[0].union(found[1])
 
 
 def compare_sources_job(spark: SparkSession, base: str) -> DataFrame:

@@ -104,13 +104,23 @@ def byte_codes(fold_case: bool = False) -> np.ndarray:
     return codes
 
 
+class ByteHashes:
+    """64-bit hashes of any byte ranges of the same data."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray | None = None):
+        up, self._down = position_powers(len(data))
+        self._sums = np.cumsum((byte_codes() if codes is None else codes)[data] * up, dtype=np.uint64)
+
+    def of(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the ranges ``first .. last``, both ends included."""
+        before = np.where(first > 0, self._sums[first - 1], np.uint64(0))
+        return mix((self._sums[last] - before) * self._down[first])
+
+
 def range_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray,
                  codes: np.ndarray | None = None) -> np.ndarray:
     """64-bit hashes of the byte ranges ``first .. last``, both ends included."""
-    up, down = position_powers(len(data))
-    sums = np.cumsum((byte_codes() if codes is None else codes)[data] * up, dtype=np.uint64)
-    before = np.where(first > 0, sums[first - 1], np.uint64(0))
-    return mix((sums[last] - before) * down[first])
+    return ByteHashes(data, codes).of(first, last)
 
 
 class Words(NamedTuple):
