@@ -28,22 +28,26 @@ def epoch_in_range(ms: Column) -> Column:
     return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
-def parse_json(text: Column) -> Column:
-    """VARIANT of the text, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def parse_whole_json(text: Column) -> Column:
-    """Like ``parse_json``, but null if anything follows the JSON value.
+def parse_in_array(text: Column) -> Column:
+    """VARIANT array of the text's JSON value and a zero, for ``only_value``.
 
     The parser stops after the first value it reads.  Inside an array, whatever
     follows breaks the array or changes its length.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def only_value(wrapped: Column) -> Column:
+    """The text's JSON value, or null if anything else followed it."""
     alone = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_whole_json(text: Column) -> Column:
+    """VARIANT of the text, or null when it is not one valid JSON value."""
+    return only_value(parse_in_array(text))
+
+
 # Everything up to the next number outside a string, then that number.  The
 # quantifiers never backtrack, so long texts need no deep recursion.
 NEXT_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'

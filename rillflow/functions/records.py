@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import parse_datetime_text, year_week
 from rillflow.functions.json_values import (
-    PLAIN_DECIMAL, epoch_in_range, integer_value, is_object, parse_json, parse_whole_json,
-    quote_numbers)
+    PLAIN_DECIMAL, epoch_in_range, integer_value, is_object, only_value, parse_in_array,
+    parse_whole_json, quote_numbers)
 
 PURCHASE_TEXT = "buy"
 STUDENT_MEMBERS = "struct<id: variant, age: variant, name: variant, password: variant>"
@@ -39,6 +39,12 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the text's JSON value as a column, parsed once; null if the text holds anything else."""
+    wrapped = computed_once(df, {"_wrapped": parse_in_array(text)})
+    return computed_once(wrapped, {name: only_value(F.col("_wrapped"))}).drop("_wrapped")
+
+
 def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add user_id, item_id, category_id, behavior, event_time, ok, reject_reason.
 
@@ -47,7 +53,7 @@ def decode_actions(df: DataFrame, value_col: str = "value") -> DataFrame:
     epoch milliseconds, taken literally, of the years 1 to 9999.  Undecodable rows keep null typed
     columns and carry a reason.  The JSON text is parsed once per row.
     """
-    parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
+    parsed = with_document(df, F.col(value_col), "_doc")
     d = F.col("_doc")
     # One walk over the object picks all members at once.
     members = computed_once(parsed, {"_m": F.try_variant_get(d, "$", ACTION_MEMBERS)})
@@ -96,7 +102,7 @@ def decode_students(df: DataFrame, value_col: str = "value") -> DataFrame:
     integers (JSON integers or optionally signed digit text); name and
     password are text and null when missing.
     """
-    parsed = computed_once(df, {"_doc": parse_json(F.col(value_col))})
+    parsed = with_document(df, F.col(value_col), "_doc")
     d = F.col("_doc")
     members = computed_once(parsed, {"_m": F.try_variant_get(d, "$", STUDENT_MEMBERS)})
     m = F.col("_m")

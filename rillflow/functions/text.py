@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Characters that are not part of a word for word counting.
 NON_WORD = r"[^a-z0-9_]+"
 # Leading / trailing characters removed by a JVM-style trim (code point <= 32).
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def tokenize(text: Column) -> Column:
@@ -32,7 +32,7 @@ def split_keep_inner(text: Column, sep: str) -> Column:
     A text made only of separators, or empty text, gives an empty array.
     """
     escaped = "\\" + sep if sep in ".|$^*+?()[]{}\\" else sep
-    stripped = F.regexp_replace(text, f"{escaped}+$", "")
+    stripped = F.regexp_replace(text, f"{escaped}+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, escaped))
 

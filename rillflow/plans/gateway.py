@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.json_values import is_object, json_text
-from rillflow.functions.records import computed_once
+from rillflow.functions.json_values import is_object, json_text, parse_whole_json
+from rillflow.functions.records import with_document
 from rillflow.functions.text import one_line
 from rillflow.sources.http import call_service
 from rillflow.sources.tables import read_table
@@ -76,7 +76,7 @@ FROM api_calls c LEFT JOIN f ON c.call_id = f.call_id
 def signed_responses(replied: DataFrame) -> DataFrame:
     """The gateway job's output row per request: request fields, final status,
     an error text instead of a failure, and the body when it is a JSON object."""
-    joined = computed_once(replied, {"d": F.try_parse_json(F.col("payload"))})
+    joined = with_document(replied, F.col("payload"), "d")
     good = is_object(F.col("d"))
     status = F.when(good, F.col("status"))
     err = (F.when(~good, F.lit("bad request"))
@@ -84,7 +84,7 @@ def signed_responses(replied: DataFrame) -> DataFrame:
            .when(F.col("status") == 200, F.lit(None).cast("string"))
            .when(F.col("status") == 0, F.lit("timeout"))
            .otherwise(F.concat(F.lit("http "), F.col("status").cast("string"))))
-    body_ok = is_object(F.try_parse_json(F.col("body")))
+    body_ok = is_object(parse_whole_json(F.col("body")))
     return joined.select(
         "call_id",
         F.when(good, json_text(F.col("d"), "$.code")).alias("interface_sign"),

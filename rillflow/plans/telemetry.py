@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.records import computed_once
+from rillflow.functions.records import computed_once, with_document
 from rillflow.functions.json_values import (epoch_in_range, is_object, json_number, json_raw_text, json_type,
                                             quote_numbers)
 from rillflow.operators.windows import window_of
@@ -24,7 +24,7 @@ def metric_fields(raw: DataFrame) -> DataFrame:
     the message spells them.
     """
     spelled = F.try_variant_get(F.try_parse_json(quote_numbers(F.col("value"))), "$.fields", "map<string,variant>")
-    staged = computed_once(raw.select("msg_id", "value"), {"d": F.try_parse_json(F.col("value")), "spelled": spelled})
+    staged = computed_once(with_document(raw.select("msg_id", "value"), F.col("value"), "d"), {"spelled": spelled})
     d = F.col("d")
     decodable = ((json_type(d, "$.name") == "STRING") & (json_type(d, "$.timestamp") == "BIGINT")
                  & is_object(d, "$.fields"))

@@ -2,9 +2,13 @@
 
 import datetime
 
-from rillflow.functions.records import decode_actions
+from pyspark.sql import functions as F
+
+from rillflow.functions.records import decode_actions, decode_students
+from rillflow.functions.text import split_keep_inner, trim_control
 from rillflow.plans.actions import approx_hot_items
 from rillflow.plans.changes import normalize
+from rillflow.plans.gateway import signed_responses
 from rillflow.plans.students import embedded_time_events
 from rillflow.plans.telemetry import metric_fields
 from rillflow.plans.text_feeds import tumbling_word_count
@@ -52,3 +56,25 @@ def test_numbers_keep_their_spelling_and_trailing_text_is_no_record(spark):
     assert (first.position, first.after, first.before, first.ts, first.ts_ms) == (
         1, {"id": "1", "fpl_amount": "42.00", "dp_id": None}, None, "2024-03-04 00:00:00", 1709510400999)
     assert last.position == 5 and last.after["dp_id"] == "x\n1," * 50_000
+
+
+def test_text_after_the_object_makes_no_record(spark):
+    good = [action(1, 1709510400000), '{"id":1,"age":2,"name":"a,1709510400000"}',
+            '{"name":"cpu","timestamp":1709510400000,"tags":{},"fields":{"used":1}}']
+    raw = spark.createDataFrame([(i, v + tail) for i, v in enumerate(good) for tail in ("", " \n", " x", "{}", ",1")],
+                                "msg_id long, value string")
+    assert [r.msg_id for r in decode_actions(raw).where("ok").collect()] == [0, 0]
+    assert [r.msg_id for r in decode_students(raw).where("ok").collect()] == [1, 1]
+    assert [r.msg_id for r in embedded_time_events(raw).collect()] == [1, 1]
+    assert [r.msg_id for r in metric_fields(raw).collect()] == [2, 2]
+    calls = spark.createDataFrame([(1, '{"code":"c"}', 200, "{} x"), (2, '{"code":"c"} x', 200, "{}")],
+                                  "call_id long, payload string, status int, body string").withColumn("sent_at", F.current_timestamp())
+    assert [(r.interface_sign, r.err_message, r.response_body) for r in signed_responses(calls).orderBy("call_id").collect()] == [
+        ("c", None, "null"), (None, "bad request", "{}")]
+
+
+def test_only_the_very_end_of_a_text_is_cut(spark):
+    texts = spark.createDataFrame([("a,\r",), ("a,,",), ("b \u0085",), ("b \n",)], "t string")
+    rows = texts.select(split_keep_inner(F.col("t"), ",").alias("parts"), trim_control(F.col("t")).alias("trimmed")).collect()
+    assert [r.parts for r in rows[:2]] == [["a", "\r"], ["a"]]
+    assert [r.trimmed for r in rows[2:]] == ["b \u0085", "b"]
