@@ -1,4 +1,4 @@
-"""Two-input operators: windowed equi-joins and session co-grouping.
+"""Two-input operators: windowed equi-joins and session co-grouping, on tables and streams.
 
 ``window_join`` joins on the key plus the window, so state (on a stream)
 and partition size (in batch) are bounded by one window of one key.
@@ -35,27 +35,38 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], time_col: st
 def session_cogroup(left: DataFrame, right: DataFrame, key: str, time_col: str,
                     order_col: str, value_col: str, gap_s: int,
                     left_name: str = "left", right_name: str = "right",
-                    inputs_materialized: bool = False) -> DataFrame:
+                    inputs_materialized: bool = False, watermark: str = "0 seconds") -> DataFrame:
     """Group both sides into shared gap sessions per key; one row per session
-    with each side's values in (time, order) order, either list possibly empty."""
+    with each side's values in (time, order) order, either list possibly empty.
+
+    On streams a session is emitted once the watermark, ``watermark`` behind the
+    latest row, has passed its end; its rows are then dropped from the state.
+    """
+    streaming = left.isStreaming
+
     def tag(df: DataFrame, side: int) -> DataFrame:
-        return df.select(key, F.unix_micros(time_col).alias("_t"),
+        kept = [F.col(time_col).alias("_at")] if streaming else []
+        return df.select(key, *kept, F.unix_micros(time_col).alias("_t"),
                          F.col(order_col).alias("_o"), F.col(value_col).alias("_v"),
                          F.lit(side).alias("_side"))
 
     both = tag(left, 0).unionByName(tag(right, 1))
     gap = gap_s * 1_000_000
-    sess = sessionize(both, [key], "_t", gap, ["_o"], name="_start",
-                      materialize=not inputs_materialized)
+    if streaming:
+        sessions = both.withWatermark("_at", watermark)
+        session = F.session_window("_at", f"{gap_s} seconds")
+    else:
+        sessions = sessionize(both, [key], "_t", gap, ["_o"], name="_start", materialize=not inputs_materialized)
+        session = F.col("_start")
 
     def side_list(side: int):
         items = F.collect_list(F.when(F.col("_side") == side,
                                       F.struct("_t", "_o", "_v")))
         return F.transform(F.array_sort(items), lambda s: s["_v"])
 
-    return (sess.groupBy(key, "_start")
-            .agg(F.max("_t").alias("_last"), side_list(0).alias(left_name),
+    return (sessions.groupBy(key, session.alias("_session"))
+            .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), side_list(0).alias(left_name),
                  side_list(1).alias(right_name))
-            .select(key, F.timestamp_micros("_start").alias("session_start"),
+            .select(key, F.timestamp_micros("_first").alias("session_start"),
                     F.timestamp_micros(F.col("_last") + gap).alias("session_end"),
                     left_name, right_name))

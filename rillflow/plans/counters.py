@@ -115,37 +115,30 @@ FROM t GROUP BY key
 
 
 def save_totals(old_run: DataFrame, folder: str) -> str:
-    """Persist the old job's per-key totals and positions as a table at the stop."""
-    logical = logical_ticks(old_run)
-    totals = logical.groupBy("key").agg(F.sum("value").cast("bigint").alias("total"),
-                                        F.count(F.lit(1)).alias("ticks"),
-                                        F.max("value").alias("last_value"))
-    totals.write.mode("errorifexists").parquet(folder)
+    """Persist the old job's per-key totals at the stop, and the ticks that went into them."""
+    logical_ticks(old_run).write.mode("errorifexists").parquet(f"{folder}/ticks")
+    counted = old_run.sparkSession.read.parquet(f"{folder}/ticks")
+    counted.groupBy("key").agg(F.sum("value").cast("bigint").alias("total"), F.count(F.lit(1)).alias("ticks")).write.mode(
+        "errorifexists").parquet(f"{folder}/totals")
     return folder
 
 
 def carry_over(spark: SparkSession, saved: str, new_run: DataFrame) -> DataFrame:
-    """The upgraded job: seeded from saved totals, counting only ticks after
-    each key's saved position, with a sequence number per tick and no side output."""
-    seeds = spark.read.parquet(saved)
-    fresh = (logical_ticks(new_run).join(seeds.select("key", "last_value"), "key", "left")
-             .where(F.col("last_value").isNull() | (F.col("value") > F.col("last_value")))
+    """The upgraded job: seeded from saved totals, counting only ticks that the
+    old job hadn't counted, with a sequence number per tick and no side output."""
+    seeds, counted = (spark.read.parquet(f"{saved}/{table}") for table in ("totals", "ticks"))
+    fresh = (logical_ticks(new_run).join(counted, ["key", "value"], "left_anti")
              .groupBy("key").agg(F.sum("value").cast("bigint").alias("new_total"),
                                  F.count(F.lit(1)).alias("new_ticks")))
-    both = seeds.join(fresh, "key", "full")
-    return both.select(
-        "key",
-        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("seeded_total"),
-        (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("new_total"), F.lit(0)))
-        .cast("bigint").alias("final_total"),
-        (F.coalesce(F.col("ticks"), F.lit(0)) + F.coalesce(F.col("new_ticks"), F.lit(0)) - 1)
-        .cast("bigint").alias("last_seq"))
+    both = seeds.join(fresh, "key", "full").na.fill(0)
+    return both.select("key", F.col("total").alias("seeded_total"), (F.col("total") + F.col("new_total")).alias("final_total"),
+                       (F.col("ticks") + F.col("new_ticks") - 1).alias("last_seq"))
 
 
 def carry_over_totals_job(spark: SparkSession, tables: str) -> DataFrame:
     """Upgrade drill over the counter source: run 1 is the old job, run 2 the new one."""
     raw = ticks(spark, tables)
-    saved = job_folder(spark, "carry-over", uuid.uuid4().hex, "old_totals")
+    saved = job_folder(spark, "carry-over", uuid.uuid4().hex)
     save_totals(raw.where(F.col("run_no") == 1), saved)
     return carry_over(spark, saved, raw.where(F.col("run_no") == 2))
 

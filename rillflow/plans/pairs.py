@@ -12,23 +12,27 @@ from rillflow.session import cut_lineage
 
 
 def sides(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cart and purchase rows, decoded once and materialised for both sides."""
+    """Cart and purchase rows; those of a table are decoded once and materialised for both sides."""
     both = (decoded(raw).where(F.col("behavior").isin("cart", "buy"))
             .select("msg_id", "user_id", "item_id", "behavior", "event_time", "arrived_at"))
-    both = cut_lineage(both)
+    both = both if raw.isStreaming else cut_lineage(both)
     carts = both.where(F.col("behavior") == "cart")
     buys = both.where(F.col("behavior") == "buy")
     return carts, buys
 
 
-def cart_buy_pairs(raw: DataFrame, size: str = "5 seconds") -> DataFrame:
-    """Each user's cart additions paired with purchases in the same event-time window."""
+def cart_buy_pairs(raw: DataFrame, size: str = "5 seconds", watermark: str = "10 seconds") -> DataFrame:
+    """Each user's cart additions paired with purchases in the same event-time window.
+
+    On a stream, rows more than ``watermark`` late are left out and the rest is kept
+    until its window has closed.
+    """
     carts, buys = sides(raw)
     left = carts.select("user_id", "event_time", F.col("msg_id").alias("cart_msg_id"),
                         F.col("item_id").alias("cart_item_id"))
     right = buys.select("user_id", "event_time", F.col("msg_id").alias("buy_msg_id"),
                         F.col("item_id").alias("buy_item_id"))
-    joined = window_join(left, right, ["user_id"], "event_time", size)
+    joined = window_join(left, right, ["user_id"], "event_time", size, watermark)
     return joined.select("user_id", "window_start", "cart_msg_id", "buy_msg_id",
                          "cart_item_id", "buy_item_id")
 
@@ -50,11 +54,15 @@ FROM c JOIN b ON c.user_id = b.user_id AND c.w = b.w
 """
 
 
-def cart_buy_sessions(raw: DataFrame, gap_s: int = 2) -> DataFrame:
-    """Each user's carts and purchases grouped into shared arrival-time sessions."""
+def cart_buy_sessions(raw: DataFrame, gap_s: int = 2, watermark: str = "0 seconds") -> DataFrame:
+    """Each user's carts and purchases grouped into shared arrival-time sessions.
+
+    A stream emits a session once arrival times are ``watermark`` past its end.
+    """
     carts, buys = sides(raw)
     return session_cogroup(carts, buys, "user_id", "arrived_at", "msg_id", "item_id",
-                           gap_s, left_name="carts", right_name="buys", inputs_materialized=True)
+                           gap_s, left_name="carts", right_name="buys", inputs_materialized=True,
+                           watermark=watermark)
 
 
 def session_cogroup_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -138,10 +138,13 @@ SELECT line_id, parts[1] AS col1, parts[2] AS col2 FROM q WHERE len(parts) >= 2
 # --------------------------------------------------------------------------
 
 def arrival_window_counts(df: DataFrame, size: str = "5 seconds",
-                          offset: str | None = None) -> DataFrame:
-    """Words per tumbling window of the recorded arrival time."""
+                          offset: str | None = None, watermark: str = "0 seconds") -> DataFrame:
+    """Words per tumbling window of the recorded arrival time.
+
+    A stream emits a window once arrival times are ``watermark`` past its end.
+    """
     w = window_of("arrived_at", size, size if offset else None, offset)
-    return (words_of(df).groupBy("word", w.alias("w")).agg(F.count(F.lit(1)).alias("total"))
+    return (words_of(df).withWatermark("arrived_at", watermark).groupBy("word", w.alias("w")).agg(F.count(F.lit(1)).alias("total"))
             .select("word", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "total"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillflow.workers import ship_by_value
@@ -20,11 +21,18 @@ COUNT_SCHEMA = "word string, group_no long, total long, last_line_id long"
 COUNT_STATE = "seen long, pending long"
 
 
-def ttl_dedup_stream(stream: DataFrame, ttl_ms: int = 3000) -> DataFrame:
+def ttl_dedup_stream(stream: DataFrame, ttl_ms: int = 3000, watermark: str = "1 minute") -> DataFrame:
     """Emit a reading unless the device's previous reading is under ``ttl_ms``
-    earlier; every reading renews the memory (append mode).  State is one
-    timestamp per device."""
+    earlier; every reading renews the memory (append mode).
+
+    State is one timestamp per device.  It is dropped once the watermark, ``watermark``
+    behind the latest reading of all, has passed it by ``ttl_ms``: later readings
+    would be emitted anyway.  Readings behind the watermark are left out.
+    """
     def step(key, pdf_iter, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
         last = state.get[0] if state.exists else None
         pdf = pd.concat(list(pdf_iter)).sort_values(["event_time", "rec_offset"])
         keep = []
@@ -32,13 +40,18 @@ def ttl_dedup_stream(stream: DataFrame, ttl_ms: int = 3000) -> DataFrame:
             if last is None or t - last >= ttl_ms:
                 keep.append((key[0], t, off))
             last = t
-        state.update((last,))
+        if last + ttl_ms > state.getCurrentWatermarkMs():
+            state.update((last,))
+            state.setTimeoutTimestamp(last + ttl_ms)
+        elif state.exists:
+            state.remove()
         if keep:
             yield pd.DataFrame(keep, columns=["device_no", "event_time", "rec_offset"])
 
-    return (stream.select("device_no", "event_time", "rec_offset").groupBy("device_no")
+    timed = stream.select("device_no", "event_time", "rec_offset", F.timestamp_millis("event_time").alias("read_at"))
+    return (timed.withWatermark("read_at", watermark).groupBy("device_no")
             .applyInPandasWithState(step, TTL_SCHEMA, TTL_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 def count_window_stream(words: DataFrame, n: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import tokenize
+from rillflow.plans.text_feeds import words_of
 from rillflow.session import ensure_utc
 
 
@@ -44,3 +45,14 @@ def word_count_query(spark: SparkSession, folder: str, checkpoint: str, table_na
     return (counts.writeStream.outputMode("complete").format("memory").queryName(table_name)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def session_counts(lines: DataFrame, gap_s: int = 10, watermark: str = "0 seconds") -> DataFrame:
+    """Words per arrival-time session, each emitted once the watermark has passed its end (append mode).
+
+    The state holds one merged row per open session, not its words.
+    """
+    words = words_of(lines).withWatermark("arrived_at", watermark)
+    return (words.groupBy("word", F.session_window("arrived_at", f"{gap_s} seconds").alias("w"))
+            .agg(F.count(F.lit(1)).alias("total"))
+            .select("word", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "total"))

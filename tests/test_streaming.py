@@ -72,23 +72,31 @@ def test_key_sequence_stream_equals_batch(spark, scratch_dir):
     assert _rows(spark.table("key_seq"), cols) == _rows(counters.key_sequence(raw), cols)
 
 
-def test_carry_over_stream_equals_batch(spark, scratch_dir):
-    raw = read_table(spark, data_dir("sf0.001"), "counter_ticks")
-    saved = counters.save_totals(raw.where("run_no = 1"), os.path.join(scratch_dir, "old"))
-    src = land_in_files(raw.where("run_no = 2"), "tick_id", 2, os.path.join(scratch_dir, "src"))
-    seeds = spark.read.parquet(saved)
-    out = stream_counters.carry_over(_stream(spark, src, "counter_ticks"), seeds)
-    _run(out.writeStream.outputMode("update").format("memory").queryName("carried")
-         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-         .trigger(availableNow=True).start())
-    latest = (spark.table("carried").groupBy("key")
-              .agg(F.max_by(F.struct("seeded_total", "final_total", "last_seq"), "last_seq")
-                   .alias("t")).select("key", "t.*"))
-    batch = counters.carry_over(spark, saved, raw.where("run_no = 2"))
-    # Keys absent from run 2 keep their seeded totals and are reported by the batch form only.
-    fresh_keys = [r.key for r in raw.where("run_no = 2").select("key").distinct().collect()]
+def test_upgraded_job_goes_on_from_the_state_of_the_old_one(spark, scratch_dir):
+    """Made-up ticks: run 1 misses value 3 of a key, which comes with the replays of run 2."""
+    gap = [("gap", v, 1) for v in (1, 2, 4)] + [("gap", v, 2) for v in (2, 3, 4, 5)] + [("new", 7, 2), ("old", 9, 1)]
+    extra = spark.createDataFrame([(10 ** 7 + i, k, v, 0, run) for i, (k, v, run) in enumerate(gap)], SCHEMAS["counter_ticks"])
+    raw = read_table(spark, data_dir("sf0.001"), "counter_ticks").union(extra)
+
+    def run(name, count, rows, files):
+        src = land_in_files(rows, "tick_id", files, os.path.join(scratch_dir, name, "src"))
+        checkpoint = os.path.join(scratch_dir, name, "ckpt")
+        _run(count(_stream(spark, src, "counter_ticks")).writeStream.outputMode("update").format("memory").queryName(name)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        return checkpoint
+
+    old = run("old_job", stream_counters.tick_totals, raw.where("run_no = 1"), 2)
+    saved = stream_counters.saved_state(spark, old)
+    run("new_job", lambda stream: stream_counters.carry_over(stream, saved), raw.where("run_no = 2"), 2)
+    latest = (spark.table("new_job").groupBy("key")
+              .agg(F.max_by(F.struct("seeded_total", "final_total", "last_seq"), "last_seq").alias("t")).select("key", "t.*"))
+    batch = counters.carry_over(spark, counters.save_totals(raw.where("run_no = 1"), os.path.join(scratch_dir, "old")),
+                                raw.where("run_no = 2"))
     cols = ["key", "seeded_total", "final_total", "last_seq"]
-    assert _rows(latest, cols) == _rows(batch.where(F.col("key").isin(fresh_keys)), cols)
+    by_key = {row[0]: row for row in _rows(batch, cols)}
+    assert by_key["gap"] == ("gap", 7, 15, 4) and by_key["new"] == ("new", 0, 7, 0) and by_key.pop("old") == ("old", 9, 9, 0)
+    fresh_keys = {r.key for r in raw.where("run_no = 2").select("key").distinct().collect()}
+    assert _rows(latest, cols) == sorted(row for key, row in by_key.items() if key in fresh_keys)
 
 
 def test_hot_items_stream_closes_windows(spark, scratch_dir):
