@@ -41,12 +41,13 @@ DECODED_ROWS = 500
 
 def character_classes() -> np.ndarray:
     """Class of each code point, as the split pattern tells them apart."""
-    points = [*range(0xD800), *range(0xE000, 0x110000)]
-    text = "".join(map(chr, points))
     classes = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for match in regex.finditer(pattern, text):
-            classes[points[match.start()]:points[match.end() - 1] + 1] = kind
+    # The code points between these blocks are no characters.
+    for first, after in ((0, 0xD800), (0xE000, 0x110000)):
+        text = np.arange(first, after, dtype="<u4").tobytes().decode("utf-32-le")
+        for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+            for match in regex.finditer(pattern, text):
+                classes[first + match.start():first + match.end()] = kind
     return classes
 
 
@@ -63,9 +64,9 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = [(ranks[t[:k]], ranks[t[k:]], r) for t, r in ranks.items()
-                 for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        left, right, merged = np.array(pairs, np.uint64).reshape(-1, 3).T
+        pairs = (number for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
+                 for number in (ranks[t[:k]], ranks[t[k:]], r))
+        left, right, merged = np.fromiter(pairs, np.uint64).reshape(-1, 3).T
         self._store(left * np.uint64(self.size) + right, merged.astype(np.int32))
 
     def _store(self, keys: np.ndarray, values: np.ndarray) -> None:
