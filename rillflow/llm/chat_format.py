@@ -3,9 +3,10 @@ r"""Rebuild chats from event logs and render them as training text with a loss m
 An assistant's answers reach the log as streamed pieces, and people edit or
 regenerate messages later.  The log is the source of truth: a message's final
 text is what its events leave behind, taken in the order of their sequence
-numbers.  Rendered turns look like ``<s>role`` + line break + ``text</s>``, with a
-backslash before every control string and backslash inside a role or text, so
-that a text can't open or close a turn and the original can be read back.
+numbers.  Rendered turns look like ``<s>role`` + line break + ``text</s>``.  Inside
+a role or text, a backslash stands after the first character of every control
+string and before every backslash: no control string is left whole for a
+tokenizer to find, and the original can be read back.
 """
 
 from __future__ import annotations
@@ -51,9 +52,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def escaped(text: Column, more: str = "") -> Column:
-    """Put a backslash before each backslash and control string, and each match of ``more``."""
-    marks = "|".join([r"\\", *map(re.escape, CONTROL_STRINGS), *([more] if more else [])])
-    return F.regexp_replace(text, f"({marks})", r"\\$1")
+    """Put a backslash into each control string, and before each backslash and character of ``more``."""
+    inside = [f"(?<={re.escape(s[0])})(?={re.escape(s[1:])})" for s in CONTROL_STRINGS]
+    return F.regexp_replace(text, "|".join([rf"(?=[\\{more}])", *inside]), r"\\")
 
 
 def render_turns(messages: DataFrame) -> DataFrame:

@@ -223,3 +223,5 @@ def test_chats_are_folded_and_read_back(spark, text):
     assert [chat_format.read_turn(t.rendered) for t in turns] == [("user", text), ("assistant", text)]
     assert chat_format.unescape(turns[1].rendered[turns[1].loss_start:turns[1].loss_end]) == text
     assert turns[0].loss_start == turns[0].loss_end == 0
+    own = [t.rendered.removeprefix("<s>").removesuffix("</s>") for t in turns]
+    assert not [s for s in chat_format.CONTROL_STRINGS for t in own if s in t]
