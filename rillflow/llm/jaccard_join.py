@@ -158,7 +158,7 @@ def set_components(sets: DataFrame) -> DataFrame:
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
                    & may_overlap(F.col("x.rest"), F.col("y.rest"), F.col("x.n"), F.col("y.n"))).select(
         F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
-    return connected_components(links.union(verified(pairs, sets)))
+    return connected_components(joined.toDF("a", "b").union(verified(pairs, sets)))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
