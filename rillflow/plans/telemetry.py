@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.records import computed_once, with_document
@@ -16,6 +16,11 @@ def metric_messages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "metric_msgs")
 
 
+def is_metric(d: Column) -> Column:
+    """Whether a parsed record has a text ``name``, an integer ``timestamp`` and an object ``fields``."""
+    return (json_type(d, "$.name") == "STRING") & (json_type(d, "$.timestamp") == "BIGINT") & is_object(d, "$.fields")
+
+
 def metric_fields(raw: DataFrame) -> DataFrame:
     """One row per measured field of each decodable metric record, with its tags.
 
@@ -26,10 +31,8 @@ def metric_fields(raw: DataFrame) -> DataFrame:
     spelled = F.try_variant_get(F.try_parse_json(quote_numbers(F.col("value"))), "$.fields", "map<string,variant>")
     staged = computed_once(with_document(raw.select("msg_id", "value"), F.col("value"), "d"), {"spelled": spelled})
     d = F.col("d")
-    decodable = ((json_type(d, "$.name") == "STRING") & (json_type(d, "$.timestamp") == "BIGINT")
-                 & is_object(d, "$.fields"))
     fields = F.try_variant_get(d, "$.fields", "map<string,variant>")
-    exploded = (staged.where(decodable)
+    exploded = (staged.where(is_metric(d))
                 .select("msg_id", "spelled",
                         F.try_variant_get(d, "$.name", "string").alias("name"),
                         F.timestamp_millis(epoch_in_range(F.try_variant_get(d, "$.timestamp", "bigint")))
