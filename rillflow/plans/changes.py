@@ -193,27 +193,43 @@ FROM ranked WHERE rk = 1 AND op <> 'd'
 # cdc_row_versions
 # --------------------------------------------------------------------------
 
-def row_versions(raw: DataFrame, table: str = PNL_TABLE, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Every version of every row, with the time from which and until which it was current.
+LOG_ORDER = ["source_file", "source_pos"]
 
-    Records of an id follow each other in the source log's (file, pos) order;
-    the next one, also a delete, ends a version.  Re-delivered copies count once.
-    """
-    order = ["source_file", "source_pos"]
-    env = decode_envelopes(raw).where(F.col("table_name") == table).withColumns({
-        "id": F.coalesce(image_id(F.col("after")), image_id(F.col("before"))),
-        "at": F.timestamp_millis(epoch_in_range(F.col("ts_ms")))})
+
+def row_records(raw: DataFrame, table: str = PNL_TABLE) -> DataFrame:
+    """Records of a captured table with their row's id, place in the source log, operation and columns."""
+    env = decode_envelopes(raw).where(F.col("table_name") == table)
     after = F.col("after")
-    records = env.dropDuplicates(["id", *order]).select(
-        "id", *order, "op_code", "at", *[after[c].alias(c) for c in ("dp_id", "datatime", "fpl_amount")])
-    numbered = running_count(records, ["id"], order, "version_no", when=F.col("op_code") != "d",
+    return env.select(F.coalesce(image_id(after), image_id(F.col("before"))).alias("id"), *LOG_ORDER, "op_code",
+                      F.timestamp_millis(epoch_in_range(F.col("ts_ms"))).alias("valid_from"),
+                      *[after[c].alias(c) for c in ("dp_id", "datatime", "fpl_amount")])
+
+
+def number_records(records: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Adds to each record the number of its version and the time from which the row's next record holds.
+
+    Records of an id follow each other in the source log's (file, pos) order.
+    Re-delivered copies count once.
+    """
+    records = records.dropDuplicates(["id", *LOG_ORDER])
+    numbered = running_count(records, ["id"], LOG_ORDER, "version_no", when=F.col("op_code") != "d",
                              rows_per_bucket=rows_per_bucket)
-    ends = previous_row(records.select("id", *order, "at"), ["id"], order, order, rows_per_bucket=rows_per_bucket)
+    ends = previous_row(records.select("id", *LOG_ORDER, F.col("valid_from").alias("valid_to")), ["id"], LOG_ORDER, LOG_ORDER,
+                        rows_per_bucket=rows_per_bucket)
     ends = ends.where("prev_source_pos is not null").select(
-        "id", F.col("prev_source_file").alias("source_file"), F.col("prev_source_pos").alias("source_pos"),
-        F.col("at").alias("valid_to"))
-    return numbered.where("op_code <> 'd'").join(ends, ["id", *order], "left").select(
-        "id", "version_no", "dp_id", "datatime", "fpl_amount", F.col("at").alias("valid_from"), "valid_to")
+        "id", F.col("prev_source_file").alias("source_file"), F.col("prev_source_pos").alias("source_pos"), "valid_to")
+    return numbered.join(ends, ["id", *LOG_ORDER], "left")
+
+
+def versions_only(records: DataFrame) -> DataFrame:
+    """The versions among numbered records: a delete only ends one."""
+    return records.where("op_code <> 'd'").select(
+        "id", "version_no", "dp_id", "datatime", "fpl_amount", "valid_from", "valid_to")
+
+
+def row_versions(raw: DataFrame, table: str = PNL_TABLE, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Every version of every row, with the time from which and until which it was current."""
+    return versions_only(number_records(row_records(raw, table), rows_per_bucket))
 
 
 def cdc_row_versions_job(spark: SparkSession, tables: str) -> DataFrame:
