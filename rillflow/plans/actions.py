@@ -9,6 +9,8 @@ shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from rillflow.functions.records import decode_actions, is_purchase
 from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET
 from rillflow.operators.windows import epoch_ms, not_late, top_n, watermark_before, window_of
 from rillflow.plans.sql_fragments import DECODED_ACTIONS
+from rillflow.session import cut_lineage, job_folder
+from rillflow.sinks.writers import write_partitioned
 from rillflow.sources.tables import read_table
 
 HOT_WINDOW = "10 minutes"
@@ -481,9 +485,20 @@ def cart_conversion(outcomes: DataFrame) -> DataFrame:
                  (F.avg("wait_ms") / 1000).alias("avg_seconds")))
 
 
+def report_carts(outcomes: DataFrame, abandoned_path: str) -> DataFrame:
+    """The conversion report; the abandoned additions go to a new table, one folder for each day."""
+    outcomes = cut_lineage(outcomes)
+    lost = abandoned_carts(outcomes).withColumn("cart_date", F.to_date("event_time"))
+    write_partitioned(lost, abandoned_path, ["cart_date"], mode="errorifexists")
+    return cart_conversion(outcomes)
+
+
 def cart_conversion_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day and category: cart additions, those bought within a day, and how fast."""
-    return cart_conversion(cart_outcomes(actions(spark, tables)))
+    """Per day and category: cart additions, those bought within a day, and how fast.
+
+    The additions that nobody bought are written below ``abandoned-carts`` in the shared job folder.
+    """
+    return report_carts(cart_outcomes(actions(spark, tables)), job_folder(spark, "abandoned-carts", uuid.uuid4().hex))
 
 
 CART_CONVERSION_SQL = f"""

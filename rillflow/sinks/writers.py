@@ -7,6 +7,7 @@ replay after a failure adds only the rows that are missing.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -94,6 +95,37 @@ def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,
     return write
 
 
+def jdbc_merge(changes: DataFrame, url: str, table: str, key: list[str], properties: dict | None = None) -> None:
+    """Replace the rows of a SQL table that share a key with ``changes``; other rows stay.
+
+    ``changes`` has the table's columns and ``deleted``; rows marked so are only
+    removed.  Spark's tasks load them into a table of their own, from which the
+    database merges them in one transaction, so readers never see half of them
+    and merging them again changes nothing.
+    """
+    spark, staging = changes.sparkSession, f"changes_{uuid.uuid4().hex[:16]}"
+    jvm = spark.sparkContext._jvm
+    quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = ", ".join(quote(c) for c in changes.columns if c != "deleted")
+    same = " AND ".join(f"s.{quote(c)} = {table}.{quote(c)}" for c in key)
+    settings = jvm.java.util.Properties()
+    for name, value in (properties or {}).items():
+        settings.setProperty(name, value)
+    jdbc_append(changes.withColumn("deleted", F.col("deleted").cast("int")), url, staging, properties)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        statement.executeUpdate(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})")
+        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {quote('deleted')} = 0")
+        connection.commit()
+        statement.executeUpdate(f"DROP TABLE {staging}")
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()
+
+
 # --------------------------------------------------------------------------
 # Files and warehouse tables
 # --------------------------------------------------------------------------

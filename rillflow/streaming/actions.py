@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.records import decode_actions, is_purchase
 from rillflow.operators.windows import top_n, window_of
 from rillflow.plans.actions import HOT_N, HOT_SLIDE, HOT_WINDOW, topn_sink_rows
-from rillflow.sinks.writers import write_batch
+from rillflow.sinks.writers import jdbc_merge, write_batch
 
 
 def windowed_purchase_counts(stream: DataFrame, size: str = HOT_WINDOW,
@@ -65,6 +65,13 @@ def topn_table_sink(write_rows: Callable[[DataFrame, int], None]):
     return sink
 
 
+def correct_topn_table(corrections: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Apply the corrections for late purchases to the top-N SQL table; a second run changes nothing."""
+    rows = corrections.select("item_id", F.col("new_count").alias("buy_count"), "create_date",
+                              (F.col("action") == "delete").alias("deleted"))
+    jdbc_merge(rows, url, table, ["create_date", "item_id"], properties)
+
+
 def ingest_query(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                  trigger: dict | None = None):
     """Land decoded actions partitioned by event date; quarantine the rest.

@@ -14,11 +14,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.calendar import ts_literal
@@ -38,6 +39,16 @@ def start_filter(stream: DataFrame, mode: str = "initial", start=None) -> DataFr
     return keep.select(*stream.columns)
 
 
+def recorded_start(spark: SparkSession, path: str, start: dt.datetime) -> dt.datetime:
+    """The instant at which a 'latest' reader first started, kept at ``path``.
+
+    The first call records ``start``.  Later ones return the recorded instant, so
+    a restarted reader leaves out nothing that arrived while it was down.
+    """
+    spark.createDataFrame([(start.isoformat(),)], "start string").coalesce(1).write.mode("ignore").parquet(path)
+    return dt.datetime.fromisoformat(spark.read.schema("start string").parquet(path).first()["start"])
+
+
 def enriched_json(stream: DataFrame, history: DataFrame, as_of=AS_OF) -> DataFrame:
     """Enriched after images as JSON text; null fields are omitted."""
     dim = desk_dimension(history, as_of).drop("lastweek_rows")
