@@ -199,6 +199,31 @@ def test_rare_credentials_are_learned_beside_a_long_block(spark, monkeypatch):
     assert sum(found[:20]) >= 15 and sum(found[20:]) <= 2
 
 
+def test_secrets_are_learned_from_every_window(spark, monkeypatch):
+    """The encoded block, ids and credentials are made up."""
+    monkeypatch.setattr(secret_scan, "TRAINING_WINDOWS", 50)
+    block = "".join(np.random.default_rng(3).choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 48 * 60))
+    texts = [block] + [f"row id-{i:020} of the list" for i in range(200)] + [f"token: xq.{i:016}.xq" for i in range(10)]
+    found = secret_scan.labelled_windows(frame(spark, texts))
+    windows = {(bytes(r.codes), r.credential) for r in found.collect()}
+    assert sorted(credential for _, credential in windows) == [False] * 260 + [True] * 10
+    parts = secret_scan.training_parts(found).toPandas()
+    assert {(bytes(c), k) for c, k in zip(parts["codes"], parts["credential"])} == windows
+    assert parts["part"].nunique() == 6 and (parts.groupby("part")["credential"].sum() == 10).all()
+
+
+def test_secret_threshold_keeps_the_recall_over_all_credentials(spark):
+    """The credentials are made up."""
+    texts = [f"token: xq.{i * 7919:016}.xq" for i in range(300)]
+    credentials = secret_scan.labelled_windows(frame(spark, texts))
+    network = secret_scan.CharacterNetwork()
+    network.parameters[-1][:] = 2
+    codes = secret_scan.window_matrix(pa.array([bytes(r.codes) for r in credentials.collect()]))
+    scores = np.sort(network.scores(secret_scan.without_context(codes)))
+    threshold = secret_scan.recall_threshold(credentials, network)
+    assert len(scores) == 300 and 0.5 < threshold <= scores[6] < threshold + 2 / secret_scan.SCORE_LEVELS
+
+
 def test_packing_is_tight_and_keeps_equal_texts_together(spark):
     assert sharding.pack([5, 5, 4, 3, 3], 10) == [0, 0, 1, 1, 1]
     rng = np.random.default_rng(7)
