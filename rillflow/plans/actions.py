Cart report: lay out carts and purchases in one pass

Symptom: cart_conversion read 361 MB of shuffled rows for a table of 53 MB.
Evidence: Carts and purchases were two branches over the de-duplicated actions, so that shuffle of 165 MB was read, merged and filtered twice before the union.
Fix: One pass keeps both kinds of action and lays purchases out under two days; the time of an addition is no longer shuffled in two forms.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 493 s, shuffle 2.00 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 2834 -> 2154 s, shuffle 12.18 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.04 GB, longest task 63 -> 52 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 686 -> 433 s, shuffle 2.00 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -463,15 +463,15 @@ def cart_outcomes(raw: DataFrame) -> DataFrame:
     Copies count once.  Purchases are laid out by day, also under the day
     before, so that no busy user's history has to fit in one task.
     """
-    rows = ingest_actions(raw).withColumn("at", F.unix_millis("event_time"))
-    day = F.floor(F.col("at") / DAY_MS)
-    common = ["user_id", "item_id", "category_id", "event_time", "at"]
-    carts = rows.where("behavior = 'cart'").select(*common, day.alias("day"), F.lit(None).cast("long").alias("bought"))
-    buys = rows.where(is_purchase(F.col("behavior"))).select(
-        *common, F.explode(F.array(day, day - 1)).alias("day"), F.col("at").alias("bought"))
+    at, bought = F.unix_millis("event_time"), is_purchase(F.col("behavior"))
+    day = F.floor(at / DAY_MS)
+    laid_out = (ingest_actions(raw).where((F.col("behavior") == "cart") | bought)
+                .select("user_id", "item_id", F.explode(F.when(bought, F.array(day, day - 1)).otherwise(F.array(day))).alias("day"),
+                        at.alias("at"), F.when(bought, at).alias("bought"), "category_id"))
     next_day = Window.partitionBy("user_id", "item_id", "day").orderBy("at").rangeBetween(0, DAY_MS)
-    return (carts.union(buys).withColumn("first", F.min("bought").over(next_day)).where("bought is null")
-            .select("user_id", "item_id", "category_id", "event_time", (F.col("first") - F.col("at")).alias("wait_ms")))
+    return (laid_out.withColumn("first", F.min("bought").over(next_day)).where("bought is null")
+            .select("user_id", "item_id", "category_id", F.timestamp_millis("at").alias("event_time"),
+                    (F.col("first") - F.col("at")).alias("wait_ms")))
 
 
 def abandoned_carts(outcomes: DataFrame) -> DataFrame:
