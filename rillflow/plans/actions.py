Action ingest: drop copies by plain grouping keys

Symptom: ingest_actions shuffled 165 MB for a table of 53 MB, and cart_conversion, which builds on it, shuffled all actions though it needs carts and purchases only.
Evidence: The row travelled as a struct beside its own sort key and a digest of 32 bytes, through two sort aggregates; a filter on the behavior could not pass them.
Fix: The decoded columns and 16 bytes of the digest are grouping keys, and only the smallest msg_id is aggregated; filters now run before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 467 s, shuffle 1.67 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2603 -> 2254 s, shuffle 10.12 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 60 -> 52 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 583 -> 497 s, shuffle 1.67 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -418,25 +418,26 @@ WHERE topic_offset >= CASE WHEN topic_partition % 2 = 0 THEN 1000 ELSE 0 END
 # ingest_actions / input_metrics / output_metrics
 # --------------------------------------------------------------------------
 
-def first_copies(df: DataFrame, value_col: str = "value", order_col: str = "msg_id") -> DataFrame:
-    """Keep, among rows with byte-identical ``value_col``, the earliest one.
+def first_copies(df: DataFrame, order_col: str = "msg_id") -> DataFrame:
+    """Keep, among rows that are equal in all other columns, the one with the smallest ``order_col``.
 
-    One partial + final aggregate per value keeps the whole earliest row
-    (``min_by`` over a struct), so copies never meet in one task and no
-    join back to the input is needed.
+    The other columns are the grouping keys: a caller's filter on them runs
+    before the shuffle, and each row is shuffled without a second copy of itself.
     """
-    others = [c for c in df.columns if c != value_col]
-    first = F.min_by(F.struct(*others), F.col(order_col))
-    return df.groupBy(value_col).agg(first.alias("_first")).select(value_col, "_first.*")
+    return df.groupBy(*[c for c in df.columns if c != order_col]).agg(F.min(order_col).alias(order_col))
 
 
 def ingest_actions(raw: DataFrame) -> DataFrame:
+    """Decoded actions with re-delivered copies, whose value text is byte-identical, dropped.
+
+    Copies are equal in all decoded columns.  The digest tells apart texts that
+    decode alike; 128 bits of it are enough however many there are.
+    """
     dec = (decode_actions(raw).where("ok")
-           .select("msg_id", "user_id", "item_id", "category_id", "behavior", "event_time",
-                   F.unhex(F.sha2("value", 256)).alias("digest")))
-    kept = first_copies(dec, "digest")
-    return kept.select("msg_id", "user_id", "item_id", "category_id", "behavior",
-                       "event_time", F.to_date("event_time").alias("event_date"))
+           .select(F.substring(F.unhex(F.sha2("value", 256)), 1, 16).alias("digest"),
+                   "msg_id", "user_id", "item_id", "category_id", "behavior", "event_time"))
+    return first_copies(dec).select("msg_id", "user_id", "item_id", "category_id", "behavior",
+                                    "event_time", F.to_date("event_time").alias("event_date"))
 
 
 def ingest_actions_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,3 +36,18 @@ def test_waits_of_carts_over_odd_actions(spark):
     assert sorted(found.select("item_id", "category_id", "event_time", "wait_ms").collect(), key=str) == sorted([
         (1, 5, NOON, DAY * 1000), (1, None, NOON, DAY * 1000),
         (2, 5, NOON - dt.timedelta(milliseconds=1), None), (3, 5, NOON + dt.timedelta(seconds=5), 0)], key=str)
+
+
+def test_a_filter_on_ingested_actions_runs_before_their_shuffle(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "action_log")
+    above, below = plan_of(actions.ingest_actions(raw).where("behavior = 'cart'")).split("Exchange")
+    assert "= cart)" not in above and "= cart)" in below
+
+
+def test_only_byte_identical_actions_are_copies(spark):
+    rows = [action(7, "buy", 0), action(3, "buy", 0), action(5, "buy", 0), action(4, "buy", 0, item="1"),
+            action(6, "buy", 0, note="x"), action(9, None, 0, categoryId=None), action(8, None, 0, categoryId=None),
+            action(1, "buy", 0, item="x"), (2, 0, 2, NOON, None)]
+    found = actions.ingest_actions(spark.createDataFrame(rows, SCHEMAS["action_log"]).repartition(4, "msg_id"))
+    assert sorted(found.collect()) == [
+        *[(i, 1, 1, 5, "buy", NOON, NOON.date()) for i in (3, 4, 6)], (8, 1, 1, None, None, NOON, NOON.date())]
