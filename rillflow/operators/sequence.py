Row history: number and end versions in shared buckets

Symptom: cdc_row_versions shuffled 74 MB for a table of 10 MB and decoded the table twice.
Evidence: The count of versions and the search for their ends each removed copies and dealt the records into buckets of their own, then met in a join. Their summaries, meant for ids that span buckets, held nearly every id.
Fix: Both scans use the same buckets, and the second reads backwards, so no join is needed. Running scans now summarise and broadcast only the keys that a bucket starts with, at most one for each bucket.
Effect: at 1 GB of input CPU 530 -> 441 s, shuffle 0.68 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 239 -> 71 MB; at 6 GB of input CPU 2138 -> 1243 s, shuffle 4.63 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.48 GB, longest task 59 -> 84 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 656 -> 402 s, shuffle 0.68 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 239 -> 71 MB.

@@ -7,7 +7,8 @@ These helpers cut each key's order range into buckets of bounded size:
 1. rows are scanned inside ``(key, bucket)`` partitions, so a hot key is
    spread over many tasks;
 2. a small per-``(key, bucket)`` summary (one row per bucket) is scanned
-   per key to give each bucket the aggregate of all earlier buckets;
+   per key to give each bucket the aggregate of all earlier buckets; only the
+   keys that a bucket starts with are in it, as others can't span buckets;
 3. the summary is joined back on ``(key, bucket)`` and combined with the
    in-bucket result.
 
@@ -38,8 +39,11 @@ def with_bucket(df: DataFrame, keys: list[str], order: list[str],
     checkpoint folder first, as counting, sampling and dealing out its rows
     would each compute it anew; callers whose input is already cheap to read
     pass ``materialize=False``.  The numbered rows are written too, so that all
-    later steps see the same ranges.
+    later steps see the same ranges.  Rows that are already in buckets stay as
+    they are, so several scans in the same order can share them.
     """
+    if BUCKET_COL in df.columns:
+        return df
     rows = cut_lineage(df) if materialize else df
     slots = df.sparkSession.sparkContext.defaultParallelism * 2
     buckets = max(-(-rows.count() // rows_per_bucket), slots)
@@ -47,6 +51,20 @@ def with_bucket(df: DataFrame, keys: list[str], order: list[str],
     return cut_lineage(ranged.withColumn(BUCKET_COL, F.spark_partition_id().cast("bigint")))
 
 
+def rows_of_first_keys(staged: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the keys that some bucket starts with.
+
+    Buckets are ranges of (keys, order), so a key with rows in several buckets
+    is the first one of all but one of them.  There are no more such keys than
+    buckets, few enough to broadcast however large the input is.
+    """
+    if not keys:
+        return staged
+    first = staged.groupBy(BUCKET_COL).agg(F.min(F.struct(*keys)).alias("_first"))
+    first = first.select(*[F.col("_first")[k].alias("_f_" + k) for k in keys]).distinct()
+    return staged.join(F.broadcast(first), [staged[k].eqNullSafe(first["_f_" + k]) for k in keys], "left_semi")
+
+
 def bucket_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
     conds = [left[k].eqNullSafe(right["_r_" + k]) for k in keys]
     conds.append(left[BUCKET_COL] == right["_r_" + BUCKET_COL])
@@ -63,6 +81,11 @@ _AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 _ROLLUP = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
+def _without_added(out: DataFrame, df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop a scan's own columns; the bucket stays if the caller's rows ``df`` came with it."""
+    return out.drop(*columns) if BUCKET_COL in df.columns else out.drop(*columns, BUCKET_COL)
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: dict[str, tuple[str, Column]], inclusive: bool = True,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -75,14 +98,14 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     ``order`` must be a strict order within a key (add a unique tiebreak).
     """
     staged = with_bucket(df, keys, order, rows_per_bucket)
+    totals = rows_of_first_keys(staged, keys).groupBy(*keys, BUCKET_COL).agg(
+        *[_AGG[kind](expr).alias(f"_tot_{name}") for name, (kind, expr) in aggs.items()])
     end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     local_cols = {f"_loc_{name}": _AGG[kind](expr).over(local_w)
                   for name, (kind, expr) in aggs.items()}
     staged = staged.withColumns(local_cols)
-    totals = staged.groupBy(*keys, BUCKET_COL).agg(
-        *[_AGG[kind](expr).alias(f"_tot_{name}") for name, (kind, expr) in aggs.items()])
     prev_w = (Window.partitionBy(*keys).orderBy(BUCKET_COL)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = totals.select(
@@ -90,33 +113,38 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
         F.col(BUCKET_COL).alias("_r_" + BUCKET_COL),
         *[_ROLLUP[kind](F.col(f"_tot_{name}")).over(prev_w).alias(f"_prev_{name}")
           for name, (kind, _) in aggs.items()])
-    joined = staged.join(summary, bucket_key_match(staged, summary, keys), "left")
+    joined = staged.join(F.broadcast(summary), bucket_key_match(staged, summary, keys), "left")
     out = joined.withColumns({
         name: _COMBINE[kind](F.col(f"_prev_{name}"), F.col(f"_loc_{name}"))
         for name, (kind, _) in aggs.items()})
-    drop = [c for c in summary.columns] + list(local_cols) + [BUCKET_COL]
-    return out.drop(*drop)
+    return _without_added(out, df, [*summary.columns, *local_cols])
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str],
                  carry: list[str], prefix: str = "prev_",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, backwards: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous
-    row of the same key in ``order`` (null on a key's first row)."""
+    row of the same key in ``order`` (null on a key's first row).
+
+    ``backwards`` reads each key from its end, so the row that follows in
+    ``order`` counts as the previous one."""
+    neighbour, nearest = (F.lead, F.min) if backwards else (F.lag, F.max)
     staged = with_bucket(df, keys, order, rows_per_bucket)
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(f"c_{c}") for c in carry])
+    placed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.struct(*carry).alias("row"))
     local_w = Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
-    staged = staged.withColumn("_prev_local", F.lag(packed).over(local_w))
-    last = staged.groupBy(*keys, BUCKET_COL).agg(F.max(packed).alias("_last"))
-    summary = last.select(
+    ends = rows_of_first_keys(staged, keys).groupBy(*keys, BUCKET_COL).agg(nearest(placed)["row"].alias("_end"))
+    # Plain columns, as a struct of them would be shuffled and sorted beside the rows.
+    local = {f"_local_{c}": neighbour(c).over(local_w) for c in (*carry, BUCKET_COL)}
+    staged = staged.withColumns(local)
+    summary = ends.select(
         *[F.col(k).alias("_r_" + k) for k in keys],
         F.col(BUCKET_COL).alias("_r_" + BUCKET_COL),
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET_COL)).alias("_prev_bucket"))
-    joined = staged.join(summary, bucket_key_match(staged, summary, keys), "left")
-    chosen = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
-    out = joined.withColumns({prefix + c: chosen[f"c_{c}"] for c in carry})
-    return out.drop(*summary.columns, "_prev_local", BUCKET_COL)
+        neighbour("_end").over(Window.partitionBy(*keys).orderBy(BUCKET_COL)).alias("_prev_bucket"))
+    joined = staged.join(F.broadcast(summary), bucket_key_match(staged, summary, keys), "left")
+    in_bucket = F.col(f"_local_{BUCKET_COL}").isNotNull()
+    out = joined.withColumns({prefix + c: F.when(in_bucket, F.col(f"_local_{c}")).otherwise(F.col("_prev_bucket")[c])
+                              for c in carry})
+    return _without_added(out, df, [*summary.columns, *local])
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], name: str,

@@ -16,7 +16,7 @@ from rillflow.functions.calendar import legacy_year_week, parse_datetime_text, t
 from rillflow.functions.json_values import epoch_in_range
 from rillflow.functions.records import OPERATIONS, decode_envelopes, image_id
 from rillflow.operators.enrich import desk_dimension, enrich, last_week_max
-from rillflow.operators.sequence import DEFAULT_ROWS_PER_BUCKET, previous_row, running_count
+from rillflow.operators.sequence import BUCKET_COL, DEFAULT_ROWS_PER_BUCKET, previous_row, running_count, with_bucket
 from rillflow.plans.sql_fragments import DECODED_CHANGES, PARSED_HISTORY, legacy_week_sql
 from rillflow.session import cut_lineage
 from rillflow.sources.tables import read_table
@@ -209,16 +209,15 @@ def number_records(records: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
     """Adds to each record the number of its version and the time from which the row's next record holds.
 
     Records of an id follow each other in the source log's (file, pos) order.
-    Re-delivered copies count once.
+    Re-delivered copies count once.  Records without an id or a place in the log
+    have no end.
     """
-    records = records.dropDuplicates(["id", *LOG_ORDER])
-    numbered = running_count(records, ["id"], LOG_ORDER, "version_no", when=F.col("op_code") != "d",
-                             rows_per_bucket=rows_per_bucket)
-    ends = previous_row(records.select("id", *LOG_ORDER, F.col("valid_from").alias("valid_to")), ["id"], LOG_ORDER, LOG_ORDER,
-                        rows_per_bucket=rows_per_bucket)
-    ends = ends.where("prev_source_pos is not null").select(
-        "id", F.col("prev_source_file").alias("source_file"), F.col("prev_source_pos").alias("source_pos"), "valid_to")
-    return numbered.join(ends, ["id", *LOG_ORDER], "left")
+    records = with_bucket(records.dropDuplicates(["id", *LOG_ORDER]), ["id"], LOG_ORDER, rows_per_bucket)
+    numbered = running_count(records, ["id"], LOG_ORDER, "version_no", when=F.col("op_code") != "d")
+    # Written in between, as two scans in one task would hold the rows of a frequent id twice.
+    followed = previous_row(cut_lineage(numbered), ["id"], LOG_ORDER, ["valid_from"], "next_", backwards=True)
+    placed = F.col("id").isNotNull() & F.col("source_file").isNotNull() & F.col("source_pos").isNotNull()
+    return followed.withColumn("valid_to", F.when(placed, F.col("next_valid_from"))).drop("next_valid_from", BUCKET_COL)
 
 
 def versions_only(records: DataFrame) -> DataFrame:

@@ -3,7 +3,11 @@
 import datetime as dt
 import json
 
-from rillflow.plans import actions
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from rillflow.operators.sequence import previous_row, running_count
+from rillflow.plans import actions, changes
 from rillflow.sources.tables import SCHEMAS, read_table
 from support import data_dir
 
@@ -51,3 +55,34 @@ def test_only_byte_identical_actions_are_copies(spark):
     found = actions.ingest_actions(spark.createDataFrame(rows, SCHEMAS["action_log"]).repartition(4, "msg_id"))
     assert sorted(found.collect()) == [
         *[(i, 1, 1, 5, "buy", NOON, NOON.date()) for i in (3, 4, 6)], (8, 1, 1, None, None, NOON, NOON.date())]
+
+
+def change(position, op, row_id, pos, second, file="log.1"):
+    """A change of a P&L row some seconds after the epoch; its amount is the record's position."""
+    image = {"id": row_id, "dp_id": "d", "datatime": None, "fpl_amount": str(position)}
+    value = {"before": image if op == "d" else None, "after": None if op == "d" else image,
+             "source": {"file": file, "pos": pos}, "op": op, "ts_ms": second * 1000}
+    return position, "s.db.fpl_overview", None, NOON, json.dumps(value)
+
+
+def test_scans_join_only_keys_that_span_buckets(spark):
+    rows = [(key, at) for key in (None, "a", "b", "c") for at in (None, *range(9 if key in (None, "b") else 2))]
+    df = spark.createDataFrame([*rows, *((f"k{i}", i) for i in range(40))], "k string, at long")
+    plain = Window.partitionBy("k").orderBy("at")
+    expected = df.select("k", "at", F.lead("at").over(plain).alias("next_at"), F.count(F.lit(1)).over(plain).alias("n"))
+    found = running_count(previous_row(df, ["k"], ["at"], ["at"], "next_", rows_per_bucket=4, backwards=True),
+                          ["k"], ["at"], "n", rows_per_bucket=3)
+    assert sorted(found.select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
+    assert "SortMergeJoin" not in plan_of(found)
+
+
+def test_row_versions_of_odd_changes(spark):
+    rows = [change(1, "c", 1, 10, 1), change(2, "u", 1, 9, 2), change(3, "u", 1, 9, 2), change(4, "d", 1, 11, 3),
+            change(5, "c", 1, 2, 4, "log.2"), change(6, "c", None, 1, 5), change(7, "c", None, 2, 6),
+            change(8, "c", 2, None, 7), change(9, "u", 2, 1, 8), change(10, "x", 2, 2, 9)]
+    raw = spark.createDataFrame(rows, "position long, topic string, msg_key string, arrived_at timestamp, value string")
+    found = changes.row_versions(raw.coalesce(1), rows_per_bucket=2)
+    second = F.unix_seconds
+    assert sorted(found.select("id", "version_no", second("valid_from"), second("valid_to")).collect(), key=str) == sorted([
+        (1, 1, 2, 1), (1, 2, 1, 3), (1, 3, 4, None), (None, 1, 5, None), (None, 2, 6, None), (2, 1, 7, None), (2, 2, 8, None)], key=str)
+    assert "SortMergeJoin" not in plan_of(found)
